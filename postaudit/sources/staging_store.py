@@ -1,0 +1,82 @@
+"""A versioned staging table that merges extraction runs by posting id.
+
+Layout under one base folder:
+
+* ``data/v=<version>/candidates`` -- the first row of every id over the applied
+  runs, before test records are dropped (a late, earlier run can replace it);
+* ``data/v=<version>/staging``    -- the staging table derived from it;
+* ``commits/v=<version>``         -- the applied run times, written last.
+
+A version counts only once its commit entry exists, so a merge that stops half
+way leaves the previous version current and readers never see a partial
+change. Version labels carry a random suffix, so a retry never reuses a folder
+left by a failed attempt. Older versions stay readable until the owner of the
+folder removes them.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from postaudit.operators.staging import dedupe_first, to_staging
+from postaudit.sources.schema import RAW_COLUMNS
+from postaudit.sources.tables import read_parquet_or_none
+
+
+class StagingStore:
+    def __init__(self, spark: SparkSession, base: str):
+        self.spark = spark
+        self.base = base.rstrip("/")
+
+    def current_version(self) -> str | None:
+        commits = read_parquet_or_none(self.spark, f"{self.base}/commits")
+        if commits is None:
+            return None
+        return commits.agg(F.max("v")).first()[0]
+
+    def applied_runs(self, version: str | None = None) -> set:
+        version = version or self.current_version()
+        if version is None:
+            return set()
+        rows = self.spark.read.parquet(f"{self.base}/commits/v={version}").collect()
+        return {r.extracted_at for r in rows}
+
+    def candidates(self, version: str | None = None) -> DataFrame | None:
+        version = version or self.current_version()
+        if version is None:
+            return None
+        return self.spark.read.parquet(f"{self.base}/data/v={version}/candidates")
+
+    def staging(self, version: str | None = None) -> DataFrame | None:
+        version = version or self.current_version()
+        if version is None:
+            return None
+        return self.spark.read.parquet(f"{self.base}/data/v={version}/staging")
+
+    def merge(self, batch: DataFrame) -> str | None:
+        """Merge a batch of raw rows (one or more whole runs); returns the current version.
+
+        Runs already applied are skipped, so applying a batch twice changes nothing.
+        """
+        current = self.current_version()
+        applied = self.applied_runs(current)
+        runs = {r[0] for r in batch.select("extracted_at").distinct().collect()}
+        new_runs = runs - applied
+        if not new_runs:
+            return current
+        fresh = batch.select(*RAW_COLUMNS).where(F.col("extracted_at").isin(list(new_runs)))
+        previous = self.candidates(current)
+        merged = dedupe_first(fresh if previous is None else previous.select(*RAW_COLUMNS).unionByName(fresh))
+        seq = 0 if current is None else int(current.split("_")[0]) + 1
+        version = f"{seq:08d}_{uuid.uuid4().hex[:8]}"
+        data = f"{self.base}/data/v={version}"
+        merged.write.mode("errorifexists").parquet(f"{data}/candidates")
+        to_staging(self.spark.read.parquet(f"{data}/candidates")).write.mode("errorifexists").parquet(f"{data}/staging")
+        all_runs = sorted(applied | new_runs)
+        self.spark.createDataFrame([(r,) for r in all_runs], "extracted_at timestamp").coalesce(1).write.mode(
+            "errorifexists"
+        ).parquet(f"{self.base}/commits/v={version}")
+        return version
