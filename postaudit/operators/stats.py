@@ -13,14 +13,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postaudit.functions.columns import count_if, round_half_up
 from postaudit.operators.quantiles import order_statistics
 
+# The grouped pandas function below is shipped with its code, so executors need
+# only pandas and numpy, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 KPI_COLUMNS = ["satisfaction", "engagement", "workload", "wellbeing", "growth", "pay_fairness", "manager_support"]
 SCORE_COLUMNS = KPI_COLUMNS + ["enps"]
 
@@ -134,9 +141,8 @@ def _diagonal(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     )
 
 
-def pearson_matrix(df: DataFrame, cols: Sequence[str] = SCORE_COLUMNS) -> DataFrame:
-    """Pairwise-complete Pearson r for every ordered pair of columns, diagonal included."""
-    _check_columns(df, cols)
+def pearson_pairs(df: DataFrame, cols: Sequence[str]) -> DataFrame | None:
+    """``col_a, col_b, r, n`` for each unordered pair (column order), in one aggregate."""
     pairs = list(combinations(cols, 2))
     aggs = []
     for i, (a, b) in enumerate(pairs):
@@ -149,13 +155,20 @@ def pearson_matrix(df: DataFrame, cols: Sequence[str] = SCORE_COLUMNS) -> DataFr
             F.stddev_samp(F.when(both, y)).alias(f"sy{i}"),
         ]
     if not pairs:
-        return _diagonal(df, cols)
+        return None
     parts = ", ".join(f"'{a}', '{b}', n{i}, c{i}, sx{i}, sy{i}" for i, (a, b) in enumerate(pairs))
     long = df.agg(*aggs).selectExpr(f"stack({len(pairs)}, {parts}) AS (col_a, col_b, n, c, sx, sy)")
     r = F.when(F.col("n") >= 2, F.try_divide(F.col("c"), F.col("sx") * F.col("sy")))
     r = F.when(r > 1.0, F.lit(1.0)).when(r < -1.0, F.lit(-1.0)).otherwise(r)
-    out = long.select("col_a", "col_b", r.alias("r"), F.col("n").cast("long").alias("n"))
-    return _mirror(out, cols, _diagonal(df, cols))
+    return long.select("col_a", "col_b", r.alias("r"), F.col("n").cast("long").alias("n"))
+
+
+def pearson_matrix(df: DataFrame, cols: Sequence[str] = SCORE_COLUMNS) -> DataFrame:
+    """Pairwise-complete Pearson r for every ordered pair of columns, diagonal included."""
+    _check_columns(df, cols)
+    pairs = pearson_pairs(df, cols)
+    diagonal = _diagonal(df, cols)
+    return diagonal if pairs is None else _mirror(pairs, cols, diagonal)
 
 
 def pair_cells(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -176,9 +189,8 @@ def _average_ranks(cells: DataFrame, side: str) -> DataFrame:
     return ranked.select("col_a", "col_b", side, (F.col("_cum") - F.col("_k") + (F.col("_k") + F.lit(1)) / F.lit(2.0)).alias(f"r{side}"))
 
 
-def spearman_matrix(df: DataFrame, cols: Sequence[str] = SCORE_COLUMNS) -> DataFrame:
-    """Pairwise-complete Spearman rho: Pearson r of average ranks taken within each pair's complete rows."""
-    _check_columns(df, cols)
+def spearman_pairs(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``col_a, col_b, r, n`` for each unordered pair with complete rows."""
     cells = pair_cells(df, cols)
     ranked = cells.join(_average_ranks(cells, "x"), on=["col_a", "col_b", "x"]).join(
         _average_ranks(cells, "y"), on=["col_a", "col_b", "y"]
@@ -197,8 +209,13 @@ def spearman_matrix(df: DataFrame, cols: Sequence[str] = SCORE_COLUMNS) -> DataF
     )
     r = F.when(F.col("n") >= 2, F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy"))))
     r = F.when(r > 1.0, F.lit(1.0)).when(r < -1.0, F.lit(-1.0)).otherwise(r)
-    pairs = sums.select("col_a", "col_b", r.alias("r"), F.col("n").cast("long").alias("n"))
-    return _with_empty_pairs(df, cols, pairs)
+    return sums.select("col_a", "col_b", r.alias("r"), F.col("n").cast("long").alias("n"))
+
+
+def spearman_matrix(df: DataFrame, cols: Sequence[str] = SCORE_COLUMNS) -> DataFrame:
+    """Pairwise-complete Spearman rho: Pearson r of average ranks taken within each pair's complete rows."""
+    _check_columns(df, cols)
+    return _with_empty_pairs(df, cols, spearman_pairs(df, cols))
 
 
 def _with_empty_pairs(df: DataFrame, cols: Sequence[str], pairs: DataFrame) -> DataFrame:
@@ -290,18 +307,20 @@ def _strength(r: Column) -> Column:
 def compare_correlations(df: DataFrame, a: str = "satisfaction", b: str = "enps", threshold: float = 0.1) -> DataFrame:
     """Pearson and Spearman of two columns, the gap, the recommended one and its labels."""
     _check_columns(df, [a, b])
-    p = pearson_matrix(df, [a, b]).where((F.col("col_a") == a) & (F.col("col_b") == b)).select(F.col("r").alias("pearson"), "n")
-    s = spearman_matrix(df, [a, b]).where((F.col("col_a") == a) & (F.col("col_b") == b)).select(F.col("r").alias("spearman"))
-    total = df.agg(_rows()).scalar()
-    pearson, spearman = p.select("pearson").scalar(), s.select("spearman").scalar()
+    p = pearson_pairs(df, [a, b]).select(F.col("r").alias("pearson"), F.col("n").alias("valid_rows"), F.lit(1).alias("_k"))
+    s = spearman_pairs(df, [a, b]).select(F.col("r").alias("spearman"), F.lit(1).alias("_k"))
+    total = df.agg(_rows().alias("total_rows"), F.lit(1).alias("_k"))
+    # Three one-row frames joined on a constant key.
+    row = p.join(s, on="_k", how="left").join(total, on="_k")
+    pearson, spearman = F.col("pearson"), F.col("spearman")
     gap = F.abs(pearson - spearman)
     rec = F.when(gap.isNull(), F.lit(None).cast("string")).when(gap < F.lit(threshold), F.lit("pearson")).otherwise(F.lit("spearman"))
     coef = F.when(rec == "pearson", pearson).when(rec == "spearman", spearman)
-    return p.select(
-        F.lit(a).alias("var_a"), F.lit(b).alias("var_b"), pearson.alias("pearson"), spearman.alias("spearman"),
+    return row.select(
+        F.lit(a).alias("var_a"), F.lit(b).alias("var_b"), "pearson", "spearman",
         gap.alias("gap"), rec.alias("recommended"), coef.alias("coefficient"), _strength(coef).alias("strength"),
         F.when(coef.isNull(), F.lit(None).cast("string")).when(coef > 0, F.lit("positive")).otherwise(F.lit("negative")).alias("direction"),
-        F.col("n").alias("valid_rows"), total.alias("total_rows"),
+        F.col("valid_rows").cast("long").alias("valid_rows"), F.col("total_rows").cast("long").alias("total_rows"),
     )
 
 

@@ -64,7 +64,7 @@ def build_staging_table(spark: SparkSession, data_dir: str, target: str | None =
     return spark.read.parquet(target)
 
 
-def upsert_staging(spark: SparkSession, data_dir: str, base: str | None = None, batches: int = 4, seed: int = 11) -> DataFrame:
+def upsert_staging(spark: SparkSession, data_dir: str, base: str | None = None, batches: int = 2, seed: int = 11) -> DataFrame:
     """Merge the raw table into a versioned staging table run by run, out of order and with a repeat.
 
     The runs are split into ``batches`` groups applied in shuffled order, and
