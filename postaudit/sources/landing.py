@@ -13,6 +13,9 @@ smoke-test files and files in sub-folders are ignored.
 
 from __future__ import annotations
 
+import os
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,6 +67,34 @@ def json_type(v: Column) -> Column:
     )
 
 
+def read_landing_folder(spark, landing_root: str) -> DataFrame:
+    """Landed files of a folder (and its sub-folders) as ``file_path, body, landed_at`` rows.
+
+    Each file becomes one row holding its whole text, so a truncated document
+    stays visible as an unreadable body instead of vanishing. ``file_path`` is
+    relative to the folder's parent (``landing/jobs_...json``), the form the
+    naming rule expects, and ``landed_at`` is the file's modification time.
+    An empty or missing folder fails the read.
+    """
+    root = landing_root.rstrip("/")
+    files = (
+        spark.read.option("recursiveFileLookup", "true")
+        .text(root, wholetext=True)
+        .select(
+            F.col("_metadata.file_path").alias("_full"),
+            F.col("value").alias("body"),
+            F.col("_metadata.file_modification_time").alias("landed_at"),
+        )
+    )
+    # _metadata.file_path is a URI (file:/..., s3a://host/...): compare paths without scheme and host.
+    scheme = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+    root_path = re.sub(scheme, "", root) if re.match(scheme, root) else os.path.abspath(root)
+    name = root_path.rsplit("/", 1)[-1]
+    full = F.regexp_replace(F.col("_full"), scheme, "")
+    rel = F.concat(F.lit(name + "/"), F.substring(full, len(root_path) + 2, 1 << 30))
+    return files.select(rel.alias("file_path"), "body", "landed_at")
+
+
 def with_name_parts(files: DataFrame, path: str = "file_path") -> DataFrame:
     """Add accepted, search_category, page_number and run_at from the file name."""
     p = F.col(path)

@@ -234,3 +234,20 @@ def test_reconcile_source_with_itself(spark, sf0001):
 
 def test_catalogue_check_matches_sql(spark, odd_dir):
     assert_same(I.category_catalogue_check(spark, odd_dir), duck(odd_dir, I.CATEGORY_CATALOGUE_CHECK_SQL))
+
+
+def test_landing_folder_reads_like_the_table(spark, sf001, pf, scratch):
+    import os
+
+    from postaudit.sources import landing
+
+    for path, body in zip(pf.file_path, pf.body):
+        full = os.path.join(scratch, path)
+        os.makedirs(os.path.dirname(full), exist_ok=True)
+        with open(full, "w", encoding="utf-8") as out:
+            out.write(body)
+    folder = landing.read_landing_folder(spark, os.path.join(scratch, "landing"))
+    got = sorted((r.file_path, r.body) for r in folder.collect())
+    assert got == sorted(zip(pf.file_path, pf.body))
+    by_table = landing.inventory(I.page_files(spark, sf001))
+    assert _sorted([tuple(r) for r in landing.inventory(folder).collect()]) == _sorted([tuple(r) for r in by_table.collect()])
