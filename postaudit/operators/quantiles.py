@@ -2,10 +2,20 @@
 
 Rows are first reduced to ``(group, value, count)`` with a partial (map-side)
 aggregate, so a heavily repeated value or a hot group costs one row per
-distinct value, not one per input row. A running sum over the distinct values
-of each group then gives every value's cumulative count, and each requested
-statistic is the smallest value whose cumulative count reaches its rank.
-Nothing is collected to the driver and no per-row Python runs.
+distinct value, not one per input row. Every value's cumulative count inside
+its group is then a distributed prefix sum:
+
+1. each group's distinct values are cut into ``buckets`` contiguous value
+   ranges at approximate quantiles of those values (a bounded sketch per group);
+2. bucket totals give each bucket's offset within its group (a running sum over
+   at most ``buckets`` rows per group);
+3. a running sum inside each (group, bucket) plus the offset gives the exact
+   cumulative count.
+
+So no task ever holds all distinct values of a hot group: each holds about
+1/buckets of them. Each requested statistic is then the smallest value whose
+cumulative count reaches its rank. Nothing is collected to the driver and no
+per-row Python runs.
 """
 
 from __future__ import annotations
@@ -17,15 +27,48 @@ from pyspark.sql import functions as F
 
 from postaudit.functions.columns import col_of
 
+DEFAULT_BUCKETS = 64
 
-def value_counts_with_rank(df: DataFrame, group_cols: Sequence[str], value: str | Column) -> DataFrame:
+
+def ranked_counts(
+    counts: DataFrame, group_cols: Sequence[str], value: str, count: str, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
+    """Add ``_cum`` (count of values <= this one in its group) and ``_n`` (group total)
+    to pre-aggregated ``(group_cols, value, count)`` rows with distinct values per group."""
+    g = list(group_cols)
+    whole_table = not g
+    if whole_table:
+        # One group: a constant key keeps the same plan shape (and the same bucket split).
+        counts, g = counts.withColumn("_all", F.lit(0)), ["_all"]
+    probs = [i / buckets for i in range(1, buckets)]
+    bounds = counts.groupBy(*g).agg(F.percentile_approx(F.col(value), probs, 1000).alias("_bounds"))
+    cut = counts.join(bounds, on=g).withColumn("_b", F.size(F.filter("_bounds", lambda x: x < F.col(value)))).drop("_bounds")
+    totals = cut.groupBy(*g, "_b").agg(F.sum(count).alias("_bc"))
+    # At most `buckets` rows per group reach these windows.
+    by_bucket = Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offsets = totals.select(
+        *g,
+        "_b",
+        (F.sum("_bc").over(by_bucket) - F.col("_bc")).alias("_off"),
+        F.sum("_bc").over(Window.partitionBy(*g)).alias("_n"),
+    )
+    inside = Window.partitionBy(*g, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = (
+        cut.join(offsets, on=[*g, "_b"])
+        .withColumn("_cum", F.col("_off") + F.sum(count).over(inside))
+        .drop("_b", "_off")
+    )
+    return out.drop("_all") if whole_table else out
+
+
+def value_counts_with_rank(
+    df: DataFrame, group_cols: Sequence[str], value: str | Column, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
     """``group_cols, _v, _c, _cum, _n``: each distinct non-null value with its count,
     cumulative count in ascending order and the group's total count."""
     v = col_of(value)
     vc = df.where(v.isNotNull()).groupBy(*group_cols, v.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
-    running = Window.partitionBy(*group_cols).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*group_cols)
-    return vc.withColumn("_cum", F.sum("_c").over(running)).withColumn("_n", F.sum("_c").over(whole))
+    return ranked_counts(vc, group_cols, "_v", "_c", buckets)
 
 
 def _kth(k: Column) -> Column:
@@ -39,6 +82,7 @@ def order_statistics(
     value: str | Column,
     lower: dict[str, float] | None = None,
     linear: dict[str, float] | None = None,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Per group: ``n`` plus the requested statistics of the non-null values.
 
@@ -51,7 +95,7 @@ def order_statistics(
     """
     lower = lower or {}
     linear = linear or {}
-    ranked = value_counts_with_rank(df, group_cols, value)
+    ranked = value_counts_with_rank(df, group_cols, value, buckets)
     n = F.col("_n")
     aggs = [F.max("_n").alias("n")]
     for name, p in lower.items():

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postaudit.functions.columns import count_if, round_half_up
-from postaudit.operators.quantiles import order_statistics
+from postaudit.operators.quantiles import order_statistics, ranked_counts
 
 # The grouped pandas function below is shipped with its code, so executors need
 # only pandas and numpy, not this package.
@@ -184,8 +184,7 @@ def pair_cells(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def _average_ranks(cells: DataFrame, side: str) -> DataFrame:
     """Average rank (ties share the mean of their positions) of each value of one side within its pair."""
     per_value = cells.groupBy("col_a", "col_b", side).agg(F.sum("c").alias("_k"))
-    running = Window.partitionBy("col_a", "col_b").orderBy(side).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = per_value.withColumn("_cum", F.sum("_k").over(running))
+    ranked = ranked_counts(per_value, ["col_a", "col_b"], side, "_k")
     return ranked.select("col_a", "col_b", side, (F.col("_cum") - F.col("_k") + (F.col("_k") + F.lit(1)) / F.lit(2.0)).alias(f"r{side}"))
 
 
