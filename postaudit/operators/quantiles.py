@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from postaudit.functions.columns import col_of
 
-DEFAULT_BUCKETS = 64
+DEFAULT_BUCKETS = 16
 
 
 def ranked_counts(
