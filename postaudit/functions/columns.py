@@ -136,6 +136,16 @@ def week_start(ts: str | Column) -> Column:
     return F.date_from_unix_date(monday)
 
 
+def minus_days(ts: str | Column, days: int) -> Column:
+    """The instant exactly days * 24 hours earlier.
+
+    Subtracting a day interval from a timestamp keeps the wall-clock time in
+    the session time zone (so a day across a daylight-saving change is 23 or 25
+    hours); age cut-offs are in exact days, so this works on microseconds.
+    """
+    return F.timestamp_micros(F.unix_micros(col_of(ts)) - F.lit(days * 86_400_000_000))
+
+
 def utc_text(ts: str | Column) -> Column:
     """yyyy-MM-dd HH:mm:ss of the instant in UTC, whatever the session time zone."""
     micros = F.unix_micros(col_of(ts))

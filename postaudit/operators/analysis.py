@@ -24,6 +24,7 @@ from postaudit.functions.columns import (
     french_title,
     granularity,
     is_locatable,
+    minus_days,
     pct,
     round_half_up,
     week_start,
@@ -229,7 +230,7 @@ def title_pattern_breakdown(df: DataFrame, k: int = 15) -> DataFrame:
 
 
 def _days_before(ts: Column, days: int) -> Column:
-    return ts - F.make_dt_interval(F.lit(days))
+    return minus_days(ts, days)
 
 
 def posting_staleness(df: DataFrame, as_of: datetime = DEFAULT_AS_OF, days: Sequence[int] = (30, 90, 365)) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postaudit.functions.columns import ANNUAL_FLOOR, count_if, is_locatable, pct
+from postaudit.functions.columns import ANNUAL_FLOOR, count_if, is_locatable, minus_days, pct
 
 
 def _rows() -> Column:
@@ -66,5 +66,5 @@ def staleness_by_run(df: DataFrame, days: Sequence[int] = (30, 90, 365)) -> Data
     """Per run R: rows created strictly before R minus each day count, rows created after R, all rows."""
     run, created = F.col("extracted_at"), F.col("created")
     names = {30: "older_than_30d", 90: "older_than_90d", 365: "older_than_1y"}
-    aggs = [count_if(created < run - F.make_dt_interval(F.lit(d))).alias(names.get(d, f"older_than_{d}d")) for d in days]
+    aggs = [count_if(created < minus_days(run, d)).alias(names.get(d, f"older_than_{d}d")) for d in days]
     return df.groupBy("extracted_at").agg(*aggs, count_if(created > run).alias("future_created"), _rows().alias("total"))

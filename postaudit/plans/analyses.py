@@ -207,9 +207,9 @@ def posting_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 POSTING_STALENESS_SQL = """
-SELECT count(*) FILTER (WHERE created < TIMESTAMPTZ '2026-07-06 15:20:32+00' - INTERVAL 30 DAY) AS older_than_30d,
-       count(*) FILTER (WHERE created < TIMESTAMPTZ '2026-07-06 15:20:32+00' - INTERVAL 90 DAY) AS older_than_90d,
-       count(*) FILTER (WHERE created < TIMESTAMPTZ '2026-07-06 15:20:32+00' - INTERVAL 365 DAY) AS older_than_1y,
+SELECT count(*) FILTER (WHERE created < TIMESTAMPTZ '2026-07-06 15:20:32+00' - INTERVAL 720 HOUR) AS older_than_30d,
+       count(*) FILTER (WHERE created < TIMESTAMPTZ '2026-07-06 15:20:32+00' - INTERVAL 2160 HOUR) AS older_than_90d,
+       count(*) FILTER (WHERE created < TIMESTAMPTZ '2026-07-06 15:20:32+00' - INTERVAL 8760 HOUR) AS older_than_1y,
        count(*) AS total, min(created) AS earliest
 FROM postings
 """
@@ -274,9 +274,9 @@ def staleness_from_latest(spark: SparkSession, data_dir: str, days: int = 90) ->
 
 STALENESS_FROM_LATEST_SQL = """
 WITH a AS (SELECT max(created) AS anchor FROM postings)
-SELECT anchor, anchor - INTERVAL 90 DAY AS cutoff,
-       count(*) FILTER (WHERE created < anchor - INTERVAL 90 DAY) AS older, count(*) AS total,
-       CASE WHEN count(*) > 0 THEN ((2000 * count(*) FILTER (WHERE created < anchor - INTERVAL 90 DAY) + count(*)) // (2 * count(*))) / 10.0 END
+SELECT anchor, anchor - INTERVAL 2160 HOUR AS cutoff,
+       count(*) FILTER (WHERE created < anchor - INTERVAL 2160 HOUR) AS older, count(*) AS total,
+       CASE WHEN count(*) > 0 THEN ((2000 * count(*) FILTER (WHERE created < anchor - INTERVAL 2160 HOUR) + count(*)) // (2 * count(*))) / 10.0 END
        AS pct_older
 FROM postings, a GROUP BY anchor
 """

@@ -54,9 +54,9 @@ def staleness_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STALENESS_BY_RUN_SQL = """
 SELECT extracted_at,
-       count(*) FILTER (WHERE created < extracted_at - INTERVAL 30 DAY) AS older_than_30d,
-       count(*) FILTER (WHERE created < extracted_at - INTERVAL 90 DAY) AS older_than_90d,
-       count(*) FILTER (WHERE created < extracted_at - INTERVAL 365 DAY) AS older_than_1y,
+       count(*) FILTER (WHERE created < extracted_at - INTERVAL 720 HOUR) AS older_than_30d,
+       count(*) FILTER (WHERE created < extracted_at - INTERVAL 2160 HOUR) AS older_than_90d,
+       count(*) FILTER (WHERE created < extracted_at - INTERVAL 8760 HOUR) AS older_than_1y,
        count(*) FILTER (WHERE created > extracted_at) AS future_created, count(*) AS total
 FROM postings GROUP BY 1
 """
