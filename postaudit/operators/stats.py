@@ -229,15 +229,11 @@ def _with_empty_pairs(df: DataFrame, cols: Sequence[str], pairs: DataFrame) -> D
     return _mirror(pairs, cols, _diagonal(df, cols))
 
 
-def _tau_b(cells: pd.DataFrame) -> pd.DataFrame:
-    """Kendall tau-b of one pair from its (x, y, c) cells, in O(K log K) for K cells."""
+def _concordance(cells: pd.DataFrame) -> pd.DataFrame:
+    """Concordant minus discordant row pairs among one bucket's (x, y, c) cells, O(K log K)."""
     x = cells["x"].to_numpy()
     y = cells["y"].to_numpy()
     c = cells["c"].to_numpy().astype(np.int64)
-    n = int(c.sum())
-    n0 = n * (n - 1) // 2
-    tx = sum(int(k) * (int(k) - 1) // 2 for k in pd.Series(c).groupby(x).sum())
-    ty = sum(int(k) * (int(k) - 1) // 2 for k in pd.Series(c).groupby(y).sum())
     ys = np.unique(y)
     yi = np.searchsorted(ys, y)
     tree = np.zeros(len(ys) + 1, dtype=np.int64)
@@ -270,21 +266,80 @@ def _tau_b(cells: pd.DataFrame) -> pd.DataFrame:
             add(int(yi[j]), int(c[j]))
             seen += int(c[j])
         start = end
-    denom = float(n0 - tx) * float(n0 - ty)
-    r = s_total / np.sqrt(denom) if denom > 0 else None
-    return pd.DataFrame({"col_a": [cells["col_a"].iloc[0]], "col_b": [cells["col_b"].iloc[0]], "r": [r], "n": [n]})
+    return pd.DataFrame({"col_a": [cells["col_a"].iloc[0]], "col_b": [cells["col_b"].iloc[0]], "s": [s_total]})
 
 
-def kendall_matrix(df: DataFrame, cols: Sequence[str] = SCORE_COLUMNS) -> DataFrame:
+def _tied_pairs(cells: DataFrame, side: str) -> DataFrame:
+    per_value = cells.groupBy("col_a", "col_b", side).agg(F.sum("c").alias("_k"))
+    return per_value.groupBy("col_a", "col_b").agg(F.sum(F.col("_k") * (F.col("_k") - 1) / 2).alias(f"t{side}"))
+
+
+def _split_concordance(cells: DataFrame, pair: list[str], buckets: int) -> DataFrame:
+    """``pair, _s`` parts of S for pairs cut into x-range buckets: within and across buckets."""
+    probs = [i / buckets for i in range(1, buckets)]
+    bounds = cells.groupBy(*pair).agg(F.percentile_approx("x", probs, 1000).alias("_bounds"))
+    cut = cells.join(bounds, on=pair).select(
+        *pair, "x", "y", "c", F.size(F.filter("_bounds", lambda t: t < F.col("x"))).alias("_bx")
+    )
+    within = cut.groupBy(*pair, "_bx").applyInPandas(_concordance, "col_a string, col_b string, s long")
+    # Running sum over buckets for each (pair, y), on a grid of the pair's y values times buckets.
+    per_cell = cut.groupBy(*pair, "_bx", "y").agg(F.sum("c").alias("_cy"))
+    grid = cut.select(*pair, "y").distinct().select(*pair, "y", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("_bx"))
+    dense = grid.join(per_cell, on=[*pair, "_bx", "y"], how="left").fillna(0, subset=["_cy"])
+    upto = Window.partitionBy(*pair, "y").orderBy("_bx").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    stacked = dense.select(*pair, "y", "_bx", F.sum("_cy").over(upto).alias("_k"))
+    # ...then over y within each bucket row, as a distributed prefix sum.
+    # For a cell in bucket j: rows of buckets < j with smaller y (_lt) and with larger y (_all - _le).
+    prefix = ranked_counts(stacked, [*pair, "_bx"], "y", "_k").select(
+        *pair, (F.col("_bx") + F.lit(1)).alias("_bx"), "y",
+        (F.col("_cum") - F.col("_k")).alias("_lt"), F.col("_cum").alias("_le"), F.col("_n").alias("_all"),
+    )
+    across = cut.select(*pair, "_bx", "y", "c").join(prefix, on=[*pair, "_bx", "y"]).select(
+        *pair, (F.col("c") * (F.col("_lt") - (F.col("_all") - F.col("_le")))).alias("_s")
+    )
+    return within.select(*pair, F.col("s").alias("_s")).unionByName(across)
+
+
+def kendall_matrix(
+    df: DataFrame, cols: Sequence[str] = SCORE_COLUMNS, buckets: int = 16, max_cells_per_task: int = 200_000
+) -> DataFrame:
     """Pairwise-complete Kendall tau-b, exact.
 
-    Rows are reduced to distinct (x, y) cells per pair by Spark; each pair's
-    cells (bounded by the product of the two value domains, not by rows) are
-    then counted for concordance with a Fenwick tree in one grouped pandas task.
+    Rows are reduced to distinct (x, y) cells per pair; S = concordant minus
+    discordant pairs is then counted over cells with a Fenwick tree in grouped
+    pandas tasks. When every pair has at most ``max_cells_per_task`` cells (the
+    case for bounded scales such as 0-10 scores) each pair is one task.
+    Otherwise each pair's x values are cut into ``buckets`` contiguous ranges
+    at approximate quantiles (equal x values share a bucket) and
+
+    * within a bucket, the Fenwick count runs per (pair, bucket);
+    * across buckets (x strictly larger in the later bucket), each cell adds its
+      count times (earlier-bucket rows with smaller y minus those with larger
+      y), read from a 2D running sum over (bucket, y) built with Spark windows,
+
+    so no task holds more than about one bucket of a pair's cells.
     """
     _check_columns(df, cols)
+    pair = ["col_a", "col_b"]
     cells = pair_cells(df, cols)
-    taus = cells.groupBy("col_a", "col_b").applyInPandas(_tau_b, "col_a string, col_b string, r double, n long")
+    largest = cells.groupBy(*pair).agg(_rows().alias("k")).agg(F.max("k")).first()[0] or 0
+    if largest <= max_cells_per_task:
+        within = cells.groupBy(*pair).applyInPandas(_concordance, "col_a string, col_b string, s long")
+        s_parts = within.select(*pair, F.col("s").alias("_s"))
+    else:
+        s_parts = _split_concordance(cells, pair, buckets)
+    s_sum = s_parts.groupBy(*pair).agg(F.sum("_s").alias("s"))
+    totals = cells.groupBy(*pair).agg(F.sum("c").alias("n"))
+    parts = (
+        totals.join(_tied_pairs(cells, "x"), on=pair).join(_tied_pairs(cells, "y"), on=pair)
+        .join(s_sum, on=pair, how="left")
+    )
+    n0 = F.col("n") * (F.col("n") - 1) / 2
+    s_total = F.coalesce("s", F.lit(0))
+    denom = (n0 - F.col("tx")) * (n0 - F.col("ty"))
+    r = F.when(denom > 0, s_total / F.sqrt(denom))
+    r = F.when(r > 1.0, F.lit(1.0)).when(r < -1.0, F.lit(-1.0)).otherwise(r)
+    taus = parts.select(*pair, r.cast("double").alias("r"), F.col("n").cast("long").alias("n"))
     return _with_empty_pairs(df, cols, taus)
 
 
