@@ -185,7 +185,9 @@ def _average_ranks(cells: DataFrame, side: str) -> DataFrame:
     """Average rank (ties share the mean of their positions) of each value of one side within its pair."""
     per_value = cells.groupBy("col_a", "col_b", side).agg(F.sum("c").alias("_k"))
     ranked = ranked_counts(per_value, ["col_a", "col_b"], side, "_k")
-    return ranked.select("col_a", "col_b", side, (F.col("_cum") - F.col("_k") + (F.col("_k") + F.lit(1)) / F.lit(2.0)).alias(f"r{side}"))
+    # Centred on the mean rank (n + 1) / 2, which average ranks always have.
+    rank = F.col("_cum") - F.col("_k") + (F.col("_k") + F.lit(1)) / F.lit(2.0)
+    return ranked.select("col_a", "col_b", side, (rank - (F.col("_n") + F.lit(1)) / F.lit(2.0)).alias(f"d{side}"))
 
 
 def spearman_pairs(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -194,13 +196,7 @@ def spearman_pairs(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     ranked = cells.join(_average_ranks(cells, "x"), on=["col_a", "col_b", "x"]).join(
         _average_ranks(cells, "y"), on=["col_a", "col_b", "y"]
     )
-    n = F.sum("c").over(Window.partitionBy("col_a", "col_b"))
-    centred = ranked.withColumn("_n", n).select(
-        "col_a", "col_b", "c", "_n",
-        (F.col("rx") - (F.col("_n") + F.lit(1)) / F.lit(2.0)).alias("dx"),
-        (F.col("ry") - (F.col("_n") + F.lit(1)) / F.lit(2.0)).alias("dy"),
-    )
-    sums = centred.groupBy("col_a", "col_b").agg(
+    sums = ranked.groupBy("col_a", "col_b").agg(
         F.sum("c").alias("n"),
         F.sum(F.col("c") * F.col("dx") * F.col("dy")).alias("sxy"),
         F.sum(F.col("c") * F.col("dx") * F.col("dx")).alias("sxx"),
