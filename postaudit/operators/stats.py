@@ -141,44 +141,41 @@ def _diagonal(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     )
 
 
-def pearson_pairs(df: DataFrame, cols: Sequence[str]) -> DataFrame | None:
-    """``col_a, col_b, r, n`` for each unordered pair (column order), in one aggregate."""
+def pair_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``col_a, col_b, x, y``: every complete row of every unordered pair (column order)."""
     pairs = list(combinations(cols, 2))
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        x, y = F.col(f"`{a}`").cast("double"), F.col(f"`{b}`").cast("double")
-        both = x.isNotNull() & y.isNotNull()
-        aggs += [
-            count_if(both).alias(f"n{i}"),
-            F.covar_samp(x, y).alias(f"c{i}"),
-            F.stddev_samp(F.when(both, x)).alias(f"sx{i}"),
-            F.stddev_samp(F.when(both, y)).alias(f"sy{i}"),
-        ]
-    if not pairs:
+    parts = ", ".join(f"'{a}', '{b}', CAST(`{a}` AS DOUBLE), CAST(`{b}` AS DOUBLE)" for a, b in pairs)
+    long = df.selectExpr(f"stack({len(pairs)}, {parts}) AS (col_a, col_b, x, y)")
+    return long.where(F.col("x").isNotNull() & F.col("y").isNotNull())
+
+
+def pearson_pairs(df: DataFrame, cols: Sequence[str]) -> DataFrame | None:
+    """``col_a, col_b, r, n`` for each unordered pair with complete rows.
+
+    Rows are unpivoted to one row per (pair, x, y) and aggregated per pair with
+    the numerically stable ``covar_samp`` / ``stddev_samp`` (partial aggregates
+    combine map-side; a few aggregate functions instead of four per pair).
+    """
+    if len(cols) < 2:
         return None
-    parts = ", ".join(f"'{a}', '{b}', n{i}, c{i}, sx{i}, sy{i}" for i, (a, b) in enumerate(pairs))
-    long = df.agg(*aggs).selectExpr(f"stack({len(pairs)}, {parts}) AS (col_a, col_b, n, c, sx, sy)")
+    sums = pair_rows(df, cols).groupBy("col_a", "col_b").agg(
+        _rows().alias("n"), F.covar_samp("x", "y").alias("c"), F.stddev_samp("x").alias("sx"), F.stddev_samp("y").alias("sy")
+    )
     r = F.when(F.col("n") >= 2, F.try_divide(F.col("c"), F.col("sx") * F.col("sy")))
     r = F.when(r > 1.0, F.lit(1.0)).when(r < -1.0, F.lit(-1.0)).otherwise(r)
-    return long.select("col_a", "col_b", r.alias("r"), F.col("n").cast("long").alias("n"))
+    return sums.select("col_a", "col_b", r.alias("r"), F.col("n").cast("long").alias("n"))
 
 
 def pearson_matrix(df: DataFrame, cols: Sequence[str] = SCORE_COLUMNS) -> DataFrame:
     """Pairwise-complete Pearson r for every ordered pair of columns, diagonal included."""
     _check_columns(df, cols)
     pairs = pearson_pairs(df, cols)
-    diagonal = _diagonal(df, cols)
-    return diagonal if pairs is None else _mirror(pairs, cols, diagonal)
+    return _diagonal(df, cols) if pairs is None else _with_empty_pairs(df, cols, pairs)
 
 
 def pair_cells(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """``col_a, col_b, x, y, c``: complete-row counts per value combination of each unordered pair."""
-    pairs = list(combinations(cols, 2))
-    parts = ", ".join(f"'{a}', '{b}', CAST(`{a}` AS DOUBLE), CAST(`{b}` AS DOUBLE)" for a, b in pairs)
-    long = df.selectExpr(f"stack({len(pairs)}, {parts}) AS (col_a, col_b, x, y)")
-    return long.where(F.col("x").isNotNull() & F.col("y").isNotNull()).groupBy("col_a", "col_b", "x", "y").agg(
-        _rows().alias("c")
-    )
+    return pair_rows(df, cols).groupBy("col_a", "col_b", "x", "y").agg(_rows().alias("c"))
 
 
 def _average_ranks(cells: DataFrame, side: str) -> DataFrame:
@@ -361,7 +358,7 @@ def compare_correlations(df: DataFrame, a: str = "satisfaction", b: str = "enps"
     s = spearman_pairs(df, [a, b]).select(F.col("r").alias("spearman"), F.lit(1).alias("_k"))
     total = df.agg(_rows().alias("total_rows"), F.lit(1).alias("_k"))
     # Three one-row frames joined on a constant key.
-    row = p.join(s, on="_k", how="left").join(total, on="_k")
+    row = total.join(p, on="_k", how="left").join(s, on="_k", how="left")
     pearson, spearman = F.col("pearson"), F.col("spearman")
     gap = F.abs(pearson - spearman)
     rec = F.when(gap.isNull(), F.lit(None).cast("string")).when(gap < F.lit(threshold), F.lit("pearson")).otherwise(F.lit("spearman"))
@@ -370,7 +367,7 @@ def compare_correlations(df: DataFrame, a: str = "satisfaction", b: str = "enps"
         F.lit(a).alias("var_a"), F.lit(b).alias("var_b"), "pearson", "spearman",
         gap.alias("gap"), rec.alias("recommended"), coef.alias("coefficient"), _strength(coef).alias("strength"),
         F.when(coef.isNull(), F.lit(None).cast("string")).when(coef > 0, F.lit("positive")).otherwise(F.lit("negative")).alias("direction"),
-        F.col("valid_rows").cast("long").alias("valid_rows"), F.col("total_rows").cast("long").alias("total_rows"),
+        F.coalesce("valid_rows", F.lit(0)).cast("long").alias("valid_rows"), F.col("total_rows").cast("long").alias("total_rows"),
     )
 
 
