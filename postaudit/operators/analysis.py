@@ -319,3 +319,41 @@ def page_matrix(df: DataFrame, row: str = "search_category", col: str = "source_
         .select(row, col, F.coalesce("postings", F.lit(0)).cast("long").alias("postings"))
         .orderBy(row, col)
     )
+
+
+def salary_by_contract_time(df: DataFrame, floor: float = ANNUAL_FLOOR) -> DataFrame:
+    """Salary presence and usable annual level per working time (null shown as 'missing')."""
+    keyed = df.withColumn("contract_time", F.coalesce(F.col("contract_time"), F.lit("missing")))
+    s = F.col("salary_min")
+    head = keyed.groupBy("contract_time").agg(
+        _rows().alias("postings"),
+        F.count(s).alias("with_salary"),
+        count_if(s >= F.lit(floor)).alias("usable"),
+        F.avg(F.when(s >= F.lit(floor), s)).alias("_mean"),
+    )
+    med = order_statistics(keyed.where(s >= F.lit(floor)), ["contract_time"], "salary_min", lower={"median_salary": 0.5}).drop("n")
+    return head.join(med, on="contract_time", how="left").select(
+        "contract_time", "postings", "with_salary", pct("with_salary", "postings").alias("pct_with_salary"), "usable",
+        "median_salary", round_half_up("_mean", 0).alias("mean_salary"),
+    ).orderBy(F.desc("postings"), "contract_time")
+
+
+def company_category_spread(df: DataFrame, min_categories: int = 2) -> DataFrame:
+    """Employers (folded name) posting in several search categories, with their main category.
+
+    Staffing agencies spread over many searches; direct employers mostly sit in
+    one. top_category is the category with most rows (ties: smallest name).
+    """
+    named = df.where(F.col("company").isNotNull()).select(company_key("company").alias("company_key"), "search_category", "company")
+    per_cat = named.groupBy("company_key", "search_category").agg(_rows().alias("n"), F.min("company").alias("_spelling"))
+    per_key = per_cat.groupBy("company_key").agg(
+        F.min("_spelling").alias("company"),
+        F.sum("n").cast("long").alias("postings"),
+        _rows().alias("categories_present"),
+        F.min(F.struct((-F.col("n")).alias("neg"), F.col("search_category").alias("cat"))).alias("_top"),
+    )
+    return per_key.where(F.col("categories_present") >= min_categories).select(
+        "company_key", "company", "postings", "categories_present",
+        F.col("_top.cat").alias("top_category"),
+        pct(-F.col("_top.neg"), F.col("postings")).alias("top_category_pct"),
+    ).orderBy(F.desc("categories_present"), F.desc("postings"), "company_key")

@@ -294,3 +294,35 @@ counts AS (SELECT search_category, source_page, count(*) AS n FROM postings GROU
 SELECT c.search_category, p.source_page, coalesce(n, 0) AS postings
 FROM cats c CROSS JOIN pages p LEFT JOIN counts k ON k.search_category = c.search_category AND k.source_page = p.source_page
 """
+
+
+def salary_by_contract_time(spark: SparkSession, data_dir: str, floor: float = ANNUAL_FLOOR) -> DataFrame:
+    """Salary presence and usable annual salary level per working time (full_time, part_time, missing)."""
+    return A.salary_by_contract_time(postings(spark, data_dir), floor)
+
+
+SALARY_BY_CONTRACT_TIME_SQL = """
+SELECT coalesce(contract_time, 'missing') AS contract_time, count(*) AS postings, count(salary_min) AS with_salary,
+       ((2000 * count(salary_min) + count(*)) // (2 * count(*))) / 10.0 AS pct_with_salary,
+       count(*) FILTER (WHERE salary_min >= 17094) AS usable,
+       quantile_disc(salary_min, 0.5) FILTER (WHERE salary_min >= 17094) AS median_salary,
+       round(avg(salary_min) FILTER (WHERE salary_min >= 17094), 0) AS mean_salary
+FROM postings GROUP BY 1
+"""
+
+
+def company_category_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employers posting in two or more search categories, with their main category and its share."""
+    return A.company_category_spread(postings(spark, data_dir))
+
+
+COMPANY_CATEGORY_SPREAD_SQL = """
+WITH named AS (SELECT regexp_replace(lower(company), '^\\s+|\\s+$', '', 'g') AS company_key, search_category, company
+               FROM postings WHERE company IS NOT NULL),
+per_cat AS (SELECT company_key, search_category, count(*) AS n, min(company) AS spelling FROM named GROUP BY 1, 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY company_key ORDER BY n DESC, search_category) AS rn FROM per_cat)
+SELECT company_key, min(spelling) AS company, CAST(sum(n) AS BIGINT) AS postings, count(*) AS categories_present,
+       min(search_category) FILTER (WHERE rn = 1) AS top_category,
+       ((2000 * min(n) FILTER (WHERE rn = 1) + sum(n)) // (2 * sum(n))) / 10.0 AS top_category_pct
+FROM ranked GROUP BY company_key HAVING count(*) >= 2
+"""
