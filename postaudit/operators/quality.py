@@ -71,12 +71,18 @@ def overlap_combinations(df: DataFrame, key: str = "id", group: str = "search_ca
 
 
 def pagination_overlap(df: DataFrame, key: str = "id", group: str = "search_category", page: str = "source_page") -> DataFrame:
-    """All rows of keys repeated within a single group, counted per group and page."""
-    within = _per_key(df, key, group).where((F.col("rows") > 1) & (F.col("groups") == 1)).select(key)
+    """All rows of keys repeated within a single group, counted per group and page.
+
+    Rows are first counted per (key, group, page), so a key repeated on a
+    third of all rows reaches the join as a handful of rows, not all of them.
+    """
+    per_page = df.groupBy(key, group, page).agg(_rows().alias("_n"))
+    per_key = per_page.groupBy(key).agg(F.sum("_n").alias("rows"), F.count_distinct(group).alias("groups"))
+    within = per_key.where((F.col("rows") > 1) & (F.col("groups") == 1)).select(key)
     return (
-        df.join(within, on=key, how="left_semi")
+        per_page.join(within, on=key, how="left_semi")
         .groupBy(group, page)
-        .agg(_rows().alias("rows"))
+        .agg(F.sum("_n").cast("long").alias("rows"))
         .orderBy(group, page)
     )
 
@@ -233,12 +239,12 @@ def misplaced_values(df: DataFrame, col: str = "company", country: str = COUNTRY
         .select(F.lower(city_of("location_name")).alias("_key"))
         .distinct()
     )
+    # One row per raw value reaches the join, however many rows carry it.
+    per_value = df.where(F.col(col).isNotNull()).groupBy(col).agg(_rows().alias("postings"))
     return (
-        df.where(F.col(col).isNotNull())
-        .select(col, company_key(col).alias("_key"))
+        per_value.withColumn("_key", company_key(col))
         .join(cities, on="_key", how="left_semi")
-        .groupBy(col)
-        .agg(_rows().alias("postings"))
+        .select(col, "postings")
         .orderBy(F.desc("postings"), col)
     )
 
