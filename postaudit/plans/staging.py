@@ -77,7 +77,7 @@ def upsert_staging(spark: SparkSession, data_dir: str, base: str | None = None,
     random.Random(seed).shuffle(runs)
     groups = [runs[i::batches] for i in range(batches) if runs[i::batches]]
     for group in groups + groups[:1]:
-        store.merge(raw.where(F.col("extracted_at").isin(group)))
+        store.merge(raw.where(F.col("extracted_at").isin(group)), runs=group)
     result = store.staging()
     return result if result is not None else C.build_staging(raw.limit(0))
 

@@ -56,14 +56,18 @@ class StagingStore:
             return None
         return self.spark.read.parquet(f"{self.base}/data/v={version}/staging")
 
-    def merge(self, batch: DataFrame) -> str | None:
+    def merge(self, batch: DataFrame, runs=None) -> str | None:
         """Merge a batch of raw rows (one or more whole runs); returns the current version.
 
-        Runs already applied are skipped, so applying a batch twice changes nothing.
+        ``runs`` lists the batch's run times when the caller knows them (saves a
+        scan). Runs already applied are skipped, so applying a batch twice
+        changes nothing.
         """
         current = self.current_version()
         applied = self.applied_runs(current)
-        runs = {r[0] for r in batch.select("extracted_at").distinct().collect()}
+        if runs is None:
+            runs = [r[0] for r in batch.select("extracted_at").distinct().collect()]
+        runs = set(runs)
         new_runs = runs - applied
         if not new_runs:
             return current
