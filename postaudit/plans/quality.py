@@ -229,3 +229,10 @@ SELECT company, count(*) AS postings FROM postings WHERE company IS NOT NULL AND
 def approx_salary_quantiles(spark: SparkSession, data_dir: str, floor: float = ANNUAL_FLOOR) -> DataFrame:
     """Approximate quartiles of usable annual salaries per search category, for very large tables."""
     return Q.approx_quantiles(postings(spark, data_dir), "search_category", "salary_min", floor=floor)
+
+
+SPELLING_VARIANTS_SQL = """
+WITH s AS (SELECT DISTINCT regexp_replace(lower(company), '[^a-z0-9]', '', 'g') AS company_key, company
+           FROM postings WHERE company IS NOT NULL)
+SELECT company_key, count(*) AS n_spellings, list_sort(list(company)) AS spellings FROM s GROUP BY 1 HAVING count(*) > 1
+"""

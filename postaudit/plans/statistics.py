@@ -95,6 +95,39 @@ def spearman_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.spearman_matrix(survey_responses(spark, data_dir))
 
 
+def _pair_ranks_sql(a: str, b: str) -> str:
+    """Complete rows of (a, b) with average ranks (ties share the mean of their positions)."""
+    return f"""(SELECT x, y,
+        rank() OVER (ORDER BY x) + (count(*) OVER (PARTITION BY x) - 1) / 2.0 AS rx,
+        rank() OVER (ORDER BY y) + (count(*) OVER (PARTITION BY y) - 1) / 2.0 AS ry
+      FROM (SELECT CAST({a} AS DOUBLE) AS x, CAST({b} AS DOUBLE) AS y FROM survey_responses
+            WHERE {a} IS NOT NULL AND {b} IS NOT NULL))"""
+
+
+SPEARMAN_MATRIX_SQL = " UNION ALL ".join(
+    f"""SELECT '{a}' AS col_a, '{b}' AS col_b,
+       CASE WHEN count(*) >= 2 AND stddev_samp(rx) > 0 AND stddev_samp(ry) > 0 THEN {'1.0' if a == b else 'corr(rx, ry)'} END AS r,
+       count(*) AS n FROM {_pair_ranks_sql(a, b)}"""
+    for a, b in product(T.SCORE_COLUMNS, T.SCORE_COLUMNS)
+)
+
+
+def _kendall_sql(a: str, b: str) -> str:
+    rows = f"(SELECT CAST({a} AS DOUBLE) AS x, CAST({b} AS DOUBLE) AS y FROM survey_responses WHERE {a} IS NOT NULL AND {b} IS NOT NULL)"
+    return f"""SELECT '{a}' AS col_a, '{b}' AS col_b,
+       CASE WHEN (n * (n - 1) / 2 - tx) * (n * (n - 1) / 2 - ty) > 0
+            THEN s / sqrt((n * (n - 1) / 2 - tx) * (n * (n - 1) / 2 - ty)) END AS r, n
+FROM (SELECT (SELECT count(*) FROM {rows}) AS n,
+             (SELECT coalesce(sum(k * (k - 1) / 2), 0) FROM (SELECT count(*) AS k FROM {rows} GROUP BY x)) AS tx,
+             (SELECT coalesce(sum(k * (k - 1) / 2), 0) FROM (SELECT count(*) AS k FROM {rows} GROUP BY y)) AS ty,
+             (SELECT coalesce(sum(sign(q.x - p.x) * sign(q.y - p.y)), 0) FROM
+                (SELECT row_number() OVER () AS i, x, y FROM {rows}) p JOIN
+                (SELECT row_number() OVER () AS i, x, y FROM {rows}) q ON p.i < q.i) AS s)"""
+
+
+KENDALL_MATRIX_SQL = " UNION ALL ".join(_kendall_sql(a, b) for a, b in product(T.SCORE_COLUMNS, T.SCORE_COLUMNS))
+
+
 def kendall_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairwise-complete Kendall tau-b between every pair of survey scores."""
     return T.kendall_matrix(survey_responses(spark, data_dir))

@@ -37,10 +37,10 @@ def _norm(v):
         return v
     if isinstance(v, dt.date):
         return dt.datetime(v.year, v.month, v.day)
+    if isinstance(v, (list, tuple)) or getattr(v, "ndim", 0) >= 1:
+        return tuple(_norm(x) for x in (v.tolist() if hasattr(v, "tolist") else v))
     if hasattr(v, "item"):
         return _norm(v.item())
-    if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
-        return tuple(_norm(x) for x in (v.tolist() if hasattr(v, "tolist") else v))
     if isinstance(v, bool):
         return v
     if isinstance(v, (int, float)):

@@ -16,6 +16,8 @@ CASES = [
     (P.salary_flag_crosstab, P.SALARY_FLAG_CROSSTAB_SQL),
     (P.group_stats, P.GROUP_STATS_SQL),
     (P.extreme_values, P.EXTREME_VALUES_SQL),
+    (P.data_dictionary, P.DATA_DICTIONARY_SQL),
+    (Q.spelling_variants, Q.SPELLING_VARIANTS_SQL),
     (Q.duplicate_summary, Q.DUPLICATE_SUMMARY_SQL),
     (Q.duplicate_classes, Q.DUPLICATE_CLASSES_SQL),
     (Q.overlap_combinations, Q.OVERLAP_COMBINATIONS_SQL),

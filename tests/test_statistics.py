@@ -15,6 +15,8 @@ SQL_CASES = [
     (P.score_distribution, P.SCORE_DISTRIBUTION_SQL),
     (P.segment_means, P.SEGMENT_MEANS_SQL),
     (P.pearson_matrix, P.PEARSON_MATRIX_SQL),
+    (P.spearman_matrix, P.SPEARMAN_MATRIX_SQL),
+    (P.kendall_matrix, P.KENDALL_MATRIX_SQL),
 ]
 
 
