@@ -97,3 +97,46 @@ def salary_by_city_category(spark: SparkSession, data_dir: str, floor: float = A
     return head.join(med, on=keys, how="left").select(
         *keys, "postings", "with_salary", "usable", "median_salary", round_half_up("_mean", 0).alias("mean_salary")
     )
+
+
+# SQL statements of the same results over a ``postings`` view. The first row of an
+# id is ordered by run, category and page number, then by the other columns
+# (nulls first), which is the deterministic tie-break the jobs use.
+_TIE_BREAK = ", ".join(
+    f"{c} ASC NULLS FIRST"
+    for c in ["title", "description", "company", "redirect_url", "category_tag", "category_label", "location_name",
+              "latitude", "longitude", "salary_min", "salary_max", "salary_is_predicted", "contract_type",
+              "contract_time", "created", "source_page"]
+)
+_RAW_LIST = ("id, title, description, company, redirect_url, search_category, category_tag, category_label, location_name, "
+             "latitude, longitude, salary_min, salary_max, salary_is_predicted, contract_type, contract_time, created, "
+             "source_page, extracted_at")
+
+DEDUPE_FIRST_SQL = f"""
+SELECT {_RAW_LIST} FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY extracted_at, search_category,
+           TRY_CAST(regexp_extract(source_page, '^p([0-9]+)$', 1) AS INTEGER) ASC NULLS FIRST, {_TIE_BREAK}) AS rn
+  FROM postings)
+WHERE rn = 1
+"""
+
+BUILD_STAGING_TABLE_SQL = f"""
+WITH first AS ({DEDUPE_FIRST_SQL})
+SELECT *, regexp_replace(lower(company), '^\\s+|\\s+$', '', 'g') AS company_key,
+       salary_min < 17094 AS is_non_annual, CASE WHEN salary_min >= 17094 THEN salary_min END AS salary_min_annual,
+       CASE WHEN location_name IS NULL THEN 'missing' WHEN location_name = 'España' THEN 'country_level'
+            WHEN strpos(location_name, ',') = 0 THEN 'region_or_city_only' ELSE 'city_and_region' END AS granularity,
+       CASE WHEN location_name IS NOT NULL AND location_name <> 'España'
+            THEN regexp_replace(split_part(location_name, ',', 1), '^\\s+|\\s+$', '', 'g') END AS city
+FROM first
+WHERE NOT coalesce(contains(lower(title), 'contract dummy job') OR contains(lower(title), 'job for testing'), false)
+"""
+
+SALARY_BY_CITY_CATEGORY_SQL = f"""
+WITH staged AS ({BUILD_STAGING_TABLE_SQL})
+SELECT city, search_category, count(*) AS postings, count(salary_min) AS with_salary,
+       count(*) FILTER (WHERE salary_min >= 17094) AS usable,
+       quantile_disc(salary_min, 0.5) FILTER (WHERE salary_min >= 17094) AS median_salary,
+       round(avg(salary_min) FILTER (WHERE salary_min >= 17094), 0) AS mean_salary
+FROM staged WHERE city IS NOT NULL GROUP BY 1, 2
+"""
