@@ -60,3 +60,12 @@ SELECT extracted_at,
        count(*) FILTER (WHERE created > extracted_at) AS future_created, count(*) AS total
 FROM postings GROUP BY 1
 """
+
+
+# Final per-run totals of the run-monitor stream, once all rows have arrived.
+STREAM_RUN_MONITOR_SQL = """
+SELECT extracted_at, count(*) AS total_rows, count(DISTINCT id) AS distinct_ids, count(salary_min) AS with_salary,
+       count(*) FILTER (WHERE company IS NULL) AS without_company, count(latitude) AS with_coordinates,
+       min(created) AS earliest_posting, max(created) AS latest_posting
+FROM postings GROUP BY 1
+"""

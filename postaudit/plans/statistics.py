@@ -141,3 +141,21 @@ def compare_correlations(spark: SparkSession, data_dir: str, a: str = "satisfact
 def driver_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survey scores ranked by their standardised linear effect on the likelihood to recommend."""
     return T.driver_importance(survey_responses(spark, data_dir))
+
+
+COMPARE_CORRELATIONS_SQL = f"""
+WITH p AS (SELECT count(*) AS valid_rows,
+                  CASE WHEN count(*) >= 2 AND stddev_samp(x) > 0 AND stddev_samp(y) > 0 THEN corr(x, y) END AS pearson,
+                  CASE WHEN count(*) >= 2 AND stddev_samp(rx) > 0 AND stddev_samp(ry) > 0 THEN corr(rx, ry) END AS spearman
+           FROM {_pair_ranks_sql("satisfaction", "enps")}),
+c AS (SELECT *, abs(pearson - spearman) AS gap,
+             CASE WHEN abs(pearson - spearman) IS NULL THEN NULL WHEN abs(pearson - spearman) < 0.1 THEN 'pearson' ELSE 'spearman' END
+               AS recommended FROM p),
+k AS (SELECT *, CASE recommended WHEN 'pearson' THEN pearson WHEN 'spearman' THEN spearman END AS coefficient FROM c)
+SELECT 'satisfaction' AS var_a, 'enps' AS var_b, pearson, spearman, gap, recommended, coefficient,
+       CASE WHEN coefficient IS NULL THEN NULL WHEN abs(coefficient) < 0.2 THEN 'very weak' WHEN abs(coefficient) < 0.4 THEN 'weak'
+            WHEN abs(coefficient) < 0.6 THEN 'moderate' WHEN abs(coefficient) < 0.8 THEN 'strong' ELSE 'very strong' END AS strength,
+       CASE WHEN coefficient IS NULL THEN NULL WHEN coefficient > 0 THEN 'positive' ELSE 'negative' END AS direction,
+       valid_rows, (SELECT count(*) FROM survey_responses) AS total_rows
+FROM k
+"""
