@@ -21,7 +21,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postaudit.functions.columns import count_if, round_half_up
+from postaudit.functions.columns import round_half_up
 from postaudit.operators.quantiles import order_statistics, ranked_counts
 
 # The grouped pandas function below is shipped with its code, so executors need

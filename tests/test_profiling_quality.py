@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from postaudit.plans import profiling as P
 from postaudit.plans import quality as Q

@@ -1,7 +1,5 @@
 import os
 
-from pyspark.sql import functions as F
-
 from postaudit.operators.analysis import weekly_volume
 from postaudit.plans import ingest as I
 from postaudit.sources.schema import RAW_COLUMNS
