@@ -31,7 +31,7 @@ from postaudit.functions.columns import (
 )
 from postaudit.operators.quantiles import order_statistics
 
-# Extraction time of the reference snapshot, the default anchor for posting age.
+# Default anchor for posting age: the extraction run the age figures describe (UTC).
 DEFAULT_AS_OF = datetime(2026, 7, 6, 15, 20, 32, tzinfo=timezone.utc)
 
 

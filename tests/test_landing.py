@@ -181,7 +181,9 @@ def test_load_landed_pages_round_trip(spark, sf0001, scratch):
     assert df.columns == RAW_COLUMNS
     want = _model_rows(pd.read_parquet(f"{sf0001}/page_files.parquet"))
     assert _sorted([tuple(r) for r in df.collect()]) == _sorted(want)
-    comments = {f.name: f.metadata.get("comment") for f in spark.read.parquet(target).schema.fields}
+    from postaudit.sources.raw_table import read_raw_table
+
+    comments = {f.name: f.metadata.get("comment") for f in read_raw_table(spark, target).schema.fields}
     assert all(comments[c] for c in RAW_COLUMNS)
     with pytest.raises(LoadError):
         I.load_landed_pages(spark, sf0001, target=target)
@@ -193,7 +195,9 @@ def test_load_landed_pages_fails_on_bad_created(spark, sf001, scratch):
         I.load_landed_pages(spark, sf001, target=f"{scratch}/raw")
     from postaudit.sources.tables import read_parquet_or_none
 
-    assert read_parquet_or_none(spark, f"{scratch}/raw") is None
+    from postaudit.sources.raw_table import read_raw_table
+
+    assert read_parquet_or_none(spark, f"{scratch}/raw") is None and read_raw_table(spark, f"{scratch}/raw") is None
 
 
 def test_quarantine_laws(spark, data_root, scratch, pf_big):
