@@ -214,7 +214,7 @@ def _with_empty_pairs(df: DataFrame, cols: Sequence[str], pairs: DataFrame) -> D
     """Add pairs without complete rows (n = 0, r null), mirror, and add the diagonal."""
     names = list(combinations(cols, 2))
     parts = ", ".join(f"'{a}', '{b}'" for a, b in names)
-    all_pairs = df.limit(1).selectExpr(f"stack({len(names)}, {parts}) AS (col_a, col_b)") if names else None
+    all_pairs = df.sparkSession.range(1).selectExpr(f"stack({len(names)}, {parts}) AS (col_a, col_b)") if names else None
     if all_pairs is not None:
         pairs = all_pairs.join(pairs, on=["col_a", "col_b"], how="left").select(
             "col_a", "col_b", "r", F.coalesce("n", F.lit(0)).cast("long").alias("n")

@@ -79,7 +79,7 @@ def upsert_staging(spark: SparkSession, data_dir: str, base: str | None = None,
     for group in groups + groups[:1]:
         store.merge(raw.where(F.col("extracted_at").isin(group)), runs=group)
     result = store.staging()
-    return result if result is not None else C.build_staging(raw.limit(0))
+    return result if result is not None else C.build_staging(raw.where(F.lit(False)))
 
 
 def salary_by_city_category(spark: SparkSession, data_dir: str, floor: float = ANNUAL_FLOOR) -> DataFrame:
