@@ -1,10 +1,11 @@
 """Distributions and correlations: the numbers behind histograms, box plots and heat maps.
 
 Correlations are pairwise-complete: each pair of columns uses only the rows
-where both are non-null. Pearson comes from one wide aggregate of
-``covar_samp`` / ``stddev_samp`` (one scan for all pairs). Spearman and Kendall
-first reduce rows to ``(pair, x, y, count)`` cells with a map-side aggregate,
-so their cost grows with the number of distinct value combinations, not rows.
+where both are non-null. Rows are unpivoted to one row per (pair, x, y).
+Pearson aggregates them per pair with ``covar_samp`` / ``stddev_samp``;
+Spearman and Kendall first reduce them to ``(pair, x, y, count)`` cells with a
+map-side aggregate, so their cost grows with the number of distinct value
+combinations, not rows.
 Undefined coefficients (constant columns, fewer than two rows) are NULL.
 """
 
