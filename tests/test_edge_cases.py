@@ -141,3 +141,10 @@ def test_degenerate_inputs_give_nulls(spark):
     assert A.category_frequency(empty).count() == 0
     assert P.summary_stats(empty, ["salary_min"]).first()["count"] == 0
     assert Q.column_mismatch(empty).first().pct_mismatched is None
+
+
+def test_load_refuses_a_folder_holding_another_table(spark, scratch):
+    df = rows(spark, {"title": "a"})
+    df.write.parquet(f"{scratch}/plain")
+    with pytest.raises(LoadError):
+        write_raw_table(df, f"{scratch}/plain")
