@@ -79,8 +79,8 @@ class StagingStore:
         data = f"{self.base}/data/v={version}"
         merged.write.mode("errorifexists").parquet(f"{data}/candidates")
         to_staging(self.spark.read.parquet(f"{data}/candidates")).write.mode("errorifexists").parquet(f"{data}/staging")
-        all_runs = sorted(applied | new_runs)
-        self.spark.createDataFrame([(r,) for r in all_runs], "extracted_at timestamp").coalesce(1).write.mode(
-            "errorifexists"
-        ).parquet(f"{self.base}/commits/v={version}")
+        all_runs = fresh.select("extracted_at").distinct()
+        if current is not None:
+            all_runs = all_runs.unionByName(self.spark.read.parquet(f"{self.base}/commits/v={current}")).distinct()
+        all_runs.coalesce(1).write.mode("errorifexists").parquet(f"{self.base}/commits/v={version}")
         return version
