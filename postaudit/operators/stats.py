@@ -355,11 +355,15 @@ def _strength(r: Column) -> Column:
 def compare_correlations(df: DataFrame, a: str = "satisfaction", b: str = "enps", threshold: float = 0.1) -> DataFrame:
     """Pearson and Spearman of two columns, the gap, the recommended one and its labels."""
     _check_columns(df, [a, b])
-    p = pearson_pairs(df, [a, b]).select(F.col("r").alias("pearson"), F.col("n").alias("valid_rows"), F.lit(1).alias("_k"))
-    s = spearman_pairs(df, [a, b]).select(F.col("r").alias("spearman"), F.lit(1).alias("_k"))
-    total = df.agg(_rows().alias("total_rows"), F.lit(1).alias("_k"))
-    # Three one-row frames joined on a constant key.
-    row = total.join(p, on="_k", how="left").join(s, on="_k", how="left")
+    p = pearson_pairs(df, [a, b])
+    s = spearman_pairs(df, [a, b])
+    # The pair's coefficients are scalar subqueries next to the row total (null when no complete rows).
+    row = df.agg(_rows().alias("total_rows")).select(
+        "total_rows",
+        p.select("r").scalar().alias("pearson"),
+        s.select("r").scalar().alias("spearman"),
+        p.select("n").scalar().alias("valid_rows"),
+    )
     pearson, spearman = F.col("pearson"), F.col("spearman")
     gap = F.abs(pearson - spearman)
     rec = F.when(gap.isNull(), F.lit(None).cast("string")).when(gap < F.lit(threshold), F.lit("pearson")).otherwise(F.lit("spearman"))

@@ -27,10 +27,12 @@ def plan_text(df) -> str:
     return out.getvalue()
 
 
-@pytest.mark.parametrize("job", READ_ONLY_JOBS, ids=[j.__name__ for j in READ_ONLY_JOBS])
-def test_no_row_at_a_time_python(spark, sf0001, job):
+@pytest.mark.parametrize("job", READ_ONLY_JOBS + [analyses.description_lengths, statistics.compare_correlations],
+                         ids=[j.__name__ for j in READ_ONLY_JOBS] + ["description_lengths", "compare_correlations"])
+def test_no_row_at_a_time_python_and_no_cross_join(spark, sf0001, job):
     text = plan_text(job(spark, sf0001))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
 
 
 def test_kendall_python_runs_on_cells_not_rows(spark, sf0001):
