@@ -38,18 +38,12 @@ def ranked_counts(
     g = list(group_cols)
     whole_table = not g
     if whole_table:
-        # One group: a constant key keeps the same plan shape (and the same bucket split).
-        counts, g = counts.withColumn("_all", F.lit(0)), ["_all"]
+        # One group. Its key is taken from the data (values are never null here, so it is
+        # always 0) rather than a literal, so the joins below stay hash equi-joins.
+        counts, g = counts.withColumn("_all", F.isnull(F.col(value)).cast("int")), ["_all"]
     probs = [i / buckets for i in range(1, buckets)]
-    cut_points = F.percentile_approx(F.col(value), probs, 1000)
-    if whole_table:
-        # One set of cut points: a scalar subquery, compared bound by bound (no join needed).
-        bounds = counts.agg(cut_points).scalar()
-        below = [F.when(F.col(value) > F.element_at(bounds, i), 1).otherwise(0) for i in range(1, buckets)]
-        cut = counts.withColumn("_b", sum(below[1:], below[0]) if below else F.lit(0))
-    else:
-        bounds = counts.groupBy(*g).agg(cut_points.alias("_bounds"))
-        cut = counts.join(bounds, on=g).withColumn("_b", F.size(F.filter("_bounds", lambda x: x < F.col(value)))).drop("_bounds")
+    bounds = counts.groupBy(*g).agg(F.percentile_approx(F.col(value), probs, 1000).alias("_bounds"))
+    cut = counts.join(bounds, on=g).withColumn("_b", F.size(F.filter("_bounds", lambda x: x < F.col(value)))).drop("_bounds")
     totals = cut.groupBy(*g, "_b").agg(F.sum(count).alias("_bc"))
     # At most `buckets` rows per group reach these windows.
     by_bucket = Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)

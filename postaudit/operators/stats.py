@@ -355,14 +355,13 @@ def _strength(r: Column) -> Column:
 def compare_correlations(df: DataFrame, a: str = "satisfaction", b: str = "enps", threshold: float = 0.1) -> DataFrame:
     """Pearson and Spearman of two columns, the gap, the recommended one and its labels."""
     _check_columns(df, [a, b])
-    p = pearson_pairs(df, [a, b])
-    s = spearman_pairs(df, [a, b])
-    # The pair's coefficients are scalar subqueries next to the row total (null when no complete rows).
-    row = df.agg(_rows().alias("total_rows")).select(
-        "total_rows",
-        p.select("r").scalar().alias("pearson"),
-        s.select("r").scalar().alias("spearman"),
-        p.select("n").scalar().alias("valid_rows"),
+    pair = ["col_a", "col_b"]
+    p = pearson_pairs(df, [a, b]).select(*pair, F.col("r").alias("pearson"), F.col("n").alias("valid_rows"))
+    s = spearman_pairs(df, [a, b]).select(*pair, F.col("r").alias("spearman"))
+    # The pair's name row keeps one output row even when the pair has no complete rows.
+    name = df.sparkSession.range(1).selectExpr(f"stack(1, '{a}', '{b}') AS (col_a, col_b)")
+    row = name.join(p, on=pair, how="left").join(s, on=pair, how="left").withColumn(
+        "total_rows", df.agg(_rows()).scalar()
     )
     pearson, spearman = F.col("pearson"), F.col("spearman")
     gap = F.abs(pearson - spearman)
