@@ -26,6 +26,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     )
 
 
+#: Folders made for local sessions without the setting, by application id.
+_local_folders: dict[str, str] = {}
+
+
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for tables the jobs write: the session's ``spark.checkpoint.dir``.
 
@@ -35,13 +39,12 @@ def work_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    context = spark.sparkContext
+    if not context.master.startswith("local") or context.master.startswith("local-cluster"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write tables")
-    folder = tempfile.mkdtemp(prefix="postaudit-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    if context.applicationId not in _local_folders:
+        _local_folders[context.applicationId] = tempfile.mkdtemp(prefix="postaudit-")
+    return _local_folders[context.applicationId]
 
 
 def new_output_dir(spark: SparkSession, job: str) -> str:
