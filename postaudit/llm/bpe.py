@@ -9,15 +9,15 @@ from __future__ import annotations
 import json
 import sys
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from postaudit.llm.frames import without
 
@@ -55,36 +55,50 @@ def byte_alphabet() -> dict[str, int]:
 
 
 class WordEncoder:
-    """Encodes batches of word lists; remembers words between batches of a task's process."""
+    """Encodes batches of word lists; remembers words between batches of a task's process.
+
+    Takes vocabularies whose ids follow the order of their merges. For those, merging
+    by lowest id gives the ids of the tokenizer that the file describes.
+    """
 
     def __init__(self, vocabulary: str):
-        self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        model = json.loads(vocabulary)
+        special = {t["id"]: t["content"] for t in model["added_tokens"]}
+        ranks = {p: i for i, p in enumerate(pieces(vocabulary)) if i not in special}
+        merges = [m if isinstance(m, str) else " ".join(m) for m in model["model"]["merges"]]
+        merged = [model["model"]["vocab"][m.replace(" ", "")] for m in merges]
+        if merged != sorted(merged):
+            raise ValueError("the vocabulary's ids do not follow the order of its merges")
+        # Words are already split, so the pattern takes each whole.
+        self.model = tiktoken.Encoding("words", pat_str="(?s:.+)", mergeable_ranks=ranks, special_tokens={})
+        self.special = {text: i for i, text in special.items()}
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known = pa.array([], pa.string())
         self.ids = np.zeros(0, np.uint32)
         self.starts = np.zeros(1, np.int64)
 
-    def _places(self, distinct: list[str]) -> np.ndarray:
+    def _places(self, distinct: pa.StringArray) -> np.ndarray:
         if len(self.known) > MEMORY:
             self.forget()
-        new = [w for w in distinct if w not in self.known]
-        if new:
-            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
+        found = pc.index_in(distinct, value_set=self.known)
+        new = distinct.filter(found.is_null())
+        place = found.fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
+        if len(new):
+            place[place < 0] = np.arange(len(self.known), len(self.known) + len(new))
+            encoded = [[self.special[w]] if w in self.special else self.model.encode_ordinary(w) for w in new.to_pylist()]
+            self.known = pa.concat_arrays([self.known, new])
             lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
             self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
-            self.ids = np.concatenate([self.ids, np.array([i for e in encoded for i in e], np.uint32)])
-        return np.fromiter((self.known[w] for w in distinct), np.int64, len(distinct))
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded), np.uint32)])
+        return place
 
     def encode(self, texts: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and where each text's ids start (one entry more than texts)."""
         flat = texts.flatten()
         coded = pc.dictionary_encode(flat)
-        place = self._places(coded.dictionary.to_pylist())[coded.indices.to_numpy(zero_copy_only=False)] if len(flat) else np.zeros(0, np.int64)
+        place = self._places(coded.dictionary)[coded.indices.to_numpy(zero_copy_only=False)] if len(flat) else np.zeros(0, np.int64)
         lengths = (self.starts[1:] - self.starts[:-1])[place]
         ends = np.cumsum(lengths)
         # Ids of word k fill the places from ends[k] - lengths[k] on.
@@ -93,7 +107,7 @@ class WordEncoder:
         return self.ids[source], np.concatenate([[0], ends])[bounds]
 
 
-def slices(texts: pa.ListArray, most: int = 1_000_000) -> Iterator[pa.ListArray]:
+def slices(texts: pa.ListArray, most: int = 500_000) -> Iterator[pa.ListArray]:
     """Parts of at most ``most`` words, or of one text, so that a task's memory stays bounded."""
     ends = texts.offsets.to_numpy()
     at = 0
@@ -135,15 +149,15 @@ def encode_texts(df: DataFrame, vocabulary: str, text: str = "text") -> DataFram
     Columns of the same names are replaced. Nothing is shuffled.
     """
 
-    @F.pandas_udf("binary")
-    def ids_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = encoder_for(vocabulary)
         for lists in batches:
-            out: list[bytes] = []
-            for part in slices(pa.array(lists, pa.list_(pa.string()))):
+            out = []
+            for part in slices(lists):
                 ids, starts = encoder.encode(part)
                 out += [ids[a:b].astype("<u4").tobytes() for a, b in zip(starts, starts[1:], strict=False)]
-            yield pd.Series(out, dtype=object)
+            yield pa.array(out, pa.binary())
 
     out = without(df, "ids", "n_tokens").withColumn("ids", ids_of(words(F.col(text))))
     return out.withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
@@ -152,14 +166,16 @@ def encode_texts(df: DataFrame, vocabulary: str, text: str = "text") -> DataFram
 def decode_ids(df: DataFrame, vocabulary: str, ids: str = "ids") -> DataFrame:
     """``df`` with ``decoded``: the text of each row's ids, special tokens included; null ids give an empty text."""
 
-    @F.pandas_udf("string")
-    def text_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("string")
+    def text_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = pa.array(pieces(vocabulary), pa.binary())
         for rows in batches:
             out = []
             for row in rows:
-                parts = table.take(pa.array(np.frombuffer(row or b"", "<u4")))
-                out.append(b"".join(parts.to_pylist()).decode("utf-8", "replace"))
-            yield pd.Series(out, dtype=object)
+                joined = table.take(pa.array(np.frombuffer(row.as_py() or b"", "<u4")))
+                # The pieces taken lie in one buffer, in order: that is the text.
+                body = joined.buffers()[2]
+                out.append(body.to_pybytes()[: joined.nbytes and pc.sum(pc.binary_length(joined)).as_py() or 0].decode("utf-8", "replace") if body else "")
+            yield pa.array(out, pa.string())
 
     return without(df, "decoded").withColumn("decoded", text_of(F.col(ids)))

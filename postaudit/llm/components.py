@@ -31,14 +31,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     is reduced map-side, and passes are written out, so no component is ever
     gathered in one task. An empty table gives an empty result.
     """
-    edges = saved(edges.select("a", "b").where("a <> b").distinct(), "components")
-    seen = None
+    edges = edges.select("a", "b").where("a <> b")
     while True:
-        mark = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if mark == seen:
-            break
-        seen = mark
         edges = saved(_stars(_stars(edges, True), False), "components")
+        # Done when every node points to one root, and no root points on.
+        ends = edges.select("a", F.lit(1).alias("out")).unionAll(edges.select("b", F.lit(None)).distinct())
+        if ends.groupBy("a").agg(F.count("*").alias("n"), F.count("out").alias("out")).where("out > 0 and n > 1").isEmpty():
+            break
     roots = edges.select(F.col("b").alias("node")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
         roots.select("node", F.col("node").alias("root"))

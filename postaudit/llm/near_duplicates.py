@@ -31,6 +31,7 @@ SIMILARITY = 0.8
 BANDS, ROWS = 20, 6
 #: Every pair is compared in shared bands of up to this many texts; larger ones are compared with leaders.
 SMALL = 6
+LEADERS = 3
 
 
 def word_hashes(text: Column) -> Column:
@@ -143,6 +144,17 @@ def verified(pairs: DataFrame, bodies: DataFrame) -> DataFrame:
     return both.select("a", "b", word_hashes(F.col("ta")).alias("ha"), word_hashes(F.col("tb")).alias("hb")).mapInArrow(_similar, "a binary, b binary")
 
 
+def _with_leaders(crowds: DataFrame, turn: int) -> DataFrame:
+    """Pairs of each text with its bands' leaders of other classes; the commonest text leads in the first turn."""
+    ranks = [F.xxhash64("node", F.lit(turn * LEADERS + i)) for i in range(LEADERS)]
+    if turn == 0:
+        ranks[0] = -F.col("copies")
+    lead = lambda rank: F.min(F.struct(rank.alias("rank"), F.col("node"), F.col("root")))
+    leaders = crowds.groupBy("band").agg(F.array(*map(lead, ranks)).alias("leads"))
+    met = crowds.join(leaders, "band").select("node", "root", F.explode("leads").alias("lead")).where("root <> lead.root")
+    return met.select(F.least("node", "lead.node").alias("a"), F.greatest("node", "lead.node").alias("b"))
+
+
 def duplicate_classes(docs: DataFrame, row_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``(row_id, class_id, copies)`` for every row: near-duplicates share the class of their smallest id.
 
@@ -166,21 +178,18 @@ def duplicate_classes(docs: DataFrame, row_id: str = "doc_id", text: str = "text
 
     few = shared.where(F.col("n") <= SMALL).select("band", "node")
     pairs = few.select("band", F.col("node").alias("a")).join(few.select("band", F.col("node").alias("b")), "band").where("a < b")
-    links = saved(verified(pairs.select("a", "b").distinct(), bodies), "duplicate-links")
-    crowds = shared.where(F.col("n") > SMALL).select("band", "node", "copies")
-    turn = 0
+    crowds = shared.where(F.col("n") > SMALL).select("band", "node", "copies", F.col("node").alias("root"))
+    tries = pairs.select("a", "b").unionByName(_with_leaders(crowds, 0))
+    links = saved(verified(tries.distinct(), bodies), "duplicate-links")
+    classes, turn = connected_components(links), 1
     while True:
-        classes = connected_components(links)
-        # The commonest text leads first, then others take turns, as long as that finds new links.
-        rank = F.struct(-F.col("copies") if turn == 0 else F.xxhash64("node", F.lit(turn)), F.col("node"), F.col("root"))
-        placed = crowds.join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        leaders = placed.groupBy("band").agg(F.min(rank).alias("lead"))
-        tries = placed.join(leaders, "band").where("root <> lead.root").select(F.col("lead.node").alias("a"), F.col("node").alias("b"))
-        found = saved(verified(tries.distinct(), bodies), "duplicate-links")
-        if turn and found.isEmpty():
+        # Other texts take their turn as leaders for as long as that joins classes.
+        placed = crowds.drop("root").join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        found = saved(verified(_with_leaders(placed, turn).distinct(), bodies), "duplicate-links")
+        if found.isEmpty():
             break
         links = links.unionByName(found)
-        turn += 1
+        classes, turn = connected_components(links), turn + 1
 
     rooted = nodes.join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
     named = rooted.groupBy("root").agg(F.min("first").alias("class_id"))
