@@ -30,7 +30,7 @@ WORD = (
     r"|\p{IsWhite_Space}+(?!\P{IsWhite_Space})|\p{IsWhite_Space}+"
 )
 #: Words kept encoded between batches; beyond that the memory starts anew.
-MEMORY = 300_000
+MEMORY = 600_000
 
 
 def words(text: Column, special: str = "<|endoftext|>") -> Column:
@@ -107,7 +107,7 @@ class WordEncoder:
         return self.ids[source], np.concatenate([[0], ends])[bounds]
 
 
-def slices(texts: pa.ListArray, most: int = 500_000) -> Iterator[pa.ListArray]:
+def slices(texts: pa.ListArray, most: int = 1_000_000) -> Iterator[pa.ListArray]:
     """Parts of at most ``most`` words, or of one text, so that a task's memory stays bounded."""
     ends = texts.offsets.to_numpy()
     at = 0
