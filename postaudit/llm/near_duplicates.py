@@ -31,7 +31,7 @@ SIMILARITY = 0.8
 BANDS, ROWS = 20, 6
 #: Every pair is compared in shared bands of up to this many texts; larger ones are compared with leaders.
 SMALL = 6
-LEADERS = 3
+LEADERS = 5
 
 
 def word_hashes(text: Column) -> Column:
@@ -122,9 +122,11 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def similarity(a: pa.ListArray, b: pa.ListArray) -> np.ndarray:
     """Weighted Jaccard similarity of the shingle counts of each pair of texts."""
     owner, shingle, count = (np.concatenate(x) for x in zip(shingle_counts(a), shingle_counts(b), strict=True))
-    order = np.lexsort((shingle, owner))
-    owner, shingle, count = owner[order], shingle[order], count[order]
-    twice = (owner[1:] == owner[:-1]) & (shingle[1:] == shingle[:-1])
+    # Two sorted runs, which a stable sort merges in linear time.
+    key = owner.astype(np.uint64) << np.uint64(44) | shingle
+    order = np.argsort(key, kind="stable")
+    key, owner, count = key[order], owner[order], count[order]
+    twice = key[1:] == key[:-1]
     both = np.bincount(owner[1:][twice], np.minimum(count[1:], count[:-1])[twice], len(a))
     return both / np.maximum(np.bincount(owner, count, len(a)) - both, 1)
 
@@ -139,20 +141,17 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def verified(pairs: DataFrame, bodies: DataFrame) -> DataFrame:
     """The ``pairs(a, b)`` whose texts are similar enough."""
-    side = lambda x: bodies.select(F.col("node").alias(x), F.col("text").alias(f"t{x}"))
+    side = lambda x: bodies.select(F.col("node").alias(x), F.col("h").alias(f"h{x}"))
     both = pairs.join(side("b"), "b").join(side("a"), "a")
-    return both.select("a", "b", word_hashes(F.col("ta")).alias("ha"), word_hashes(F.col("tb")).alias("hb")).mapInArrow(_similar, "a binary, b binary")
+    return both.select("a", "b", "ha", "hb").mapInArrow(_similar, "a binary, b binary")
 
 
-def _with_leaders(crowds: DataFrame, turn: int) -> DataFrame:
-    """Pairs of each text with its bands' leaders of other classes; the commonest text leads in the first turn."""
-    ranks = [F.xxhash64("node", F.lit(turn * LEADERS + i)) for i in range(LEADERS)]
-    if turn == 0:
-        ranks[0] = -F.col("copies")
-    lead = lambda rank: F.min(F.struct(rank.alias("rank"), F.col("node"), F.col("root")))
-    leaders = crowds.groupBy("band").agg(F.array(*map(lead, ranks)).alias("leads"))
-    met = crowds.join(leaders, "band").select("node", "root", F.explode("leads").alias("lead")).where("root <> lead.root")
-    return met.select(F.least("node", "lead.node").alias("a"), F.greatest("node", "lead.node").alias("b"))
+def _with_leaders(crowds: DataFrame) -> DataFrame:
+    """Pairs of each text with the leaders of its bands: the commonest text, and others by hash."""
+    ranks = [-F.col("copies"), *(F.xxhash64("node", F.lit(i)) for i in range(1, LEADERS))]
+    leads = F.array(*[F.min_by("node", F.struct(r, F.col("node"))) for r in ranks])
+    met = crowds.join(crowds.groupBy("band").agg(leads.alias("leads")), "band").select("node", F.explode("leads").alias("lead"))
+    return met.where("node <> lead").select(F.least("node", "lead").alias("a"), F.greatest("node", "lead").alias("b"))
 
 
 def duplicate_classes(docs: DataFrame, row_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -174,22 +173,13 @@ def duplicate_classes(docs: DataFrame, row_id: str = "doc_id", text: str = "text
     shared = saved(spread.join(sizes, "band").join(nodes.select("node", "copies"), "node"), "duplicate-shared")
 
     wanted = shared.select("node").distinct().join(nodes, "node").select(F.col("first").alias("id"), "node")
-    bodies = saved(rows.join(wanted, ["id", "node"]).select("node", "text").dropDuplicates(["node"]), "duplicate-texts")
+    bodies = saved(rows.join(wanted, ["id", "node"]).select("node", word_hashes(F.col("text")).alias("h")).dropDuplicates(["node"]), "duplicate-texts")
 
     few = shared.where(F.col("n") <= SMALL).select("band", "node")
     pairs = few.select("band", F.col("node").alias("a")).join(few.select("band", F.col("node").alias("b")), "band").where("a < b")
-    crowds = shared.where(F.col("n") > SMALL).select("band", "node", "copies", F.col("node").alias("root"))
-    tries = pairs.select("a", "b").unionByName(_with_leaders(crowds, 0))
-    links = saved(verified(tries.distinct(), bodies), "duplicate-links")
-    classes, turn = connected_components(links), 1
-    while True:
-        # Other texts take their turn as leaders for as long as that joins classes.
-        placed = crowds.drop("root").join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        found = saved(verified(_with_leaders(placed, turn).distinct(), bodies), "duplicate-links")
-        if found.isEmpty():
-            break
-        links = links.unionByName(found)
-        classes, turn = connected_components(links), turn + 1
+    crowds = shared.where(F.col("n") > SMALL).select("band", "node", "copies")
+    tries = pairs.select("a", "b").unionByName(_with_leaders(crowds)).distinct()
+    classes = connected_components(verified(tries, bodies))
 
     rooted = nodes.join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
     named = rooted.groupBy("root").agg(F.min("first").alias("class_id"))
