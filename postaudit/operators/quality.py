@@ -179,15 +179,16 @@ def scale_misparse_check(df: DataFrame, col: str = "salary_min", below: float =
 def floor_impact(df: DataFrame, col: str = "salary_min", floor: float = ANNUAL_FLOOR, by: str = "search_category") -> DataFrame:
     """Per group and overall ('ALL'): rows under the floor and the mean before and after it."""
     v = F.col(col)
-    out = df.rollup(by).agg(
-        F.grouping(by).alias("_g"),
+    figures = [
         F.count(v).alias("with_salary"),
         count_if(v < F.lit(floor)).alias("below_floor"),
         F.avg(v).alias("_all"),
         F.avg(F.when(v >= F.lit(floor), v)).alias("_kept"),
-    )
+    ]
+    # The overall row is an aggregate of its own: it is there for an empty table too.
+    out = df.groupBy(F.col(by).alias("scope")).agg(*figures).unionByName(df.agg(*figures).withColumn("scope", F.lit("ALL")))
     return out.select(
-        F.when(F.col("_g") == 1, F.lit("ALL")).otherwise(F.col(by)).alias("scope"),
+        "scope",
         "with_salary",
         "below_floor",
         pct("below_floor", "with_salary").alias("pct_below"),

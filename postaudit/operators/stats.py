@@ -265,7 +265,7 @@ def _concordance(cells: pd.DataFrame) -> pd.DataFrame:
 
 def _tied_pairs(cells: DataFrame, side: str) -> DataFrame:
     per_value = cells.groupBy("col_a", "col_b", side).agg(F.sum("c").alias("_k"))
-    return per_value.groupBy("col_a", "col_b").agg(F.sum(F.col("_k") * (F.col("_k") - 1) / 2).alias(f"t{side}"))
+    return per_value.groupBy("col_a", "col_b").agg(F.sum(F.col("_k").cast("double") * (F.col("_k") - 1) / 2).alias(f"t{side}"))
 
 
 def _split_concordance(cells: DataFrame, pair: list[str], buckets: int) -> DataFrame:
@@ -328,7 +328,7 @@ def kendall_matrix(
         totals.join(_tied_pairs(cells, "x"), on=pair).join(_tied_pairs(cells, "y"), on=pair)
         .join(s_sum, on=pair, how="left")
     )
-    n0 = F.col("n") * (F.col("n") - 1) / 2
+    n0 = F.col("n").cast("double") * (F.col("n") - 1) / 2
     s_total = F.coalesce("s", F.lit(0))
     denom = (n0 - F.col("tx")) * (n0 - F.col("ty"))
     r = F.when(denom > 0, s_total / F.sqrt(denom))

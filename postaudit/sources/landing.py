@@ -109,9 +109,13 @@ def with_name_parts(files: DataFrame, path: str = "file_path") -> DataFrame:
 
 
 def parse_documents(files: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``doc`` (the parsed VARIANT document, null when the body is not valid JSON) and ``readable``."""
-    doc = F.try_parse_json(F.col(body))
-    return files.withColumn("doc", doc).withColumn("readable", F.col("doc").isNotNull())
+    """Add ``doc`` (the parsed VARIANT document, null when the body is not valid JSON) and ``readable``.
+
+    The parser ignores text after a document, so the body is read as the only element of an array.
+    """
+    boxed = files.withColumn("_boxed", F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit("]"))))
+    first, second = (F.try_variant_get("_boxed", f"$[{i}]", "variant") for i in (0, 1))
+    return boxed.withColumn("doc", F.when(second.isNull(), first)).withColumn("readable", F.col("doc").isNotNull()).drop("_boxed")
 
 
 def results_array(doc: str | Column = "doc") -> Column:
@@ -138,7 +142,7 @@ def inventory(page_files: DataFrame) -> DataFrame:
         "run_at",
         "readable",
         (F.col("readable") & results.isNotNull()).alias("has_results"),
-        F.when(F.col("readable"), F.coalesce(F.size(results).cast("long"), F.lit(0).cast("long"))).alias("record_count"),
+        F.when(F.col("readable"), F.coalesce(F.array_size(results).cast("long"), F.lit(0).cast("long"))).alias("record_count"),
         available_count().alias("available_count"),
     )
 

@@ -38,6 +38,7 @@ def _run(stream: DataFrame, handler, base: str, available_now: bool = True, name
 
 
 def _source(spark: SparkSession, folder: str, pattern: str, schema: StructType, max_files: int | None) -> DataFrame:
+    # A pattern such as table.parque[t] reads a table stored as one file or as a folder of parts.
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
@@ -101,7 +102,7 @@ class LandedPagesStream:
 def stream_landed_pages(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Ingest the landed page files continuously (here: until all have arrived) and return the raw rows."""
     job = LandedPagesStream(spark, base or new_output_dir(spark, "stream_landed_pages"))
-    job.start(data_dir, "page_files.parquet")
+    job.start(f"{data_dir}/page_files.parque[t]")
     return job.raw()
 
 
@@ -167,7 +168,7 @@ class RunMonitorStream:
 def stream_run_monitor(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Per-run load totals over the postings stream, once all rows have arrived."""
     job = RunMonitorStream(spark, base or new_output_dir(spark, "stream_run_monitor"))
-    job.start(data_dir, "postings.parquet")
+    job.start(f"{data_dir}/postings.parque[t]")
     return job.totals()
 
 
@@ -213,5 +214,5 @@ class WeeklyVolumeStream:
 def stream_weekly_volume(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Postings per creation week maintained over the postings stream, once all rows have arrived."""
     job = WeeklyVolumeStream(spark, base or new_output_dir(spark, "stream_weekly_volume"))
-    job.start(data_dir, "postings.parquet")
+    job.start(f"{data_dir}/postings.parque[t]")
     return job.weeks()

@@ -1,37 +1,15 @@
-"""An exactly-once folder sink for ``foreachBatch``: one committed folder per micro-batch.
+"""An exactly-once folder sink for ``foreachBatch``: one committed part per micro-batch.
 
 Structured Streaming replays a micro-batch with the same id and the same data
-after a failure. Each batch is written by one Spark job into
-``{base}/batch={id}``; the file committer moves its files into place only when
-that job succeeds, so a folder is either complete or holds nothing readable. A
-replayed batch whose folder is already complete is skipped, so no row is ever
-written twice and a stopped batch leaves no partial rows behind.
+after a failure. A replayed batch that is already committed is skipped; one that
+stopped half way is written anew, and what it left behind is never read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from postaudit.sources.committed import CommittedParts
 
-from postaudit.sources.tables import read_parquet_or_none
 
-
-class BatchFolderSink:
+class BatchFolderSink(CommittedParts):
     def __init__(self, base: str):
-        self.base = base.rstrip("/")
-
-    def folder(self, batch_id: int) -> str:
-        return f"{self.base}/batch={batch_id}"
-
-    def committed(self, spark: SparkSession, batch_id: int) -> bool:
-        return read_parquet_or_none(spark, self.folder(batch_id)) is not None
-
-    def write(self, df: DataFrame, batch_id: int) -> bool:
-        """Write the batch unless it is already committed; returns True when it wrote."""
-        if self.committed(df.sparkSession, batch_id):
-            return False
-        df.write.mode("append").parquet(self.folder(batch_id))
-        return True
-
-    def read(self, spark: SparkSession) -> DataFrame | None:
-        """Every committed batch, with its ``batch`` id as a column."""
-        return read_parquet_or_none(spark, self.base)
+        super().__init__(base, "batch")
