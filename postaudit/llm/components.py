@@ -31,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     is reduced map-side, and passes are written out, so no component is ever
     gathered in one task. An empty table gives an empty result.
     """
-    edges = edges.select("a", "b").where("a <> b")
+    edges = saved(edges.select("a", "b").where("a <> b"), "components")
     while True:
         edges = saved(_stars(_stars(edges, True), False), "components")
         # Done when every node points to one root, and no root points on.
