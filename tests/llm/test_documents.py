@@ -16,7 +16,7 @@ ODD = [
     None, "", " ", "\n\t\n", "word", "one two three", "a b c a b c a b c", "línea é😀\nlínea é😀\n\nx", "#*$%&|<>!? ABC", "tie", "tie", " " * 3000, "x" * 5000,
     "see <|endoftext|> here<|endoftext|>", "don't we'll  \x85　 x²", "word " * 3000,
     # Addresses and numbers made up for these tests.
-    "a@b.c+d@e.f a@@b.c x@y@z.com 1.2.3.4.5.6.7.8 256.1.1.1 001.2.3.4", "4111 1111-1111 1111 4111111111111112 +1 (988) 555-2485)) +44 1",
+    "a@b.c+d@e.f a@@b.c x@y@z.com 1.2.3.4.5.6.7.8 256.1.1.1 001.2.3.4", "4111 1111-1111 1111, 4111111111111112, +1 (988) 555-2485)) +44 1",
     "é password=b7db7aa4a5fcc78305 and token = \"0cab398dc11d1a2a11dc6572c8df8bd228c864f3\" end",
 ]
 
