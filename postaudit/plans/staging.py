@@ -8,6 +8,7 @@ folder and never touch the raw table.
 from __future__ import annotations
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,22 +65,26 @@ def build_staging_table(spark: SparkSession, data_dir: str, target: str | None =
     return spark.read.parquet(target)
 
 
-def upsert_staging(spark: SparkSession, data_dir: str, base: str | None = None, batches: int = 2, seed: int = 11) -> DataFrame:
-    """Merge the raw table into a versioned staging table run by run, out of order and with a repeat.
+def upsert_staging(spark: SparkSession, data_dir: str, base: str | None = None, at_once: int = 8, seed: int = 11) -> DataFrame:
+    """Merge the raw table into a staging store, one batch per extraction run, in mixed order and with a repeat.
 
-    The runs are split into ``batches`` groups applied in shuffled order, and
-    the first group is applied a second time at the end; the final staging
-    table equals a full rebuild over all runs.
+    The table is first split by run in one pass, so that a merge reads its own
+    batch only. Up to ``at_once`` batches are merged at the same time. The result
+    equals a full rebuild over all runs.
     """
-    raw = postings(spark, data_dir)
-    store = StagingStore(spark, base or new_output_dir(spark, "staging_store"))
-    runs = sorted(r[0] for r in raw.select("extracted_at").distinct().collect())
+    split = new_output_dir(spark, "runs")
+    run = F.coalesce(F.unix_micros("extracted_at").cast("string"), F.lit("none"))
+    raw = postings(spark, data_dir).withColumn("run", run)
+    raw.repartition("run", F.pmod(F.xxhash64("id"), F.lit(4))).write.partitionBy("run").parquet(split)
+    runs = sorted(r.run for r in spark.read.schema("run string").parquet(split).distinct().collect())
     random.Random(seed).shuffle(runs)
-    groups = [runs[i::batches] for i in range(batches) if runs[i::batches]]
-    for group in groups + groups[:1]:
-        store.merge(raw.where(F.col("extracted_at").isin(group)), runs=group)
+
+    store = StagingStore(spark, base or new_output_dir(spark, "staging_store"))
+    schema = raw.drop("run").schema
+    with ThreadPoolExecutor(at_once) as pool:
+        list(pool.map(lambda r: store.merge(spark.read.schema(schema).parquet(f"{split}/run={r}")), runs + runs[:1]))
     result = store.staging()
-    return result if result is not None else C.build_staging(raw.where(F.lit(False)))
+    return result if result is not None else C.build_staging(raw)
 
 
 def salary_by_city_category(spark: SparkSession, data_dir: str, floor: float = ANNUAL_FLOOR) -> DataFrame:

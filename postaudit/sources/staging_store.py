@@ -1,17 +1,17 @@
-"""A versioned staging table that merges extraction runs by posting id.
+"""A staging table that merges batches of raw postings by id, at a cost that follows the batch.
 
 Layout under one base folder:
 
-* ``data/v=<version>/candidates`` -- the first row of every id over the applied
-  runs, before test records are dropped (a late, earlier run can replace it);
-* ``data/v=<version>/staging``    -- the staging table derived from it;
-* ``commits/v=<version>``         -- the applied run times, written last.
+* ``data/delta=<label>`` -- first row of every id of one batch, before test records
+  are dropped (a late, earlier run can replace a test record or be replaced by one);
+* ``commits``            -- one row per visible delta, written after its data, with
+  the deltas that it replaces.
 
-A version counts only once its commit entry exists, so a merge that stops half
-way leaves the previous version current and readers never see a partial
-change. Version labels carry a random suffix, so a retry never reuses a folder
-left by a failed attempt. Older versions stay readable until the owner of the
-folder removes them.
+A merge adds a delta and touches nothing else, so batches may come in any order,
+at the same time and more than once. Readers see committed deltas only: a merge
+that stops half way changes nothing and can be tried again. ``compact`` folds the
+deltas into one from time to time. Replaced deltas stay until the folder's owner
+removes them.
 """
 
 from __future__ import annotations
@@ -31,56 +31,45 @@ class StagingStore:
         self.spark = spark
         self.base = base.rstrip("/")
 
-    def current_version(self) -> str | None:
+    def _live(self) -> DataFrame | None:
+        """Labels of the committed deltas that no later one replaces."""
         commits = read_parquet_or_none(self.spark, f"{self.base}/commits")
         if commits is None:
             return None
-        return commits.agg(F.max("v")).first()[0]
+        replaced = commits.select(F.explode("replaces").alias("delta"))
+        return commits.select("delta").join(replaced, "delta", "left_anti")
 
-    def applied_runs(self, version: str | None = None) -> set:
-        version = version or self.current_version()
-        if version is None:
-            return set()
-        rows = self.spark.read.parquet(f"{self.base}/commits/v={version}").collect()
-        return {r.extracted_at for r in rows}
+    def _publish(self, rows: DataFrame, replaces: list[str]) -> str:
+        label = f"d{uuid.uuid4().hex}"
+        rows.write.mode("errorifexists").parquet(f"{self.base}/data/delta={label}")
+        entry = self.spark.range(1, numPartitions=1).select(
+            F.lit(label).alias("delta"), F.array(*map(F.lit, replaces)).cast("array<string>").alias("replaces")
+        )
+        entry.write.mode("errorifexists").parquet(f"{self.base}/commits/entry={label}")
+        return label
 
-    def candidates(self, version: str | None = None) -> DataFrame | None:
-        version = version or self.current_version()
-        if version is None:
-            return None
-        return self.spark.read.parquet(f"{self.base}/data/v={version}/candidates")
+    def merge(self, batch: DataFrame) -> str:
+        """Merge a batch of raw rows by id; returns the label of its delta. Repeated batches change nothing."""
+        return self._publish(dedupe_first(batch.select(*RAW_COLUMNS)), [])
 
-    def staging(self, version: str | None = None) -> DataFrame | None:
-        version = version or self.current_version()
-        if version is None:
+    def candidates(self) -> DataFrame | None:
+        """First row of every id over all merged batches, or None before the first merge."""
+        live = self._live()
+        if live is None:
             return None
-        return self.spark.read.parquet(f"{self.base}/data/v={version}/staging")
+        deltas = self.spark.read.parquet(f"{self.base}/data").join(live, "delta", "left_semi")
+        return dedupe_first(deltas.select(*RAW_COLUMNS))
 
-    def merge(self, batch: DataFrame, runs=None) -> str | None:
-        """Merge a batch of raw rows (one or more whole runs); returns the current version.
+    def staging(self) -> DataFrame | None:
+        """The staging table over all merged batches, or None before the first merge."""
+        first = self.candidates()
+        return None if first is None else to_staging(first)
 
-        ``runs`` lists the batch's run times when the caller knows them (saves a
-        scan). Runs already applied are skipped, so applying a batch twice
-        changes nothing.
-        """
-        current = self.current_version()
-        applied = self.applied_runs(current)
-        if runs is None:
-            runs = [r[0] for r in batch.select("extracted_at").distinct().collect()]
-        runs = set(runs)
-        new_runs = runs - applied
-        if not new_runs:
-            return current
-        fresh = batch.select(*RAW_COLUMNS).where(F.col("extracted_at").isin(list(new_runs)))
-        previous = self.candidates(current)
-        merged = dedupe_first(fresh if previous is None else previous.select(*RAW_COLUMNS).unionByName(fresh))
-        seq = 0 if current is None else int(current.split("_")[0]) + 1
-        version = f"{seq:08d}_{uuid.uuid4().hex[:8]}"
-        data = f"{self.base}/data/v={version}"
-        merged.write.mode("errorifexists").parquet(f"{data}/candidates")
-        to_staging(self.spark.read.parquet(f"{data}/candidates")).write.mode("errorifexists").parquet(f"{data}/staging")
-        all_runs = fresh.select("extracted_at").distinct()
-        if current is not None:
-            all_runs = all_runs.unionByName(self.spark.read.parquet(f"{self.base}/commits/v={current}")).distinct()
-        all_runs.coalesce(1).write.mode("errorifexists").parquet(f"{self.base}/commits/v={version}")
-        return version
+    def compact(self) -> str | None:
+        """Fold all deltas into one; batches merged meanwhile stay beside it. The table's rows stay the same."""
+        live = self._live()
+        if live is None:
+            return None
+        labels = [r.delta for r in live.collect()]
+        paths = [f"{self.base}/data/delta={label}" for label in labels]
+        return self._publish(dedupe_first(self.spark.read.parquet(*paths).select(*RAW_COLUMNS)), labels)

@@ -98,18 +98,47 @@ def test_upsert_equals_rebuild(spark, request, folder, scratch):
     assert merged.exceptAll(rebuilt).isEmpty() and rebuilt.exceptAll(merged).isEmpty()
 
 
-def test_upsert_is_idempotent_and_late_runs_replace(spark, odd_dir, scratch):
+def same_rows(a, b):
+    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def test_store_takes_batches_in_any_order_and_repeatedly(spark, odd_dir, scratch):
     raw = postings(spark, odd_dir)
     runs = sorted(r[0] for r in raw.select("extracted_at").distinct().collect())
     store = StagingStore(spark, f"{scratch}/store")
-    late, early = runs[len(runs) // 2:], runs[: len(runs) // 2]
-    v1 = store.merge(raw.where(F.col("extracted_at").isin(late)))
-    assert store.merge(raw.where(F.col("extracted_at").isin(late))) == v1
-    partial = C.build_staging(raw.where(F.col("extracted_at").isin(late)))
-    assert store.staging().exceptAll(partial).isEmpty() and partial.exceptAll(store.staging()).isEmpty()
-    store.merge(raw.where(F.col("extracted_at").isin(early)))
-    full = C.build_staging(raw)
-    assert store.staging().exceptAll(full).isEmpty() and full.exceptAll(store.staging()).isEmpty()
+    late, early = (raw.where(F.col("extracted_at").isin(x)) for x in (runs[len(runs) // 2:], runs[: len(runs) // 2]))
+    assert store.staging() is None and store.compact() is None
+    store.merge(late)
+    assert same_rows(store.staging(), C.build_staging(late))
+    store.merge(late)
+    assert same_rows(store.staging(), C.build_staging(late))
+    store.merge(early.where("search_category < 'j'"))
+    store.merge(early)
+    assert same_rows(store.staging(), C.build_staging(raw))
+    store.compact()
+    assert same_rows(store.staging(), C.build_staging(raw))
+    store.merge(early)
+    assert same_rows(store.staging(), C.build_staging(raw))
+
+
+def test_stopped_merge_changes_nothing(spark, odd_dir, scratch):
+    raw = postings(spark, odd_dir)
+    half = raw.where("search_category < 'j'")
+    store = StagingStore(spark, f"{scratch}/store")
+    store.merge(half)
+    # A merge that stopped before its commit entry leaves data of this kind.
+    raw.write.parquet(f"{scratch}/store/data/delta=dstopped")
+    assert same_rows(store.staging(), C.build_staging(half))
+    store.merge(raw)
+    assert same_rows(store.staging(), C.build_staging(raw))
+
+
+def test_a_merge_writes_its_own_batch_only(spark, odd_dir, scratch):
+    raw = postings(spark, odd_dir)
+    store = StagingStore(spark, f"{scratch}/store")
+    store.merge(raw)
+    label = store.merge(raw.limit(3))
+    assert spark.read.parquet(f"{scratch}/store/data/delta={label}").count() <= 3
 
 
 def test_salary_by_city_category_matches_pandas(spark, sf001):
