@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from postaudit.llm.bpe import slices
 from postaudit.llm.components import connected_components
-from postaudit.llm.frames import saved, without
+from postaudit.llm.frames import saved
 
 # Executors get this module's code with the job and need no install of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -131,27 +131,50 @@ def similarity(a: pa.ListArray, b: pa.ListArray) -> np.ndarray:
     return both / np.maximum(np.bincount(owner, count, len(a)) - both, 1)
 
 
-def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, len(batch), 500):
             part = batch.slice(at, 500)
-            good = pa.array(similarity(part.column("ha"), part.column("hb")) >= SIMILARITY)
-            yield part.select(["a", "b"]).filter(good)
+            alike = pa.array(similarity(part.column("ha"), part.column("hb")))
+            yield pa.RecordBatch.from_arrays([part.column("a"), part.column("b"), alike], ["a", "b", "alike"])
 
 
-def verified(pairs: DataFrame, bodies: DataFrame) -> DataFrame:
-    """The ``pairs(a, b)`` whose texts are similar enough."""
+def compared(pairs: DataFrame, bodies: DataFrame) -> DataFrame:
+    """The distinct ``pairs(a, b)`` with the similarity of their texts."""
     side = lambda x: bodies.select(F.col("node").alias(x), F.col("h").alias(f"h{x}"))
     both = pairs.join(side("b"), "b").join(side("a"), "a")
-    return both.select("a", "b", "ha", "hb").mapInArrow(_similar, "a binary, b binary")
+    return both.select("a", "b", "ha", "hb").mapInArrow(_compared, "a binary, b binary, alike double")
 
 
-def _with_leaders(crowds: DataFrame) -> DataFrame:
-    """Pairs of each text with the leaders of its bands: the commonest text, and others by hash."""
-    ranks = [-F.col("copies"), *(F.xxhash64("node", F.lit(i)) for i in range(1, LEADERS))]
-    leads = F.array(*[F.min_by("node", F.struct(r, F.col("node"))) for r in ranks])
-    met = crowds.join(crowds.groupBy("band").agg(leads.alias("leads")), "band").select("node", F.explode("leads").alias("lead"))
-    return met.where("node <> lead").select(F.least("node", "lead").alias("a"), F.greatest("node", "lead").alias("b"))
+def _with_leaders(crowds: DataFrame, ranks: list[Column]) -> DataFrame:
+    """Pairs of each text with the leaders of its bands, the first text by each of ``ranks``, unless they share a root."""
+    leads = F.array(*[F.min_by(F.struct("node", "root"), F.struct(r, F.col("node"))) for r in ranks])
+    split = crowds.groupBy("band").agg(leads.alias("leads"), F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    met = crowds.join(split, "band").select("node", "root", F.explode("leads").alias("lead")).where("root <> lead.root")
+    return met.select(F.least("node", "lead.node").alias("a"), F.greatest("node", "lead.node").alias("b")).distinct()
+
+
+def _joined_crowds(tried: DataFrame, crowds: DataFrame, bodies: DataFrame) -> DataFrame:
+    """Classes ``(node, root)`` of the links in ``tried``, after further turns of leaders in the ``crowds``.
+
+    A turn's leaders are the texts closest to those they were compared with. It
+    compares only texts of different classes, and turns end when one finds no link.
+    """
+    classes = saved(connected_components(tried.where(F.col("alike") >= SIMILARITY)), "duplicate-classes")
+    turn = 0
+    while True:
+        turn += 1
+        ends = tried.select(F.col("a").alias("node"), "alike").unionAll(tried.select("b", "alike"))
+        placed = crowds.join(ends.groupBy("node").agg(F.avg("alike").alias("close")), "node", "left").join(classes, "node", "left")
+        placed = placed.select("band", "node", "close", F.coalesce("root", "node").alias("root"))
+        slot = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(LEADERS))
+        fresh = _with_leaders(placed, [F.struct(slot != i, -F.col("close")) for i in range(LEADERS)]).join(tried.select("a", "b"), ["a", "b"], "left_anti")
+        found = saved(compared(fresh, bodies), "duplicate-turn")
+        links = found.where(F.col("alike") >= SIMILARITY).select("a", "b")
+        if links.isEmpty():
+            return classes
+        tried = tried.unionByName(found)
+        classes = saved(connected_components(classes.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(links)), "duplicate-classes")
 
 
 def duplicate_classes(docs: DataFrame, row_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -161,6 +184,9 @@ def duplicate_classes(docs: DataFrame, row_id: str = "doc_id", text: str = "text
     whose five-word shingle counts overlap by ``SIMILARITY`` or more. Null texts
     count as empty, and all empty texts are one class; texts under five words match
     when all their words do. Repeated rows and ids are kept, each with its text's class.
+    Links are found with high probability, not for certain: a pair right at
+    ``SIMILARITY`` shares no band in 0.2% of cases, and in crowded bands texts of
+    different classes are compared through leaders.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     rows = docs.select(F.col(row_id).alias("id"), body.alias("text")).withColumn("node", F.unhex(F.md5(F.col("text"))))
@@ -177,9 +203,10 @@ def duplicate_classes(docs: DataFrame, row_id: str = "doc_id", text: str = "text
 
     few = shared.where(F.col("n") <= SMALL).select("band", "node")
     pairs = few.select("band", F.col("node").alias("a")).join(few.select("band", F.col("node").alias("b")), "band").where("a < b")
-    crowds = shared.where(F.col("n") > SMALL).select("band", "node", "copies")
-    tries = pairs.select("a", "b").unionByName(_with_leaders(crowds)).distinct()
-    classes = connected_components(verified(tries, bodies))
+    crowds = shared.where(F.col("n") > SMALL).select("band", "node", "copies", F.col("node").alias("root"))
+    first = _with_leaders(crowds, [-F.col("copies"), *(F.xxhash64("node", F.lit(i)) for i in range(1, LEADERS))])
+    tried = saved(compared(pairs.select("a", "b").unionByName(first).distinct(), bodies), "duplicate-pairs")
+    classes = _joined_crowds(tried, crowds.select("band", "node"), bodies)
 
     rooted = nodes.join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
     named = rooted.groupBy("root").agg(F.min("first").alias("class_id"))

@@ -170,6 +170,22 @@ def test_near_duplicates_share_a_class(spark, odd):
     assert near_duplicates.duplicate_classes(odd.limit(0)).isEmpty()
 
 
+def test_links_far_from_the_middle_of_a_crowd_are_found(spark):
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choices("abcdefghij", k=6))
+    base = [word() for _ in range(150)]
+    texts = []
+    for _ in range(70):
+        copy = list(base)
+        for _ in range(rng.randint(0, 5)):
+            copy[rng.randrange(150)] = word()
+        texts.append(" ".join(copy))
+    classes = by_id(near_duplicates.duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")), "class_id")
+    bags = [shingles(t) for t in texts]
+    links = [(i, j) for i in range(70) for j in range(i) if sum((bags[i] & bags[j]).values()) >= 0.8 * sum((bags[i] | bags[j]).values())]
+    assert len(links) > 500 and all(classes[i] == classes[j] for i, j in links)
+
+
 def test_toxicity_on_held_out_texts(spark, odd):
     rng = random.Random(3)
     word = lambda: "".join(rng.choices("aeioulmnrst", k=5))
