@@ -32,10 +32,13 @@ def _whole_row(df: DataFrame, exclude: Sequence[str] = ()) -> Column:
 
 def duplicate_summary(df: DataFrame, key: str = "id") -> DataFrame:
     """Rows, distinct keys and distinct whole rows, with the surplus of each."""
-    out = df.agg(
-        _rows().alias("total_rows"),
-        F.count_distinct(key).alias("distinct_ids"),
-        F.count_distinct(_whole_row(df)).alias("distinct_rows"),
+    # Equal rows are counted first, so each different row is shuffled once.
+    by_row = df.groupBy(F.col(f"`{key}`").alias("key"), _whole_row(df, [key]).alias("row")).agg(_rows().alias("n"))
+    by_key = by_row.groupBy("key").agg(F.sum("n").alias("n"), _rows().alias("different"))
+    out = by_key.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("total_rows"),
+        F.count("key").alias("distinct_ids"),
+        F.coalesce(F.sum("different"), F.lit(0)).alias("distinct_rows"),
     )
     return out.select(
         "total_rows",

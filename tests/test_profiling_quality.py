@@ -1,5 +1,6 @@
 import pytest
 
+from postaudit.operators import profile, quality
 from postaudit.plans import profiling as P
 from postaudit.plans import quality as Q
 from postaudit.sources.schema import RAW_COLUMNS
@@ -94,3 +95,12 @@ def test_sample_records_are_matching_rows(spark, odd_dir):
 def test_eda_report_sections(spark, odd_dir):
     sections = {r.section for r in P.eda_report(spark, odd_dir).select("section").distinct().collect()}
     assert sections == {"shape", "types", "nulls", "duplicates", "numeric", "cardinality", "value_counts"}
+
+
+def test_constant_columns_and_duplicates_on_small_rows(spark):
+    rows = [("a", 0.0, None, 1), ("a", -0.0, None, 1), ("b", 0.0, None, 2), (None, 0.0, None, 2), (None, 0.0, None, 2)]
+    df = spark.createDataFrame(rows, "id string, zero double, none string, n int")
+    constant = {tuple(r) for r in profile.constant_columns(df).collect()}
+    assert constant == {("zero", 1, 5), ("none", 0, 0)}
+    assert tuple(quality.duplicate_summary(df).first()) == (5, 2, 3, 3, 2)
+    assert tuple(quality.duplicate_summary(df.limit(0)).first()) == (0, 0, 0, 0, 0)
