@@ -17,9 +17,9 @@ def _stars(edges: DataFrame, large: bool) -> DataFrame:
     low = ends.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
     moved = ends.join(low, "a")
     if large:
-        out = moved.where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-    else:
-        out = moved.select("b", "low").unionAll(low.select("a", "low")).toDF("a", "b")
+        # One edge for each given edge at most; the other step drops the repeated ones.
+        return moved.where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a <> b")
+    out = moved.select("b", "low").unionAll(low.select("a", "low")).toDF("a", "b")
     return out.where("a <> b").distinct()
 
 
