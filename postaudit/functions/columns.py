@@ -81,9 +81,9 @@ def staging_city(location: str | Column = "location_name", country: str = COUNTR
     return F.when(is_locatable(location, country), city_of(location))
 
 
-def french_title(title: str | Column = "title") -> Column:
+def french_title(title: str | Column = "title", pattern: str = FRENCH_TITLE_PATTERN) -> Column:
     """True when the lower-cased title shows French ad conventions; false for null."""
-    return F.coalesce(F.lower(col_of(title)).rlike(FRENCH_TITLE_PATTERN), F.lit(False))
+    return F.coalesce(F.lower(col_of(title)).rlike(pattern), F.lit(False))
 
 
 def is_test_record(title: str | Column = "title", markers=TEST_TITLE_MARKERS) -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postaudit.functions.columns import (
+    FRENCH_TITLE_PATTERN,
     ANNUAL_FLOOR,
     COUNTRY_NAME,
     city_of,
@@ -213,15 +214,15 @@ def company_concentration(df: DataFrame, tops: Sequence[int] = (2, 10)) -> DataF
     return out.select(*cols)
 
 
-def title_pattern_count(df: DataFrame) -> DataFrame:
-    """Rows whose title shows French-language ad conventions."""
-    return df.agg(count_if(french_title("title")).alias("french_pattern_titles"))
+def title_pattern_count(df: DataFrame, pattern: str = FRENCH_TITLE_PATTERN) -> DataFrame:
+    """Rows whose lower-cased title holds the pattern, by default French-language ad conventions."""
+    return df.agg(count_if(french_title("title", pattern)).alias("french_pattern_titles"))
 
 
-def title_pattern_breakdown(df: DataFrame, k: int = 15) -> DataFrame:
-    """Top-k raw (location, company) pairs among French-pattern titles."""
+def title_pattern_breakdown(df: DataFrame, k: int = 15, pattern: str = FRENCH_TITLE_PATTERN) -> DataFrame:
+    """Top-k raw (location, company) pairs among titles with the pattern."""
     return (
-        df.where(french_title("title"))
+        df.where(french_title("title", pattern))
         .groupBy("location_name", "company")
         .agg(_rows().alias("postings"))
         .orderBy(F.desc("postings"), F.asc_nulls_first("location_name"), F.asc_nulls_first("company"))
@@ -264,10 +265,10 @@ def coarse_locations(df: DataFrame, k: int = 5) -> DataFrame:
 
 
 def named_city_share(
-    df: DataFrame, cities: Sequence[str] = ("Madrid", "Barcelona"), country: str = COUNTRY_NAME
+    df: DataFrame, cities: Sequence[str] = ("Madrid", "Barcelona"), country: str | None = COUNTRY_NAME
 ) -> DataFrame:
-    """Joint share of the named cities among locatable rows."""
-    base = df.where(is_locatable("location_name", country))
+    """Joint share of the named cities among locatable rows, or among all with a location if ``country`` is None."""
+    base = df.where(F.col("location_name").isNotNull() if country is None else is_locatable("location_name", country))
     out = base.agg(
         count_if(city_of("location_name").isin(list(cities))).alias("named_rows"),
         _rows().alias("base_rows"),

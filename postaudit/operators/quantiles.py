@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from postaudit.functions.columns import col_of
 
-DEFAULT_BUCKETS = 16
+DEFAULT_BUCKETS = 64
 
 
 def ranked_counts(
@@ -42,7 +42,8 @@ def ranked_counts(
         # always 0) rather than a literal, so the joins below stay hash equi-joins.
         counts, g = counts.withColumn("_all", F.isnull(F.col(value)).cast("int")), ["_all"]
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = counts.groupBy(*g).agg(F.percentile_approx(F.col(value), probs, 1000).alias("_bounds"))
+    # The total keeps the count column here, so all steps below share one shuffle of the counts.
+    bounds = counts.groupBy(*g).agg(F.percentile_approx(F.col(value), probs, 1000).alias("_bounds"), F.sum(count).alias("_n"))
     cut = counts.join(bounds, on=g).withColumn("_b", F.size(F.filter("_bounds", lambda x: x < F.col(value)))).drop("_bounds")
     totals = cut.groupBy(*g, "_b").agg(F.sum(count).alias("_bc"))
     # At most `buckets` rows per group reach these windows.
@@ -51,7 +52,6 @@ def ranked_counts(
         *g,
         "_b",
         (F.sum("_bc").over(by_bucket) - F.col("_bc")).alias("_off"),
-        F.sum("_bc").over(Window.partitionBy(*g)).alias("_n"),
     )
     inside = Window.partitionBy(*g, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = (

@@ -8,12 +8,15 @@ per partition before the shuffle instead of one task holding all its rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postaudit.functions.columns import (
     ANNUAL_FLOOR,
     COUNTRY_NAME,
+    TEST_TITLE_MARKERS,
     company_key,
     granularity,
     is_test_record,
@@ -48,9 +51,9 @@ def normalise_company(df: DataFrame, col: str = "company") -> DataFrame:
     return df.withColumn("company_key", company_key(col))
 
 
-def drop_test_records(df: DataFrame, title: str = "title") -> DataFrame:
+def drop_test_records(df: DataFrame, title: str = "title", markers: Sequence[str] = TEST_TITLE_MARKERS) -> DataFrame:
     """Remove provider test postings by title; null titles are kept, repeats stay."""
-    return df.where(~is_test_record(title))
+    return df.where(~is_test_record(title, markers))
 
 
 def flag_non_annual(df: DataFrame, col: str = "salary_min", floor: float = ANNUAL_FLOOR) -> DataFrame:

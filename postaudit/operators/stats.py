@@ -14,21 +14,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
-import sys
-
 import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postaudit.functions.columns import round_half_up
 from postaudit.operators.quantiles import order_statistics, ranked_counts
 
-# The grouped pandas function below is shipped with its code, so executors need
-# only pandas and numpy, not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 KPI_COLUMNS = ["satisfaction", "engagement", "workload", "wellbeing", "growth", "pay_fairness", "manager_support"]
 SCORE_COLUMNS = KPI_COLUMNS + ["enps"]
 
@@ -111,6 +103,12 @@ def box_stats(df: DataFrame, col: str = "salary_min", by: str = "search_category
     )
 
 
+def column_box_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """The figures of ``box_stats`` for several columns over the whole table, one row per column."""
+    _check_columns(df, cols)
+    return box_stats(_stack_columns(df, cols, "column", "value"), "value", "column")
+
+
 def segment_means(df: DataFrame, segment: str = "segment", kpis: Sequence[str] = KPI_COLUMNS) -> DataFrame:
     """Mean (2 dp) of each KPI per non-null segment."""
     _check_columns(df, [segment, *kpis])
@@ -122,9 +120,11 @@ def segment_means(df: DataFrame, segment: str = "segment", kpis: Sequence[str] =
 # ---------------------------------------------------------------- correlations
 
 
-def _mirror(pairs: DataFrame, cols: Sequence[str], diagonal: DataFrame) -> DataFrame:
-    """Unordered pairs (a < b in column order) plus their mirror images and the diagonal."""
+def _mirror(pairs: DataFrame, diagonal: DataFrame, lower_only: bool) -> DataFrame:
+    """Unordered pairs (a < b in column order) plus their mirror images and the diagonal, or the mirror images alone."""
     flipped = pairs.select(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "r", "n")
+    if lower_only:
+        return flipped
     return pairs.unionByName(flipped).unionByName(diagonal)
 
 
@@ -167,11 +167,11 @@ def pearson_pairs(df: DataFrame, cols: Sequence[str]) -> DataFrame | None:
     return sums.select("col_a", "col_b", r.alias("r"), F.col("n").cast("long").alias("n"))
 
 
-def pearson_matrix(df: DataFrame, cols: Sequence[str] = SCORE_COLUMNS) -> DataFrame:
+def pearson_matrix(df: DataFrame, cols: Sequence[str] = SCORE_COLUMNS, lower_only: bool = False) -> DataFrame:
     """Pairwise-complete Pearson r for every ordered pair of columns, diagonal included."""
     _check_columns(df, cols)
     pairs = pearson_pairs(df, cols)
-    return _diagonal(df, cols) if pairs is None else _with_empty_pairs(df, cols, pairs)
+    return _diagonal(df, cols) if pairs is None else _with_empty_pairs(df, cols, pairs, lower_only)
 
 
 def pair_cells(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -205,13 +205,13 @@ def spearman_pairs(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return sums.select("col_a", "col_b", r.alias("r"), F.col("n").cast("long").alias("n"))
 
 
-def spearman_matrix(df: DataFrame, cols: Sequence[str] = SCORE_COLUMNS) -> DataFrame:
+def spearman_matrix(df: DataFrame, cols: Sequence[str] = SCORE_COLUMNS, lower_only: bool = False) -> DataFrame:
     """Pairwise-complete Spearman rho: Pearson r of average ranks taken within each pair's complete rows."""
     _check_columns(df, cols)
-    return _with_empty_pairs(df, cols, spearman_pairs(df, cols))
+    return _with_empty_pairs(df, cols, spearman_pairs(df, cols), lower_only)
 
 
-def _with_empty_pairs(df: DataFrame, cols: Sequence[str], pairs: DataFrame) -> DataFrame:
+def _with_empty_pairs(df: DataFrame, cols: Sequence[str], pairs: DataFrame, lower_only: bool = False) -> DataFrame:
     """Add pairs without complete rows (n = 0, r null), mirror, and add the diagonal."""
     names = list(combinations(cols, 2))
     parts = ", ".join(f"'{a}', '{b}'" for a, b in names)
@@ -220,47 +220,7 @@ def _with_empty_pairs(df: DataFrame, cols: Sequence[str], pairs: DataFrame) -> D
         pairs = all_pairs.join(pairs, on=["col_a", "col_b"], how="left").select(
             "col_a", "col_b", "r", F.coalesce("n", F.lit(0)).cast("long").alias("n")
         )
-    return _mirror(pairs, cols, _diagonal(df, cols))
-
-
-def _concordance(cells: pd.DataFrame) -> pd.DataFrame:
-    """Concordant minus discordant row pairs among one bucket's (x, y, c) cells, O(K log K)."""
-    x = cells["x"].to_numpy()
-    y = cells["y"].to_numpy()
-    c = cells["c"].to_numpy().astype(np.int64)
-    ys = np.unique(y)
-    yi = np.searchsorted(ys, y)
-    tree = np.zeros(len(ys) + 1, dtype=np.int64)
-
-    def add(i: int, v: int) -> None:
-        i += 1
-        while i < len(tree):
-            tree[i] += v
-            i += i & -i
-
-    def below(i: int) -> int:
-        s = 0
-        while i > 0:
-            s += int(tree[i])
-            i -= i & -i
-        return s
-
-    order = np.lexsort((y, x))
-    s_total, seen, start = 0, 0, 0
-    while start < len(order):
-        end = start
-        while end < len(order) and x[order[end]] == x[order[start]]:
-            end += 1
-        level = order[start:end]
-        for j in level:
-            lower = below(int(yi[j]))
-            higher = seen - below(int(yi[j]) + 1)
-            s_total += int(c[j]) * (lower - higher)
-        for j in level:
-            add(int(yi[j]), int(c[j]))
-            seen += int(c[j])
-        start = end
-    return pd.DataFrame({"col_a": [cells["col_a"].iloc[0]], "col_b": [cells["col_b"].iloc[0]], "s": [s_total]})
+    return _mirror(pairs, _diagonal(df, cols), lower_only)
 
 
 def _tied_pairs(cells: DataFrame, side: str) -> DataFrame:
@@ -268,73 +228,44 @@ def _tied_pairs(cells: DataFrame, side: str) -> DataFrame:
     return per_value.groupBy("col_a", "col_b").agg(F.sum(F.col("_k").cast("double") * (F.col("_k") - 1) / 2).alias(f"t{side}"))
 
 
-def _split_concordance(cells: DataFrame, pair: list[str], buckets: int) -> DataFrame:
-    """``pair, _s`` parts of S for pairs cut into x-range buckets: within and across buckets."""
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = cells.groupBy(*pair).agg(F.percentile_approx("x", probs, 1000).alias("_bounds"))
-    cut = cells.join(bounds, on=pair).select(
-        *pair, "x", "y", "c", F.size(F.filter("_bounds", lambda t: t < F.col("x"))).alias("_bx")
-    )
-    within = cut.groupBy(*pair, "_bx").applyInPandas(_concordance, "col_a string, col_b string, s long")
-    # Running sum over buckets for each (pair, y), on a grid of the pair's y values times buckets.
-    per_cell = cut.groupBy(*pair, "_bx", "y").agg(F.sum("c").alias("_cy"))
-    grid = cut.select(*pair, "y").distinct().select(*pair, "y", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("_bx"))
-    dense = grid.join(per_cell, on=[*pair, "_bx", "y"], how="left").fillna(0, subset=["_cy"])
-    upto = Window.partitionBy(*pair, "y").orderBy("_bx").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    stacked = dense.select(*pair, "y", "_bx", F.sum("_cy").over(upto).alias("_k"))
-    # ...then over y within each bucket row, as a distributed prefix sum.
-    # For a cell in bucket j: rows of buckets < j with smaller y (_lt) and with larger y (_all - _le).
-    prefix = ranked_counts(stacked, [*pair, "_bx"], "y", "_k").select(
-        *pair, (F.col("_bx") + F.lit(1)).alias("_bx"), "y",
-        (F.col("_cum") - F.col("_k")).alias("_lt"), F.col("_cum").alias("_le"), F.col("_n").alias("_all"),
+def _concordance(cells: DataFrame) -> DataFrame:
+    """``col_a, col_b, s``: concordant minus discordant row pairs of each column pair.
+
+    Two different x ranks first differ at one binary digit. For each digit, ranks
+    with equal higher digits form a block, and its rows with a 1 there are compared
+    with those with a 0 through running counts over y. Every pair of rows is so
+    counted once, with as many passes over the cells as the ranks have digits.
+    """
+    pair = ["col_a", "col_b"]
+    values = cells.groupBy(*pair, "x").agg(F.max(F.lit(1)).alias("_k"))
+    ranks = ranked_counts(values, pair, "x", "_k").select(
+        *pair, "x", (F.col("_cum") - 1).alias("rank"), F.sequence(F.lit(0), F.length(F.bin(F.col("_n") - 1)) - 1).alias("digits")
     )
-    across = cut.select(*pair, "_bx", "y", "c").join(prefix, on=[*pair, "_bx", "y"]).select(
-        *pair, (F.col("c") * (F.col("_lt") - (F.col("_all") - F.col("_le")))).alias("_s")
+    split = cells.join(ranks, [*pair, "x"]).select(*pair, "rank", "y", "c", F.explode("digits").alias("digit"))
+    block = F.call_function("shiftright", F.col("rank"), F.col("digit") + 1).alias("block")
+    high = F.call_function("shiftright", F.col("rank"), F.col("digit")) % 2 == 1
+    sides = split.groupBy(*pair, "digit", block, "y").agg(
+        F.sum(F.when(high, 0).otherwise(F.col("c"))).alias("low"), F.sum(F.when(high, F.col("c")).otherwise(0)).alias("high")
     )
-    return within.select(*pair, F.col("s").alias("_s")).unionByName(across)
-
-
-def kendall_matrix(
-    df: DataFrame, cols: Sequence[str] = SCORE_COLUMNS, buckets: int = 16, max_cells_per_task: int = 200_000
-) -> DataFrame:
-    """Pairwise-complete Kendall tau-b, exact.
+    counted = ranked_counts(sides, [*pair, "digit", "block"], "y", "low")
+    # Decimals: the products outgrow a long above some billions of rows.
+    balance = (F.col("_cum") - F.col("low") - (F.col("_n") - F.col("_cum"))).cast("decimal(19,0)")
+    return counted.groupBy(*pair).agg(F.sum(F.col("high").cast("decimal(19,0)") * balance).cast("double").alias("s"))
 
-    Rows are reduced to distinct (x, y) cells per pair; S = concordant minus
-    discordant pairs is then counted over cells with a Fenwick tree in grouped
-    pandas tasks. When every pair has at most ``max_cells_per_task`` cells (the
-    case for bounded scales such as 0-10 scores) each pair is one task.
-    Otherwise each pair's x values are cut into ``buckets`` contiguous ranges
-    at approximate quantiles (equal x values share a bucket) and
 
-    * within a bucket, the Fenwick count runs per (pair, bucket);
-    * across buckets (x strictly larger in the later bucket), each cell adds its
-      count times (earlier-bucket rows with smaller y minus those with larger
-      y), read from a 2D running sum over (bucket, y) built with Spark windows,
-
-    so no task holds more than about one bucket of a pair's cells.
-    """
+def kendall_matrix(df: DataFrame, cols: Sequence[str] = SCORE_COLUMNS, lower_only: bool = False) -> DataFrame:
+    """Pairwise-complete Kendall tau-b, exact, counted over the distinct (x, y) cells of each pair of columns."""
     _check_columns(df, cols)
     pair = ["col_a", "col_b"]
     cells = pair_cells(df, cols)
-    largest = cells.groupBy(*pair).agg(_rows().alias("k")).agg(F.max("k")).first()[0] or 0
-    if largest <= max_cells_per_task:
-        within = cells.groupBy(*pair).applyInPandas(_concordance, "col_a string, col_b string, s long")
-        s_parts = within.select(*pair, F.col("s").alias("_s"))
-    else:
-        s_parts = _split_concordance(cells, pair, buckets)
-    s_sum = s_parts.groupBy(*pair).agg(F.sum("_s").alias("s"))
     totals = cells.groupBy(*pair).agg(F.sum("c").alias("n"))
-    parts = (
-        totals.join(_tied_pairs(cells, "x"), on=pair).join(_tied_pairs(cells, "y"), on=pair)
-        .join(s_sum, on=pair, how="left")
-    )
+    parts = totals.join(_tied_pairs(cells, "x"), on=pair).join(_tied_pairs(cells, "y"), on=pair).join(_concordance(cells), on=pair)
     n0 = F.col("n").cast("double") * (F.col("n") - 1) / 2
-    s_total = F.coalesce("s", F.lit(0))
     denom = (n0 - F.col("tx")) * (n0 - F.col("ty"))
-    r = F.when(denom > 0, s_total / F.sqrt(denom))
+    r = F.when(denom > 0, F.col("s") / F.sqrt(denom))
     r = F.when(r > 1.0, F.lit(1.0)).when(r < -1.0, F.lit(-1.0)).otherwise(r)
     taus = parts.select(*pair, r.cast("double").alias("r"), F.col("n").cast("long").alias("n"))
-    return _with_empty_pairs(df, cols, taus)
+    return _with_empty_pairs(df, cols, taus, lower_only)
 
 
 # ---------------------------------------------------------------- comparison and drivers

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("postings", "page_files", "job_categories", "survey_responses")
+TABLES = ("postings", "page_files", "job_categories", "survey_responses", "segment_categories")
 
 
 def duck(data_dir: str, sql: str) -> pd.DataFrame:

@@ -22,8 +22,8 @@ def brute(x, y):
     return (conc - disc) / math.sqrt(den) if den > 0 else None
 
 
-@pytest.mark.parametrize("buckets,seed", [(2, 1), (3, 2), (8, 3)])
-def test_bucketed_kendall_matches_brute_force(spark, buckets, seed):
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_kendall_matches_brute_force(spark, seed):
     rnd = random.Random(seed)
     # Made-up data: continuous x with repeats, coarse y, and some nulls.
     data = []
@@ -34,8 +34,6 @@ def test_bucketed_kendall_matches_brute_force(spark, buckets, seed):
     df = spark.createDataFrame(data, "x double, y double")
     pairs = [(a, b) for a, b in data if a is not None and b is not None]
     want = brute(np.array([p[0] for p in pairs]), np.array([p[1] for p in pairs]))
-    # max_cells_per_task=0 forces the bucketed path; the default keeps one task per pair here.
-    for limit in (0, 200_000):
-        r = kendall_matrix(df, ["x", "y"], buckets=buckets, max_cells_per_task=limit).where("col_a = 'x' AND col_b = 'y'").first()
-        assert r.n == len(pairs)
-        assert abs(r.r - want) < 1e-12
+    r = kendall_matrix(df, ["x", "y"], lower_only=True).first()
+    assert (r.col_a, r.col_b, r.n) == ("y", "x", len(pairs))
+    assert abs(r.r - want) < 1e-12

@@ -35,11 +35,16 @@ def test_no_row_at_a_time_python_and_no_cross_join(spark, sf0001, job):
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
 
 
-def test_kendall_python_runs_on_cells_not_rows(spark, sf0001):
-    text = plan_text(statistics.kendall_matrix(spark, sf0001))
-    assert "FlatMapGroupsInPandas" in text
-    # The grouped pandas step sits above a partial aggregate that reduces rows to cells.
-    assert text.index("FlatMapGroupsInPandas") < text.rindex("HashAggregate")
+def test_rank_statistics_use_built_in_functions_only(spark, sf0001):
+    for job in (statistics.kendall_matrix, statistics.spearman_matrix, statistics.box_stats):
+        assert "Python" not in plan_text(job(spark, sf0001)) and "Pandas" not in plan_text(job(spark, sf0001))
+
+
+def test_order_statistics_scan_the_table_once(spark, sf0001):
+    out = statistics.box_stats(spark, sf0001).select("median")
+    out.collect()
+    final = out._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("ReusedExchange") > 0
 
 
 @pytest.mark.parametrize(
