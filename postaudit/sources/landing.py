@@ -95,12 +95,21 @@ def read_landing_folder(spark, landing_root: str) -> DataFrame:
     return files.select(rel.alias("file_path"), "body", "landed_at")
 
 
+def run_time_of(path: str) -> Column:
+    """Run time in a page file's name, null if the name holds none."""
+    p = F.col(path)
+    return utc_timestamp_from_parts(F.regexp_extract(p, PAGE_FILE_PATTERN, 3), F.regexp_extract(p, PAGE_FILE_PATTERN, 4))
+
+
+def accepted_name(path: str) -> Column:
+    return F.coalesce(F.col(path).rlike(PAGE_FILE_PATTERN) & run_time_of(path).isNotNull(), F.lit(False))
+
+
 def with_name_parts(files: DataFrame, path: str = "file_path") -> DataFrame:
     """Add accepted, search_category, page_number and run_at from the file name."""
     p = F.col(path)
-    run_at = utc_timestamp_from_parts(F.regexp_extract(p, PAGE_FILE_PATTERN, 3), F.regexp_extract(p, PAGE_FILE_PATTERN, 4))
-    accepted = p.rlike(PAGE_FILE_PATTERN) & run_at.isNotNull()
-    return files.withColumn("accepted", F.coalesce(accepted, F.lit(False))).select(
+    run_at = run_time_of(path)
+    return files.withColumn("accepted", accepted_name(path)).select(
         "*",
         F.when(F.col("accepted"), F.regexp_extract(p, PAGE_FILE_PATTERN, 1)).alias("search_category"),
         F.when(F.col("accepted"), F.regexp_extract(p, PAGE_FILE_PATTERN, 2).try_cast("int")).alias("page_number"),

@@ -1,0 +1,82 @@
+"""The raw postings table that batch loads, single runs and streams fill together.
+
+A load adds whole page files. Each file brings one row per record, or one row
+without a record if it has none, so rows, quarantined records and the fact that
+the file is loaded appear in one commit. Files that the table already holds are
+left out, which makes every route safe to repeat. Assumes one load at a time.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from postaudit.sources import landing
+from postaudit.sources.committed import CommittedParts
+from postaudit.sources.schema import RAW_COLUMNS
+
+
+def flagged_rows(page_files: DataFrame) -> DataFrame:
+    """Accepted files exploded to records; unreadable files and empty pages give one row with null rec."""
+    rows = landing.accepted_documents(page_files).select(
+        "file_path", "search_category", "page_number", "run_at", "readable",
+        F.posexplode_outer(landing.results_array()).alias("pos", "rec"),
+    )
+    return landing.flatten(rows, keep=("file_path", "readable", "pos", F.col("rec").isNotNull().alias("is_record")))
+
+
+class PageTable:
+    """Raw rows and quarantines of all page files loaded into the table at ``base``."""
+
+    def __init__(self, spark: SparkSession, base: str):
+        self.spark = spark
+        self.parts = CommittedParts(base, "load")
+
+    def rows(self) -> DataFrame | None:
+        return self.parts.read(self.spark)
+
+    def add(self, page_files: DataFrame, route: str = "batch") -> bool:
+        """Load the accepted files that the table lacks; returns False if there were none. A new table may start empty."""
+        held = self.rows()
+        fresh = landing.with_name_parts(page_files).where("accepted").select("file_path", "body", "landed_at")
+        if held is not None:
+            fresh = fresh.join(held.select("file_path").distinct(), "file_path", "left_anti")
+            if fresh.isEmpty():
+                return False
+        reason = (
+            F.when(~F.col("readable"), F.lit("invalid_json"))
+            .when(F.col("is_record") & F.col("missing_id"), F.lit("missing_id"))
+            .when(F.col("is_record") & F.col("bad_created"), F.lit("bad_created"))
+        )
+        rows = flagged_rows(fresh).select(
+            *RAW_COLUMNS, "file_path", "readable", "is_record", F.col("pos").cast("int").alias("position"), reason.alias("reason"), F.lit(route).alias("route")
+        )
+        return self.parts.write(rows, uuid.uuid4().hex + "_")
+
+    def postings(self) -> DataFrame | None:
+        """The good records, in contract column order, with the file each came from."""
+        rows = self.rows()
+        return None if rows is None else rows.where(F.col("is_record") & F.col("reason").isNull()).select(*RAW_COLUMNS, "file_path")
+
+    def bad_files(self) -> DataFrame | None:
+        rows = self.rows()
+        return None if rows is None else rows.where(~F.col("readable")).select("file_path", "reason")
+
+    def bad_records(self) -> DataFrame | None:
+        rows = self.rows()
+        return None if rows is None else rows.where(F.col("is_record") & F.col("reason").isNotNull()).select("file_path", "position", "reason")
+
+    def files(self) -> DataFrame:
+        """One row per loaded file: how it came, its records, and how many of them were loaded or set aside."""
+        rows = self.rows()
+        names = ["search_category", "source_page", "extracted_at"]
+        per_file = rows.groupBy("file_path", *names, "route", "readable").agg(
+            F.count_if(F.col("is_record")).alias("records"), F.count_if(F.col("is_record") & F.col("reason").isNotNull()).alias("quarantined_records")
+        )
+        loaded = self.postings().groupBy(*names).agg(F.count(F.lit(1)).alias("loaded_rows"))
+        return per_file.join(loaded, names, "left").select(
+            "file_path", F.col("extracted_at").alias("run_at"), "route", "readable", F.when(F.col("readable"), F.col("records")).alias("records"),
+            F.coalesce("loaded_rows", F.lit(0)).cast("long").alias("loaded_rows"), "quarantined_records",
+        )

@@ -10,14 +10,16 @@ available files are processed (``availableNow``) and return the final result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from postaudit.functions.columns import count_if, week_start
-from postaudit.plans.ingest import flagged_landing_rows
 from postaudit.session import new_output_dir
+from postaudit.sources.landing import accepted_name, run_time_of
+from postaudit.sources.page_table import PageTable
 from postaudit.sources.schema import RAW_COLUMNS, RAW_SCHEMA
+from postaudit.sources.tables import page_files
 from postaudit.streaming.sinks import BatchFolderSink
 
 PAGE_FILES_SCHEMA = StructType(
@@ -48,56 +50,26 @@ def _source(spark: SparkSession, folder: str, pattern: str, schema: StructType,
 # ---------------------------------------------------------------- landed pages
 
 
-def _landed_kinds(batch: DataFrame) -> DataFrame:
-    """One frame for all three outputs of a batch: kind = raw, bad_file or bad_record."""
-    flagged = flagged_landing_rows(batch)
-    good = F.col("is_record") & ~F.col("missing_id") & ~F.col("bad_created")
-    kind = (
-        F.when(~F.col("readable"), F.lit("bad_file"))
-        .when(good, F.lit("raw"))
-        .when(F.col("is_record"), F.lit("bad_record"))
-    )
-    reason = (
-        F.when(~F.col("readable"), F.lit("invalid_json"))
-        .when(F.col("is_record") & F.col("missing_id"), F.lit("missing_id"))
-        .when(F.col("is_record") & F.col("bad_created"), F.lit("bad_created"))
-    )
-    return flagged.select(
-        kind.alias("kind"), *RAW_COLUMNS, "file_path", F.col("pos").cast("int").alias("position"), reason.alias("reason")
-    ).where(F.col("kind").isNotNull())
-
-
 class LandedPagesStream:
-    """Ingest page files as they land: raw rows and both quarantines, each file exactly once."""
+    """Ingest page files as they land into the shared raw table, each file exactly once."""
 
-    def __init__(self, spark: SparkSession, base: str):
+    def __init__(self, spark: SparkSession, base: str, table: str | None = None):
         self.spark = spark
         self.base = base.rstrip("/")
-        self.sink = BatchFolderSink(f"{self.base}/landed")
+        self.table = PageTable(spark, table or f"{self.base}/landed")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        self.sink.write(_landed_kinds(batch), batch_id)
+        # A replayed batch brings files that the table holds already.
+        self.table.add(batch, "stream")
 
-    def start(self, folder: str, pattern: str = "*.parquet", max_files: int | None = None, available_now: bool = True):
+    def start(self, folder: str, pattern: str = "*.parquet", max_files: int | None = None, available_now: bool = True, only: Column | None = None):
         stream = _source(self.spark, folder, pattern, PAGE_FILES_SCHEMA, max_files)
-        return _run(stream, self.handle, self.base, available_now)
-
-    def _kind(self, kind: str) -> DataFrame | None:
-        landed = self.sink.read(self.spark)
-        return None if landed is None else landed.where(F.col("kind") == kind)
+        return _run(stream if only is None else stream.where(only), self.handle, self.base, available_now)
 
     def raw(self) -> DataFrame:
-        rows = self._kind("raw")
+        rows = self.table.postings()
         return rows.select(*RAW_COLUMNS) if rows is not None else self.spark.createDataFrame([], POSTINGS_STREAM_SCHEMA)
 
-    def file_quarantine(self) -> DataFrame | None:
-        rows = self._kind("bad_file")
-        return None if rows is None else rows.select("file_path", "reason").distinct()
-
-    def record_quarantine(self) -> DataFrame | None:
-        rows = self._kind("bad_record")
-        return None if rows is None else rows.select("file_path", "position", "reason")
-
 
 def stream_landed_pages(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Ingest the landed page files continuously (here: until all have arrived) and return the raw rows."""
@@ -106,6 +78,27 @@ def stream_landed_pages(spark: SparkSession, data_dir: str, base: str | None = N
     return job.raw()
 
 
+def fill_shared_raw_table(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """Fill one raw table by batch load, single-run append and stream, and report every file in it.
+
+    The latest run streams in, the one before is appended, earlier ones come as one
+    batch. Each route is then offered all files again and adds nothing.
+    """
+    base = base or new_output_dir(spark, "shared_raw_table")
+    files, run = page_files(spark, data_dir), F.unix_micros(run_time_of("file_path"))
+    runs = files.where(accepted_name("file_path")).select(run.alias("run")).distinct().orderBy(F.desc("run")).limit(2).collect()
+    latest, before = [*(r.run for r in runs), None, None][:2]
+    table = PageTable(spark, f"{base}/raw")
+    source = f"{data_dir}/page_files.parque[t]"
+    table.add(files.where(run < F.lit(before).cast("long")), "batch")
+    table.add(files.where(run == F.lit(before).cast("long")), "append")
+    LandedPagesStream(spark, f"{base}/latest", f"{base}/raw").start(source, only=run == F.lit(latest).cast("long"))
+    for route in ("batch", "append"):
+        table.add(files, route)
+    LandedPagesStream(spark, f"{base}/again", f"{base}/raw").start(source)
+    return table.files()
+
+
 # ---------------------------------------------------------------- per-run totals
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from postaudit.plans import ingest as I
 from postaudit.plans import structure as S
 from postaudit.sources.landing import PROFILED_PATHS
+from postaudit.sources.page_table import PageTable
 from postaudit.sources.raw_table import LoadError, read_multi_run_table
 from postaudit.sources.schema import RAW_COLUMNS
 from tests import landing_model as M
@@ -202,7 +203,7 @@ def test_load_landed_pages_fails_on_bad_created(spark, sf001, scratch):
 
 def test_quarantine_laws(spark, data_root, scratch, pf_big):
     folder = f"{data_root}/sf0.1"
-    report = I.ingest_with_quarantine(I.page_files(spark, folder), f"{scratch}/raw", f"{scratch}/qf", f"{scratch}/qr")
+    rows, report = I.ingest_with_quarantine(I.page_files(spark, folder), f"{scratch}/raw")
     recs = M.records(pf_big)
     bad = [r for r in recs if M.get_path(r[5], "id") in (None, M.MISSING)
            or (isinstance(r[5].get("created"), str) and r[5]["created"] != "" and M.iso(r[5]["created"]) is None)]
@@ -211,8 +212,10 @@ def test_quarantine_laws(spark, data_root, scratch, pf_big):
     accepted = [f for f in M.files(pf_big) if f[1] is not None]
     unreadable = [f for f in accepted if f[2] is M.MISSING]
     assert report.quarantined_files == len(unreadable)
-    assert {r.file_path for r in spark.read.parquet(f"{scratch}/qf").collect()} == {f[0] for f in unreadable}
-    assert spark.read.parquet(f"{scratch}/raw").count() == report.loaded
+    assert {r.file_path for r in PageTable(spark, f"{scratch}/raw").bad_files().collect()} == {f[0] for f in unreadable}
+    assert rows.count() == report.loaded
+    again, same = I.ingest_with_quarantine(I.page_files(spark, folder), f"{scratch}/raw")
+    assert same == report and again.count() == report.loaded
 
 
 def test_incremental_runs_in_any_order_equal_full_load(spark, sf0001, scratch):

@@ -2,6 +2,8 @@ import os
 
 from postaudit.operators.analysis import weekly_volume
 from postaudit.plans import ingest as I
+from postaudit.sources.landing import accepted_name
+from postaudit.sources.page_table import PageTable
 from postaudit.sources.schema import RAW_COLUMNS
 from postaudit.sources.tables import page_files, postings
 from postaudit.streaming import jobs as J
@@ -52,8 +54,8 @@ def test_landed_pages_stream_equals_batch_ingest_across_restarts(spark, data_roo
     J.LandedPagesStream(spark, f"{scratch}/job").start(watched, max_files=1)
     batch = I.ingest_pages_with_quarantine(spark, folder, target_dir=f"{scratch}/batch")
     assert _same(job.raw(), batch.select(*RAW_COLUMNS))
-    assert _same(job.file_quarantine(), spark.read.parquet(f"{scratch}/batch/quarantine_files"))
-    assert _same(job.record_quarantine(), spark.read.parquet(f"{scratch}/batch/quarantine_records"))
+    loaded = PageTable(spark, f"{scratch}/batch")
+    assert _same(job.table.bad_files(), loaded.bad_files()) and _same(job.table.bad_records(), loaded.bad_records())
 
 
 def test_replayed_batch_is_not_written_twice(spark, sf0001, scratch):
@@ -64,6 +66,16 @@ def test_replayed_batch_is_not_written_twice(spark, sf0001, scratch):
     assert job.raw().count() == I.landed_postings(files).count()
 
 
+def test_all_routes_fill_one_table_once(spark, data_root, scratch):
+    folder = f"{data_root}/sf0.1"
+    files = J.fill_shared_raw_table(spark, folder, f"{scratch}/shared").collect()
+    assert len(files) == page_files(spark, folder).where(accepted_name("file_path")).count()
+    assert {f.route for f in files} == {"batch", "append", "stream"} and any(not f.readable for f in files)
+    assert all(f.loaded_rows + f.quarantined_records == (f.records or 0) for f in files)
+    rows = PageTable(spark, f"{scratch}/shared/raw").postings().select(*RAW_COLUMNS)
+    assert _same(rows, I.ingest_pages_with_quarantine(spark, folder))
+
+
 def test_run_monitor_totals_match_load_verification(spark, sf001, scratch):
     slices = _land(spark, postings(spark, sf001), f"{scratch}/slices", 5, "id")
     watched = f"{scratch}/watched"
