@@ -150,7 +150,10 @@ def _with_leaders(crowds: DataFrame, ranks: list[Column]) -> DataFrame:
     """Pairs of each text with the leaders of its bands, the first text by each of ``ranks``, unless they share a root."""
     leads = F.array(*[F.min_by(F.struct("node", "root"), F.struct(r, F.col("node"))) for r in ranks])
     split = crowds.groupBy("band").agg(leads.alias("leads"), F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    met = crowds.join(split, "band").select("node", "root", F.explode("leads").alias("lead")).where("root <> lead.root")
+    # A text mostly meets the same leaders in all its bands, so they are told apart before they become rows.
+    met = crowds.join(split, "band").groupBy("node", "root").agg(F.flatten(F.collect_list("leads")).alias("leads"))
+    others = F.filter(F.array_distinct("leads"), lambda lead: lead["root"] != F.col("root"))
+    met = met.select("node", F.explode(others).alias("lead"))
     return met.select(F.least("node", "lead.node").alias("a"), F.greatest("node", "lead.node").alias("b")).distinct()
 
 
