@@ -1,18 +1,21 @@
 """Main text of web pages, by deducing each site's template.
 
-Pages of one host come from one template. The element starts that occur equally
-often on every page of the host (the same occurrence vector) form an equivalence
-class; classes that occur once a page and nest form the template. Its innermost
-element that still holds most of the pages' text is the article slot. Occurrence
-vectors are compared by an order-free fingerprint, so a host with a third of all
-pages is summed up map-side and never gathered in one task.
+Pages of one host come from one template. Elements and lines of text that occur
+equally often on every page of the host (the same occurrence vector) form an
+equivalence class. The classes nest as their elements do: a line in one class with
+an element around it stands in that element on every page, so it is template. All
+other lines of the article are its slots. Occurrence vectors are compared by an
+order-free fingerprint, so a host with a third of all pages is summed up map-side
+and never gathered in one task.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 import sys
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -47,6 +50,12 @@ ASIDE_WORDS = set(
 )
 
 
+#: Number of what is around a page's outermost elements.
+ROOT = 0
+#: A template shows on this many pages or more.
+FEWEST = 5
+
+
 @lru_cache(4096)
 def label_of(name: str, attributes: str) -> str:
     """Element name with the words of its class, id and role."""
@@ -60,121 +69,127 @@ def is_aside(label: str, in_article: bool) -> bool:
     return (name in ASIDE_TAGS and not (in_article and name == "header")) or not ASIDE_WORDS.isdisjoint(roles)
 
 
-def read_page(page: str) -> Iterator[tuple[str, str, str]]:
-    """``(kind, label or text, name)`` of opened and closed elements and of text that is not in an aside, in page order.
+@lru_cache(65536)
+def inner_id(outer: int, label: str) -> int:
+    """Number of an element or line by its label or text and the element around it."""
+    return int.from_bytes(hashlib.blake2b(f"{outer} {label}".encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
 
-    Scripts, styles, titles and comments are left out. A closing tag also closes
-    what was left open inside its element; one without an open element is ignored.
+def read_page(page: str) -> tuple[list[tuple[int, str]], list[tuple[int, int]]]:
+    """Lines of the page's article as ``(element, text)``, and all elements as ``(element, element around it)``.
+
+    Scripts, styles, titles, comments and asides are left out. A closing tag also
+    closes what was left open inside its element, and a new block closes an open
+    paragraph. Where article and main elements hold most of the text, they and the
+    first-level headings are the article, else all text is.
     """
-    stack: list[tuple[str, str, bool]] = []
-    hidden = articles = at = 0
+    elements = [(ROOT, ROOT)]
+    stack: list[tuple[str, int, bool, str]] = [("", ROOT, False, "rest")]
+    lines: list[tuple[int, str, str]] = []
+    words: list[str] = []
+    first = (ROOT, "rest")
+    at = 0
+
+    def end_line() -> None:
+        if words and (text := " ".join(html.unescape("".join(words)).split())):
+            lines.append((*first, text))
+        words.clear()
+
     for m in TOKEN.finditer(page):
-        if m.start() > at and not hidden:
-            yield "text", page[at : m.start()], ""
+        if m.start() > at and not stack[-1][2]:
+            if not words:
+                first = stack[-1][1], stack[-1][3]
+            words.append(page[at : m.start()])
         at = m.end()
         if not (name := m[3]):
             continue
         name = name.lower()
+        if name in BLOCKS:
+            end_line()
+        elif name == "br" and words:
+            words.append(" ")
         if not m[2]:
+            if name in BLOCKS:
+                above = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] in BLOCKS), 0)
+                if stack[above][0] == "p":
+                    del stack[above:]
+            _, outer, hidden, part = stack[-1]
             label = label_of(name, m[4]) if m[4] else name
+            elements.append((inner_id(outer, label), outer))
             if name not in VOID:
-                aside = is_aside(label, articles > 0)
-                stack.append((name, label, aside))
-                hidden += aside
-                articles += name in ("article", "main")
-            yield "open", label, name
+                hidden = hidden or is_aside(label, part == "article")
+                part = "article" if name in ("article", "main") else "title" if name == "h1" and part == "rest" else part
+                stack.append((name, elements[-1][0], hidden, part))
         elif any(x[0] == name for x in stack):
-            closed = ""
-            while closed != name:
-                closed, label, aside = stack.pop()
-                hidden -= aside
-                articles -= closed in ("article", "main")
-                yield "close", label, closed
-    if at < len(page) and not hidden:
-        yield "text", page[at:], ""
-    while stack:
-        name, label, _ = stack.pop()
-        yield "close", label, name
-
-
-def profile(page: str) -> dict[str, list[int]]:
-    """Per label: how often it opens, and how many characters of article-like text its elements hold."""
-    found: dict[str, list[int]] = {}
-    seen, opened = 0, []
-    for kind, value, name in read_page(page):
-        if kind == "text":
-            seen += len(value.strip())
-        elif kind == "open":
-            found.setdefault(value, [0, 0])[0] += 1
-            if name not in VOID:
-                opened.append(seen)
-        else:
-            found[value][1] += seen - opened.pop()
-    return found
-
-
-def main_text(page: str, slot: str | None) -> str:
-    """Text blocks inside the page's ``slot`` elements, or of the whole page where it has none."""
-    for wanted in (slot, None):
-        blocks, words, inside = [], [], 0
-        met = wanted is None
-        for kind, value, name in read_page(page):
-            if kind == "text":
-                if met and (inside or wanted is None):
-                    words.append(value)
-                continue
-            if kind == "open" and value == wanted:
-                met, inside = True, inside + 1
-            elif kind == "close" and value == wanted:
-                inside -= 1
-            if name in BLOCKS:
-                blocks.append("".join(words))
-                words = []
-            elif name == "br":
-                words.append(" ")
-        blocks.append("".join(words))
-        if met:
-            break
-    tidy = (" ".join(html.unescape(b).split()) for b in blocks)
-    return "\n".join(b for b in tidy if b)
+            while stack.pop()[0] != name:
+                pass
+    if at < len(page) and not stack[-1][2]:
+        if not words:
+            first = stack[-1][1], stack[-1][3]
+        words.append(page[at:])
+    end_line()
+    size = Counter()
+    for _, part, text in lines:
+        size[part] += len(text)
+    whole = size["article"] < size["rest"]
+    return [(element, text) for element, part, text in lines if whole or part != "rest"], elements
+
+
+def main_text(page: str, template: set[int]) -> str:
+    """Lines of the page's article that are not in ``template``; all of them if nothing else is left."""
+    lines, _ = read_page(page)
+    slots = [text for element, text in lines if inner_id(element, "=" + text) not in template]
+    return "\n".join(slots or [text for _, text in lines])
 
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
-    """``(host, slot)`` from ``pages(host, page_hash, html)``: the label of each host's article element."""
+    """``(host, template)`` from ``pages(host, page_hash, html)``: the numbers of each host's template lines.
+
+    Hosts with fewer than ``FEWEST`` pages have none: what their pages share may as well be their articles.
+    """
 
     def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            table: dict[tuple[str, str], list[int]] = {}
+            table: dict[tuple[str, int, int, bool], list[int]] = {}
             for host, key, page in zip(rows["host"], rows["page_hash"], rows["html"], strict=True):
-                for label, (n, mass) in profile(page).items():
-                    t = table.setdefault((host, label), [0, 0, 0, 0])
+                lines, elements = read_page(page)
+                found = Counter((*e, False) for e in elements)
+                found.update((inner_id(element, "=" + text), element, True) for element, text in lines)
+                for token, n in found.items():
+                    t = table.setdefault((host, *token), [0, 0])
                     t[0] ^= (key * (2 * n + 1)) & 0x7FFFFFFFFFFFFFFF
                     t[1] += 1
-                    t[2] += n
-                    t[3] += mass
-            yield pd.DataFrame(
-                [(*k, *v) for k, v in table.items()], columns=["host", "label", "vector", "pages", "starts", "mass"]
-            )
-
-    labels = (
+            yield pd.DataFrame([(*k, *v) for k, v in table.items()], columns=["host", "token", "outer", "line", "vector", "pages"])
+
+    def nest(tokens: pd.DataFrame) -> pd.DataFrame:
+        classes = list(zip(tokens["vector"], tokens["pages"], strict=True))
+        around = {t: (o, c) for t, o, c, line in zip(tokens["token"], tokens["outer"], classes, tokens["line"], strict=True) if not line}
+        template = []
+        for token, outer, own, line in zip(tokens["token"], tokens["outer"], classes, tokens["line"], strict=True):
+            while line and outer in around:
+                above, its = around[outer]
+                if its == own:
+                    template.append(token)
+                    break
+                if above == outer:
+                    break
+                outer = above
+        return pd.DataFrame({"host": tokens["host"].iloc[:1], "template": [template]})
+
+    tokens = (
         pages.select("host", "page_hash", "html")
-        .mapInPandas(tally, "host string, label string, vector long, pages long, starts long, mass long")
-        .groupBy("host", "label")
-        .agg(F.bit_xor("vector").alias("vector"), *[F.sum(c).alias(c) for c in ("pages", "starts", "mass")])
-    )
-    classes = labels.groupBy("host", "vector").agg(
-        F.max("pages").alias("pages"), F.collect_list(F.struct("mass", "label", "starts")).alias("members")
+        .mapInPandas(tally, "host string, token long, outer long, line boolean, vector long, pages long")
+        .groupBy("host", "token", "outer", "line")
+        .agg(F.bit_xor("vector").alias("vector"), F.sum("pages").alias("pages"))
+        .where(F.col("pages") >= FEWEST)
     )
-    # Valid classes open once a page, on at least half as many pages as the commonest class.
-    per_host = Window.partitionBy("host")
-    valid = classes.withColumn("most", F.max("pages").over(per_host)).where("pages * 2 >= most")
-    members = valid.select("host", F.explode("members").alias("m"), "pages").where("m.starts = pages").select("host", "m.*")
-    held = members.withColumn("whole", F.max("mass").over(per_host)).where("mass > 0 and mass * 2 >= whole")
-    return held.groupBy("host").agg(F.min_by("label", F.struct("mass", "label")).alias("slot"))
+    # Every page has the root, so the most pages are all pages. What half of them share is few tokens a host.
+    common = tokens.withColumn("most", F.max("pages").over(Window.partitionBy("host"))).where("pages * 2 >= most")
+    return common.drop("most").groupBy("host").applyInPandas(nest, "host string, template array<long>")
 
 
 def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:
-    """``pages`` with ``main_text``: article blocks in page order, one per line.
+    """``pages`` with ``main_text``: article blocks in page order, one per line, without the site's template.
 
     Null html and pages without article text give an empty string. Pages without a
     host share one template. Whole pages are read; repeated rows are kept; a column
@@ -182,13 +197,14 @@ def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "ur
     """
     rows = without(pages, "main_text").select(
         F.struct("*").alias("row"), host_of(F.coalesce(F.col(url), F.lit(""))).alias("host"),
-        F.xxhash64(page_id).alias("page_hash"), F.coalesce(F.col(page), F.lit("")).alias("html"),
+        F.xxhash64(page_id, page).alias("page_hash"), F.coalesce(F.col(page), F.lit("")).alias("html"),
     )
-    # One short row per host; read back from files, so Spark broadcasts it only if it is small.
+    # One short row per host with a template; read back from files, so Spark broadcasts it only if it is small.
     templates = saved(deduce_templates(rows), "page-templates")
 
     @F.pandas_udf("string")
-    def text_of(page: pd.Series, slot: pd.Series) -> pd.Series:
-        return pd.Series([main_text(p, s) for p, s in zip(page, slot, strict=True)], dtype=object)
+    def text_of(page: pd.Series, template: pd.Series) -> pd.Series:
+        known = (set() if t is None else set(t.tolist()) for t in template)
+        return pd.Series([main_text(p, t) for p, t in zip(page, known, strict=True)], dtype=object)
 
-    return rows.join(templates, "host", "left").select("row.*", text_of("html", "slot").alias("main_text"))
+    return rows.join(templates, "host", "left").select("row.*", text_of("html", "template").alias("main_text"))

@@ -26,6 +26,16 @@ def test_article_text_without_the_rest(spark):
     assert extract_main_text(df.limit(0)).isEmpty()
 
 
+def test_every_slot_of_the_article_but_no_template(spark):
+    """An unclosed <b> takes no text away, on one page or many; lines that a site repeats in every article go."""
+    body = "<h1>Title {0}</h1><p>Opening {0}<p><b>Bold {0}.<br><p>Long text of page {0}, longer than all before it.</p><div>Share this</div>"
+    rows = [(i, "http://many.org/x" if i else "http://one.org/", page(body.format(i))) for i in range(8)]
+    got = {r.page_id: r.main_text.split("\n") for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for i in range(8):
+        slots = [f"Title {i}", f"Opening {i}", f"Bold {i}.", f"Long text of page {i}, longer than all before it."]
+        assert got[i] == (slots if i else [*slots, "Share this"])
+
+
 def test_rules_and_aliases(spark):
     links = '<link rel="canonical" href="http://shop.net/es/1">'
     urls = ["http://WWW.Example.com/en/1?x", "http://m.example.com/en/1", "http://a.com", "http://a.net/es/", "https://other.org/1", "http://other.org/1/#top", None, "no scheme"]
