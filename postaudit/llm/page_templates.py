@@ -41,12 +41,14 @@ BLOCKS = set(
     "address article aside blockquote body dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "header hr html li main nav ol option p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-#: Elements and class, id or role words of page parts that are not article text.
+#: Elements and whole class, id or role names of page parts that are not article text.
 ASIDE_TAGS = set("nav header footer aside form head menu dialog select button iframe object".split())
 ASIDE_WORDS = set(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
     "form header login masthead menu nav navbar navigation newsletter notice notices pagination popup promo related replies "
-    "search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    "search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget "
+    "comment-list comments-area cookie-banner cookie-notice disqus_thread main-navigation related-posts share-buttons site-footer "
+    "site-header widget-area".split()
 )
 
 
@@ -58,13 +60,17 @@ FEWEST = 5
 
 @lru_cache(4096)
 def label_of(name: str, attributes: str) -> str:
-    """Element name with the words of its class, id and role."""
-    return " ".join([name, *sorted({w for r in ROLE.findall(attributes) for w in re.findall("[a-z]+", " ".join(r).lower())})])
+    """Element name with its class, id and role names, all numbers in them alike."""
+    if name in ("html", "body"):
+        return name
+    return " ".join([name, *sorted({re.sub("[0-9]+", "0", w) for r in ROLE.findall(attributes) for w in " ".join(r).lower().split()})])
 
 
 @lru_cache(4096)
 def is_aside(label: str, in_article: bool) -> bool:
     name, *roles = label.split(" ")
+    if name in ("html", "body", "main", "article"):
+        return False
     # An article's own header holds its title.
     return (name in ASIDE_TAGS and not (in_article and name == "header")) or not ASIDE_WORDS.isdisjoint(roles)
 
@@ -75,16 +81,25 @@ def inner_id(outer: int, label: str) -> int:
     return int.from_bytes(hashlib.blake2b(f"{outer} {label}".encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
 
 
-def read_page(page: str) -> tuple[list[tuple[int, str]], list[tuple[int, int]]]:
+def read_page(page: str, spared: frozenset[int] = frozenset()) -> tuple[list[tuple[int, str]], list[tuple[int, int]]]:
     """Lines of the page's article as ``(element, text)``, and all elements as ``(element, element around it)``.
 
     Scripts, styles, titles, comments and asides are left out. A closing tag also
     closes what was left open inside its element, and a new block closes an open
     paragraph. Where article and main elements hold most of the text, they and the
     first-level headings are the article, else all text is.
+
+    An aside that holds the article is none: the page is read again with its position
+    in ``spared``. That is one around an article or main element with more text than
+    the page shows, or, if the page has no such element and shows nothing, the form or
+    named element with the most text.
     """
     elements = [(ROOT, ROOT)]
-    stack: list[tuple[str, int, bool, str]] = [("", ROOT, False, "rest")]
+    # Name, number, position of the innermost aside around it, part of the page, position of an article inside that aside.
+    stack: list[tuple[str, int, int, str, int]] = [("", ROOT, 0, "rest", 0)]
+    asides: dict[int, tuple[int, bool]] = {0: (0, True)}
+    unseen: Counter[tuple[int, int]] = Counter()
+    plain = True
     lines: list[tuple[int, str, str]] = []
     words: list[str] = []
     first = (ROOT, "rest")
@@ -95,11 +110,19 @@ def read_page(page: str) -> tuple[list[tuple[int, str]], list[tuple[int, int]]]:
             lines.append((*first, text))
         words.clear()
 
+    def add(text: str) -> None:
+        nonlocal first
+        _, element, aside, part, article = stack[-1]
+        if aside:
+            unseen[article, aside] += len(text.strip())
+            return
+        if not words:
+            first = element, part
+        words.append(text)
+
     for m in TOKEN.finditer(page):
-        if m.start() > at and not stack[-1][2]:
-            if not words:
-                first = stack[-1][1], stack[-1][3]
-            words.append(page[at : m.start()])
+        if m.start() > at:
+            add(page[at : m.start()])
         at = m.end()
         if not (name := m[3]):
             continue
@@ -113,25 +136,40 @@ def read_page(page: str) -> tuple[list[tuple[int, str]], list[tuple[int, int]]]:
                 above = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] in BLOCKS), 0)
                 if stack[above][0] == "p":
                     del stack[above:]
-            _, outer, hidden, part = stack[-1]
+            _, outer, aside, part, article = stack[-1]
             label = label_of(name, m[4]) if m[4] else name
+            here = len(elements)
             elements.append((inner_id(outer, label), outer))
-            if name not in VOID:
-                hidden = hidden or is_aside(label, part == "article")
-                part = "article" if name in ("article", "main") else "title" if name == "h1" and part == "rest" else part
-                stack.append((name, elements[-1][0], hidden, part))
+            if name in VOID:
+                continue
+            if name in ("article", "main"):
+                plain = False
+                # What is hidden inside an article, such as its comments, does not hold the article.
+                article = here if aside and part != "article" else article
+                part = name if part != "article" else part
+            elif name == "h1" and part == "rest":
+                part = "title"
+            if here not in spared and is_aside(label, part in ("article", "main")):
+                asides[here] = aside, asides[aside][1] and (name == "form" or name not in ASIDE_TAGS)
+                aside, article = here, 0
+            stack.append((name, elements[-1][0], aside, part, article))
         elif any(x[0] == name for x in stack):
             while stack.pop()[0] != name:
                 pass
-    if at < len(page) and not stack[-1][2]:
-        if not words:
-            first = stack[-1][1], stack[-1][3]
-        words.append(page[at:])
+    add(page[at:])
     end_line()
     size = Counter()
     for _, part, text in lines:
         size[part] += len(text)
-    whole = size["article"] < size["rest"]
+    shown = size.total()
+    for (article, aside), n in unseen.most_common():
+        if n > shown and (article or (plain and not shown and asides[aside][1])):
+            holders = set(spared)
+            while aside:
+                holders.add(aside)
+                aside = asides[aside][0]
+            return read_page(page, frozenset(holders))
+    whole = size["article"] + size["main"] < size["rest"]
     return [(element, text) for element, part, text in lines if whole or part != "rest"], elements
 
 

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from postaudit.llm.components import connected_components
-from postaudit.llm.page_templates import extract_main_text
+from postaudit.llm.page_templates import extract_main_text, main_text
 from postaudit.llm.url_rules import judge_urls, page_links
 from postaudit.llm.vector_search import search
 
@@ -36,6 +36,19 @@ def test_every_slot_of_the_article_but_no_template(spark):
         assert got[i] == (slots if i else [*slots, "Share this"])
 
 
+def test_no_name_hides_the_article():
+    story = "<h1>Title</h1><p>The story.</p>"
+    shown = [
+        f'<body class="single-post has-sidebar sidebar">{story}</body>', f'<main class="search-enabled search">{story}</main>',
+        '<article><div class="entry-header"><h1>Title</h1></div><p>The story.</p></article>', f'<div class="search"><main>{story}</main></div>',
+        f'<main><div class="widget"><article>{story}</article></div></main>', f'<form id="page"><div>{story}</div></form>',
+    ]
+    assert [main_text(p, set()) for p in shown] == ["Title\nThe story."] * len(shown)
+    comments = '<div class="comments"><article>A comment that is longer than the whole story.</article></div>'
+    assert main_text(f"<article>{story}{comments}</article><div class='x ad'>Buy</div>", set()) == "Title\nThe story."
+    assert main_text("<nav>Home</nav><footer>End</footer>", set()) == ""
+
+
 def test_rules_and_aliases(spark):
     links = '<link rel="canonical" href="http://shop.net/es/1">'
     urls = ["http://WWW.Example.com/en/1?x", "http://m.example.com/en/1", "http://a.com", "http://a.net/es/", "https://other.org/1", "http://other.org/1/#top", None, "no scheme"]
