@@ -27,14 +27,19 @@ PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 KINDS = [*PATTERNS, "secret"]
-#: A string of eight characters or more with a digit, with the name it is assigned to if there is one.
-CANDIDATE = (
-    r"(?<![A-Za-z0-9_])(?:[A-Za-z_]{2,24}+ ?[=:] ?[\"']?)?+[A-Za-z_/+-]*+[0-9][A-Za-z0-9_/+-]{7,}+"
-)
 KEY_NAMES = (
     "password passwd pwd passphrase secret token api_key apikey access_key private_key auth credential "
     "bearer session pin iban ssn passport"
 ).split()
+#: A key name as the last words of a name in any common spelling, up to the sign that assigns a value.
+KEY = rf"(?:(?<![A-Za-z])|(?<=[a-z])(?=[A-Z]))(?i:{'|'.join(KEY_NAMES).replace('_', '[_-]?')})[\"']? ?[=:]"
+_STRING = r"(?=[A-Za-z_/+-]*+[0-9])[A-Za-z0-9_/+-]{8,}+"
+#: Any value after a key name, and any string of eight characters or more with a digit, with the name it is assigned to if there is one.
+CANDIDATE = (
+    rf"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{{2,}}+[\"']? ?[=:](?<={KEY}) ?"
+    r"(?:\"[^\"\n]++(?=\")|'[^'\n]++(?=')|[\"']?[^\s\"'<>]*[^\s\"'<>.,;:!?)\]}])"
+    rf"|(?<![A-Za-z0-9_])[A-Za-z_]{{2,24}}+ ?[=:] ?[\"']?{_STRING}|(?<![A-Za-z0-9_/+-]){_STRING}"
+)
 
 SPANS = "array<struct<start:int,kind:int,end:int>>"
 
@@ -99,10 +104,9 @@ def scan(df: DataFrame, text: str = "text") -> DataFrame:
 
 def votes(value: Column) -> list[Column]:
     """One yes or no per voter about a candidate."""
-    names = "|".join(KEY_NAMES)
     return [
         value.rlike(r"[0-9a-fA-F]{16}|(?:[A-Za-z]+[0-9]+){4}"),
-        value.rlike(rf"(?i)^(?:[a-z]+_)?(?:{names}) ?[=:]"),
+        value.rlike(rf"^[A-Za-z0-9_-]*{KEY}"),
         value.rlike("[=:\"']"),
         ~value.rlike("^[0-9/+-]+$"),
     ]
@@ -115,6 +119,7 @@ def traits(value: Column) -> list[Column]:
         F.length(value) >= 32,
         value.rlike("(?:[A-Za-z][0-9]|[0-9][A-Za-z]).*(?:[A-Za-z][0-9]|[0-9][A-Za-z])"),
         value.rlike("^[A-Za-z_]+ ?[=:]"),
+        value.rlike(rf"^[A-Za-z0-9_-]*{KEY}"),
         value.rlike("[A-Za-z]"),
     ]
 

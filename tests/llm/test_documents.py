@@ -107,6 +107,16 @@ def test_private_data_is_found_and_masked(odd):
     assert private_data.train(scanned.limit(0)).bias < 0
 
 
+def test_short_secrets_and_those_without_digits_are_masked(spark):
+    # Credentials made up for this test.
+    secrets = ["password: Summer2024", "password=hunter2", "pwd: qwerty123", "token = abcdefghijklmnop42", "dbPassword='let me in'", '"api-key": "open!sesame"']
+    texts = [f"before {s} after" for s in secrets] + [f"The year 2024-01-{i:02d} had {i} days, see page-{i}000." for i in range(1, 29)]
+    scanned = private_data.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    masked = by_id(private_data.mask(private_data.add_spans(scanned, private_data.train(scanned))), "text")
+    assert [masked[i][0].replace("'", "").replace('"', "") for i in range(len(secrets))] == ["before [SECRET] after"] * len(secrets)
+    assert all(masked[i][0] == texts[i] for i in range(len(secrets), len(texts)))
+
+
 def test_tokens_and_decoded_text_are_the_tokenizers(odd):
     vocabulary = bpe.read_vocabulary(vocabulary_file())
     tokenizer = Tokenizer.from_str(vocabulary)
