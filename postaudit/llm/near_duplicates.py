@@ -29,7 +29,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 20, 6
-#: Every pair is compared in shared bands of up to this many texts; larger ones are compared with leaders.
+#: Every pair is compared in shared bands of up to this many texts; larger ones start with leaders.
 SMALL = 6
 LEADERS = 5
 
@@ -157,12 +157,60 @@ def _with_leaders(crowds: DataFrame, ranks: list[Column]) -> DataFrame:
     return met.select(F.least("node", "lead.node").alias("a"), F.greatest("node", "lead.node").alias("b")).distinct()
 
 
+def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        at = 0
+        for part in slices(batch.column("h")):
+            owner, shingle, count = shingle_counts(part)
+            # The second occurrence of a shingle is another item than the first.
+            turn = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+            items = _mix(np.repeat(shingle, count) + turn.astype(np.uint64) * np.uint64(0xD1342543DE82EF95)).view(np.int64)
+            ends = np.cumsum(np.bincount(owner, count, len(part))).astype(np.int32)
+            listed = pa.ListArray.from_arrays(pa.array(np.append(np.int32(0), ends)), pa.array(items))
+            own = batch.slice(at, len(part))
+            yield pa.RecordBatch.from_arrays([own.column("node"), own.column("root"), listed], ["node", "root", "items"])
+            at += len(part)
+
+
+def _sharing_rare_items(texts: DataFrame) -> DataFrame:
+    """``(a, b)``: all pairs of ``texts(node, root, h)`` with different roots that can reach ``SIMILARITY``.
+
+    With the items of every text in one order, rarest first, texts this similar share
+    one of their first items, and enough items are left behind the first shared one.
+    """
+    items = saved(texts.select("node", "root", "h").mapInArrow(_listed, "node binary, root binary, items array<long>"), "duplicate-items")
+    rows = items.select("node", "root", F.explode("items").alias("item"))
+    spread = rows.groupBy("item").agg(F.count("*").alias("n")).where("n > 1")
+    ranked = rows.join(spread, "item", "left").groupBy("node", "root").agg(
+        F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(1)).alias("n"), "item"))).alias("items")
+    )
+    size = F.size("items")
+    # So many first items are enough for the longer text of a pair, and for the shorter one.
+    first = lambda share: (size - F.ceil(size * share - 1e-6) + 1).cast("int")
+    heads = ranked.select("node", "root", size.alias("size"), first(2 * SIMILARITY / (1 + SIMILARITY)).alias("few"), F.posexplode(F.slice("items", F.lit(1), first(SIMILARITY))).alias("at", "x"))
+    heads = saved(heads.where("x.n > 1").select("node", "root", "size", "at", (F.col("at") < F.col("few")).alias("short"), F.col("x.item").alias("item")), "duplicate-heads")
+    # One of two roots is not the item's commonest, so a large class never meets itself.
+    common = heads.groupBy("item", "root").agg(F.count("*").alias("n")).groupBy("item").agg(F.max_by("root", F.struct("n", "root")).alias("common"), F.count("*").alias("roots"))
+    heads = heads.join(common.where("roots > 1"), "item").withColumn("rare", F.col("root") != F.col("common")).drop("common", "roots")
+    x, y = heads.where("short").alias("x"), heads.alias("y")
+    left = F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at"))
+    fits = (
+        (F.col("x.item") == F.col("y.item")) & (F.col("x.root") != F.col("y.root")) & (F.col("x.size") <= F.col("y.size"))
+        & (left >= (F.col("x.size") + F.col("y.size")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6)
+    )
+    met = x.where("rare").join(y, fits).select("x.node", F.col("y.node").alias("other"))
+    met = met.unionAll(x.where("not rare").join(y.where("rare"), fits).select("x.node", "y.node"))
+    return met.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+
+
 def _joined_crowds(tried: DataFrame, crowds: DataFrame, bodies: DataFrame) -> DataFrame:
     """Classes ``(node, root)`` of the links in ``tried``, after further turns of leaders in the ``crowds``.
 
     A turn's leaders are the texts closest to those they were compared with. It
     compares only texts of different classes, and turns end when one finds no link.
+    Bands that still hold several classes then have all their possible links compared.
     """
+    merged = lambda links: saved(connected_components(classes.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(links)), "duplicate-classes")
     classes = saved(connected_components(tried.where(F.col("alike") >= SIMILARITY)), "duplicate-classes")
     turn = 0
     while True:
@@ -174,10 +222,15 @@ def _joined_crowds(tried: DataFrame, crowds: DataFrame, bodies: DataFrame) -> Da
         fresh = _with_leaders(placed, [F.struct(slot != i, -F.col("close")) for i in range(LEADERS)]).join(tried.select("a", "b"), ["a", "b"], "left_anti")
         found = saved(compared(fresh, bodies), "duplicate-turn")
         links = found.where(F.col("alike") >= SIMILARITY).select("a", "b")
-        if links.isEmpty():
-            return classes
         tried = tried.unionByName(found)
-        classes = saved(connected_components(classes.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(links)), "duplicate-classes")
+        if links.isEmpty():
+            break
+        classes = merged(links)
+    split = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
+    texts = placed.join(split, "band").select("node", "root").distinct().join(bodies, "node")
+    rest = _sharing_rare_items(texts).join(tried.select("a", "b"), ["a", "b"], "left_anti")
+    links = saved(compared(rest, bodies), "duplicate-rest").where(F.col("alike") >= SIMILARITY).select("a", "b")
+    return classes if links.isEmpty() else merged(links)
 
 
 def duplicate_classes(docs: DataFrame, row_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -188,8 +241,7 @@ def duplicate_classes(docs: DataFrame, row_id: str = "doc_id", text: str = "text
     count as empty, and all empty texts are one class; texts under five words match
     when all their words do. Repeated rows and ids are kept, each with its text's class.
     Links are found with high probability, not for certain: a pair right at
-    ``SIMILARITY`` shares no band in 0.2% of cases, and in crowded bands texts of
-    different classes are compared through leaders.
+    ``SIMILARITY`` shares no band in 0.2% of cases.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     rows = docs.select(F.col(row_id).alias("id"), body.alias("text")).withColumn("node", F.unhex(F.md5(F.col("text"))))

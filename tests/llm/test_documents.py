@@ -196,6 +196,17 @@ def test_links_far_from_the_middle_of_a_crowd_are_found(spark):
     assert len(links) > 500 and all(classes[i] == classes[j] for i, j in links)
 
 
+def test_many_pairs_on_one_shared_passage_are_found(spark):
+    rng = random.Random(5)
+    words = lambda n: ["".join(rng.choices("abcdefghij", k=6)) for _ in range(n)]
+    passage, texts = words(261), []
+    for _ in range(200):
+        both = passage + words(13)
+        texts += [" ".join(both + words(28)) for _ in range(2)]
+    classes = by_id(near_duplicates.duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")), "class_id")
+    assert [classes[i] for i in range(400)] == [(i - i % 2,) for i in range(400)]
+
+
 def test_toxicity_on_held_out_texts(spark, odd):
     rng = random.Random(3)
     word = lambda: "".join(rng.choices("aeioulmnrst", k=5))
