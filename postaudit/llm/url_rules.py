@@ -41,13 +41,37 @@ def canonical(url: Column) -> Column:
     return F.concat(host, path)
 
 
+def resolved(link: Column, url: Column) -> Column:
+    """Absolute address of a ``link`` on the page ``url``; null if it is no web address or the page has none."""
+    site, scheme = F.regexp_extract(url, "^(.*?://[^/?#]*)", 1), F.regexp_extract(url, "^(.*?:)//", 1)
+    own = F.regexp_extract(url, "^.*?://[^/?#]*([^?#]*)", 1)
+    there = F.regexp_extract(link, "^[^?#]*", 0)
+    path = F.when(there == "", own).when(there.startswith("/"), there)
+    path = path.otherwise(F.concat(F.regexp_replace(own, "[^/]*$", ""), F.when(own == "", "/").otherwise(""), there))
+    # A last . or .. names a folder.
+    parts = F.split(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), "/")
+
+    def walk(kept: Column, part: Column) -> Column:
+        up = F.slice(kept, F.lit(1), F.greatest(F.size(kept) - 1, F.lit(1)))
+        return F.when(part == "..", up).when(part == ".", kept).otherwise(F.concat(kept, F.array(part)))
+
+    walked = F.array_join(F.aggregate(parts, F.array().cast("array<string>"), walk), "/")
+    relative = F.concat(site, walked, F.substring(link, F.length(there) + 1, F.length(link)))
+    return (
+        F.when(link.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), link)
+        .when((link == "") | (site == "") | link.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), None)
+        .when(link.startswith("//"), F.concat(scheme, link))
+        .otherwise(relative)
+    )
+
+
 def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """``(a, b)``: canonical links and immediate refreshes that the pages' own markup declares."""
+    """``(a, b)``: canonical links and immediate refreshes that the pages' own markup declares, as absolute addresses."""
     tag = F.regexp_extract(html, r"(?is)(<link\b[^>]*\brel\s*=\s*[\"']?canonical\b[^>]*>)", 1)
     canon = F.regexp_extract(tag, r"(?is)\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1)
     fresh = F.regexp_extract(html, r"(?is)<meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*\burl\s*=\s*['\"]?([^\"'\s>]+)", 1)
     found = pages.select(F.col(url).alias("a"), F.explode(F.array(canon, fresh)).alias("b"))
-    return found.where(F.col("b").contains("://"))
+    return found.withColumn("b", resolved(F.col("b"), F.col("a"))).where("b is not null")
 
 
 def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from postaudit.llm.components import connected_components
 from postaudit.llm.page_templates import extract_main_text, main_text
-from postaudit.llm.url_rules import judge_urls, page_links
+from postaudit.llm.url_rules import judge_urls, page_links, resolved
 from postaudit.llm.vector_search import search
 
 RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"), ("block", "net", "/es/")]
@@ -63,6 +63,17 @@ def test_rules_and_aliases(spark):
     assert judge_urls(pages, page_links(pages), RULES).count() == len(urls) + 1
 
 
+def test_relative_canonical_links_carry_decisions(spark):
+    hrefs = ["/es/1", "//shop.net/es/1", "../es/1", "http://shop.net/es/1"]
+    rows = [(i, f"http://shop.net/item/{i}", f'<link rel="canonical" href="{h}">') for i, h in enumerate(hrefs)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.b for r in page_links(pages).collect()} == {"http://shop.net/es/1"}
+    assert {r.verdict for r in judge_urls(pages, page_links(pages), RULES).collect()} == {"block"}
+    links = {"x?y=http://z/": "https://a.b/c/x?y=http://z/", "?q": "https://a.b/c/d?q", "../../..": "https://a.b/", "mailto:x": None, "": None}
+    got = spark.createDataFrame([(k,) for k in links], "k string").select("k", resolved(F.col("k"), F.lit("https://a.b/c/d?e#f")).alias("v"))
+    assert {r.k: r.v for r in got.collect()} == links
+
+
 def test_components_of_chains_rings_and_hubs(spark):
     edges = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 160)] + [(201, 202), (202, 203), (203, 201), (201, 202), (300, 300), (None, 5)]
     roots = {r.node: r.root for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
