@@ -18,10 +18,9 @@ from postaudit.sources.tables import read_table
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the fixed limits and the learned quality rules keep."""
-    measured = saved(decision_lists.text_statistics(docs.select("doc_id", "text")).drop("text"), "text-statistics")
+    measured = saved(decision_lists.text_statistics(docs), "text-statistics")
     rules = decision_lists.learn_rules(decision_lists.labelled_rows(measured, read_table(spark, data_dir, "labels")))
-    kept = decision_lists.judge_quality(measured, rules).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    return decision_lists.judge_quality(measured, rules).where("kept").select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -233,6 +233,10 @@ def _joined_crowds(tried: DataFrame, crowds: DataFrame, bodies: DataFrame) -> Da
     return classes if links.isEmpty() else merged(links)
 
 
+def _node(text: str) -> Column:
+    return F.unhex(F.md5(F.coalesce(F.col(text), F.lit(""))))
+
+
 def duplicate_classes(docs: DataFrame, row_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``(row_id, class_id, copies)`` for every row: near-duplicates share the class of their smallest id.
 
@@ -243,8 +247,14 @@ def duplicate_classes(docs: DataFrame, row_id: str = "doc_id", text: str = "text
     Links are found with high probability, not for certain: a pair right at
     ``SIMILARITY`` shares no band in 0.2% of cases.
     """
+    keyed, by_node = _classes(docs, row_id, text)
+    return keyed.join(by_node, "node").select(F.col("id").alias(row_id), "class_id", "copies")
+
+
+def _classes(docs: DataFrame, row_id: str, text: str) -> tuple[DataFrame, DataFrame]:
+    """``(id, node)`` of every row, and ``(node, class_id, keeper, copies)`` of every text; the keeper is the text that has the class's id."""
     body = F.coalesce(F.col(text), F.lit(""))
-    rows = docs.select(F.col(row_id).alias("id"), body.alias("text")).withColumn("node", F.unhex(F.md5(F.col("text"))))
+    rows = docs.select(F.col(row_id).alias("id"), body.alias("text"), _node(text).alias("node"))
     keyed = saved(rows.select("id", "node"), "duplicate-keys")
     nodes = saved(keyed.groupBy("node").agg(F.min("id").alias("first"), F.count("*").alias("copies")), "duplicate-nodes")
 
@@ -254,7 +264,8 @@ def duplicate_classes(docs: DataFrame, row_id: str = "doc_id", text: str = "text
     shared = saved(spread.join(sizes, "band").join(nodes.select("node", "copies"), "node"), "duplicate-shared")
 
     wanted = shared.select("node").distinct().join(nodes, "node").select(F.col("first").alias("id"), "node")
-    bodies = saved(rows.join(wanted, ["id", "node"]).select("node", word_hashes(F.col("text")).alias("h")).dropDuplicates(["node"]), "duplicate-texts")
+    one = rows.alias("r").join(wanted.alias("w"), (F.col("r.node") == F.col("w.node")) & F.col("r.id").eqNullSafe(F.col("w.id"))).select("r.*")
+    bodies = saved(one.select("node", word_hashes(F.col("text")).alias("h")).dropDuplicates(["node"]), "duplicate-texts")
 
     few = shared.where(F.col("n") <= SMALL).select("band", "node")
     pairs = few.select("band", F.col("node").alias("a")).join(few.select("band", F.col("node").alias("b")), "band").where("a < b")
@@ -264,12 +275,19 @@ def duplicate_classes(docs: DataFrame, row_id: str = "doc_id", text: str = "text
     classes = _joined_crowds(tried, crowds.select("band", "node"), bodies)
 
     rooted = nodes.join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    named = rooted.groupBy("root").agg(F.min("first").alias("class_id"))
-    by_node = rooted.join(named, "root").select("node", "class_id", "copies")
-    return keyed.join(by_node, "node").select(F.col("id").alias(row_id), "class_id", "copies")
+    least = F.min(F.struct(F.col("first").isNull().alias("nameless"), "first", "node")).alias("least")
+    named = rooted.groupBy("root").agg(least).select("root", F.col("least.first").alias("class_id"), F.col("least.node").alias("keeper"))
+    return keyed, rooted.join(named, "root").select("node", "class_id", "keeper", "copies")
 
 
 def keep_one(docs: DataFrame, row_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row of every class: the one with its smallest id. Of rows that repeat that id, all with its text stay."""
-    classes = duplicate_classes(docs, row_id, text).where(F.col(row_id) == F.col("class_id")).select(row_id).distinct()
-    return docs.join(classes, row_id, "left_semi")
+    """One row of every class: the one with its smallest id. Of rows that repeat that id, all with its text stay.
+
+    A class whose ids are all null keeps one row.
+    """
+    _, by_node = _classes(docs, row_id, text)
+    keepers = saved(by_node.where("node = keeper").select("node", "class_id"), "duplicate-keepers")
+    rows = docs.select(F.struct("*").alias("row"), F.col(row_id).alias("id"), _node(text).alias("node"))
+    named = rows.join(keepers.select("node", F.col("class_id").alias("id")), ["node", "id"], "left_semi")
+    nameless = rows.where("id is null").join(keepers.where("class_id is null"), "node", "left_semi").dropDuplicates(["node"])
+    return named.select("row.*").unionAll(nameless.select("row.*"))

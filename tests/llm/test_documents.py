@@ -207,6 +207,12 @@ def test_many_pairs_on_one_shared_passage_are_found(spark):
     assert [classes[i] for i in range(400)] == [(i - i % 2,) for i in range(400)]
 
 
+def test_rows_without_an_id_stay(spark):
+    texts = [(None, "one text"), (None, "one text"), (None, "another text"), (7, "a third text"), (None, "a third text")]
+    kept = near_duplicates.keep_one(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert sorted(r.text for r in kept.collect()) == ["a third text", "another text", "one text"]
+
+
 def test_toxicity_on_held_out_texts(spark, odd):
     rng = random.Random(3)
     word = lambda: "".join(rng.choices("aeioulmnrst", k=5))
