@@ -1,13 +1,16 @@
-"""Named corpus jobs: each reads whole tables of a data folder and returns one digest row per document, page or hit."""
+"""Named corpus jobs: each reads whole tables of a data folder and returns digest rows per document, page, vector or hit."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postaudit.llm import bpe, decision_lists, near_duplicates, packing, page_templates, private_data, sharding, toxicity, url_rules, vector_search
+from postaudit.llm import (
+    bpe, clustering, decision_lists, mixing, near_duplicates, packing, page_templates, private_data, sharding, toxicity, url_rules, vector_search, whitening,
+)
 from postaudit.llm.frames import saved
 from postaudit.sources.tables import read_table
 
@@ -101,3 +104,28 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     return vector_search.search(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a weighted mix of the sources takes, and for which shards."""
+    mixed = mixing.mix_sources(read_table(spark, data_dir, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("copies")).alias("taken"), "copies")
+
+
+def whiten_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whitened components of every vector, one row each."""
+    out = whitening.whiten(read_table(spark, data_dir, "embeddings"))
+    parts = out.select("*", F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "c"))
+    return parts.select("vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "c.whitened", "c.explained", "identity_error")
+
+
+def cluster_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster, squared distance and inertia of every vector of 64 components, around 16 centroids."""
+    points = clustering.whole_steps(read_table(spark, data_dir, "embeddings"), width=64, scale=64)
+    placed, centroids = clustering.cluster_points(points, clustering.hashed_starts(points, 16))
+    inertia = dict(placed.groupBy("cluster").agg(F.sum("distance")).collect())
+    digest = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids]
+    rows = [(i, inertia.get(i, 0), sum(inertia.values()), d) for i, d in enumerate(digest)]
+    # One row per centroid.
+    clusters = F.broadcast(spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string"))
+    return placed.join(clusters, "cluster").select(F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
