@@ -38,23 +38,25 @@ def target_sizes(sizes: Sequence[int], weights: Sequence[float], most: float = 3
     return out
 
 
-def choose_blocks(blocks: dict[int, int], target: float, rng: np.random.Generator) -> list[tuple[int, int]]:
-    """(pass, block) of the ``blocks`` (number: size) to take: whole passes, then one that skips blocks too large for what is left."""
+def choose_blocks(blocks: dict[int, int], target: float, most: int, rng: np.random.Generator) -> list[tuple[int, int]]:
+    """(pass, block) of the ``blocks`` (number: size) to take: whole passes, then passes that skip blocks too large for what is left."""
     size = sum(blocks.values())
-    passes = int(target // size) if size else 0
+    passes = min(most, int(target // size)) if size else 0
     out = [(turn, b) for turn in range(passes) for b in blocks]
     left = target - passes * size
-    skipped = []
-    for b in rng.permutation(sorted(blocks)).tolist() if left > 0 else []:
-        if blocks[b] <= left:
-            out.append((passes, b))
-            left -= blocks[b]
-        else:
-            skipped.append(b)
-    # The smallest block left over may come closer than none.
-    last = min(skipped, key=lambda b: (blocks[b], b), default=None)
-    if last is not None and blocks[last] - left < left:
-        out.append((passes, last))
+    for turn in range(passes, most):
+        skipped = []
+        for b in rng.permutation(sorted(blocks)).tolist():
+            if 0 < blocks[b] <= left:
+                out.append((turn, b))
+                left -= blocks[b]
+            else:
+                skipped.append(b)
+        # The smallest block left over may come closer than none.
+        last = min((b for b in skipped if blocks[b]), key=lambda b: (blocks[b], b), default=None)
+        if last is not None and blocks[last] - left < left:
+            out.append((turn, last))
+            break
     return out
 
 
@@ -91,7 +93,7 @@ def mix_sources(
     rng = np.random.default_rng(seed)
     sizes = [sum(b.values()) for b in blocks.values()]
     targets = target_sizes(sizes, [weights[i % len(weights)] for i in range(len(sizes))], most)
-    decks = [choose_blocks(b, t, rng) for b, t in zip(blocks.values(), targets, strict=True)]
+    decks = [choose_blocks(b, t, most, rng) for b, t in zip(blocks.values(), targets, strict=True)]
     quotas = split_quotas([len(d) for d in decks], shards, rng)
     plan = []
     for i, (name, deck) in enumerate(zip(blocks, decks, strict=True)):

@@ -62,5 +62,7 @@ def test_capped_targets_pass_their_excess_on():
 
 def test_a_block_too_large_is_left_out():
     rng = np.random.default_rng(0)
-    assert sorted(choose_blocks({0: 1000, 1: 3, 2: 4}, 7, rng)) == [(0, 1), (0, 2)]
-    assert sorted(choose_blocks({0: 10}, 26, rng)) == [(0, 0), (1, 0), (2, 0)]
+    assert sorted(choose_blocks({0: 1000, 1: 3, 2: 4}, 7, 3, rng)) == [(0, 1), (0, 2)]
+    assert sorted(choose_blocks({0: 10}, 26, 3, rng)) == [(0, 0), (1, 0), (2, 0)]
+    # Where the rest of a source is too small for its target, it is taken again.
+    assert len(choose_blocks({0: 1000, **{i: 10 for i in range(1, 11)}}, 250, 3, rng)) == 25
