@@ -58,6 +58,11 @@ def _accents() -> tuple[str, str]:
     return "".join(marked), "".join(marked.values())
 
 
+def plain_letters(text: Column) -> Column:
+    """``text`` in lower case with plain letters for those with accents."""
+    return F.regexp_replace(F.translate(F.lower(text), *_accents()), r"\p{M}", "")
+
+
 def employer_key(company: str | Column = "company") -> Column:
     """Company name without case, accents, punctuation and closing legal forms."""
     plain = F.translate(F.lower(company), *_accents())

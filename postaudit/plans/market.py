@@ -74,11 +74,11 @@ def vacancy_reposts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _TRIM = r"regexp_replace({}, '^\s+|\s+$', '', 'g')"
 _NOT_TEST = "NOT coalesce(contains(lower(title), 'contract dummy job') OR contains(lower(title), 'job for testing'), false)"
-_EMPLOYER_KEY = (
+EMPLOYER_KEY_SQL = (
     r"regexp_replace(trim(regexp_replace(regexp_replace(strip_accents(lower(company)), '[.''’]', '', 'g'),"
     r" '[^\p{L}\p{Nd}]+', ' ', 'g')), '( (sl|slu|sa|sau))+$', '')"
 )
-_CITY = f"CASE WHEN location_name <> 'España' THEN {_TRIM.format("split_part(location_name, ',', 1)")} END"
+CITY_SQL = f"CASE WHEN location_name <> 'España' THEN {_TRIM.format("split_part(location_name, ',', 1)")} END"
 
 
 def _cues(words: list[str]) -> str:
@@ -100,7 +100,7 @@ FROM g
 """
 
 EMPLOYER_MASTER_SQL = f"""
-WITH s AS (SELECT company, {_EMPLOYER_KEY} AS employer_key, count(*) AS postings FROM postings WHERE company IS NOT NULL GROUP BY 1, 2)
+WITH s AS (SELECT company, {EMPLOYER_KEY_SQL} AS employer_key, count(*) AS postings FROM postings WHERE company IS NOT NULL GROUP BY 1, 2)
 SELECT company, employer_key, first_value(company) OVER (PARTITION BY employer_key ORDER BY postings DESC, company) AS employer, postings,
        count(*) OVER (PARTITION BY employer_key) AS spellings, CAST(sum(postings) OVER (PARTITION BY employer_key) AS BIGINT) AS employer_postings
 FROM s
@@ -174,8 +174,8 @@ e AS (SELECT q, search_category, {_TRIM.format("lower(company)")} AS c, count(*)
 t AS (SELECT q, search_category, sum(n) AS two FROM (SELECT *, row_number() OVER (PARTITION BY q, search_category ORDER BY n DESC) AS k FROM e)
       WHERE k <= 2 GROUP BY 1, 2),
 g AS (SELECT q, search_category, count(*) AS n, count(salary_min) AS paid, count(*) FILTER (WHERE salary_min >= 17094) AS salaries,
-             quantile_disc(salary_min, 0.5) FILTER (WHERE salary_min >= 17094) AS median, count({_CITY}) AS placed,
-             count(*) FILTER (WHERE {_CITY} IN ('Madrid', 'Barcelona')) AS named, count(company) AS hiring,
+             quantile_disc(salary_min, 0.5) FILTER (WHERE salary_min >= 17094) AS median, count({CITY_SQL}) AS placed,
+             count(*) FILTER (WHERE {CITY_SQL} IN ('Madrid', 'Barcelona')) AS named, count(company) AS hiring,
              count(*) FILTER (WHERE created < extracted_at - INTERVAL 720 HOUR) AS old FROM r GROUP BY 1, 2),
 f AS (SELECT q, search_category, unnest([
         {{'finding': 'pct_with_salary', 'base': n, 'value': ((2000 * paid + n) // (2 * n)) / 10.0}},
@@ -198,7 +198,7 @@ SELECT search_category, ratio, ranges, ((2000 * ranges + n) // (2 * n)) / 10.0 A
 """
 
 VACANCY_REPOSTS_SQL = f"""
-WITH a AS (SELECT {_EMPLOYER_KEY} AS employer_key, {_TRIM.format("lower(title)")} AS title_key, coalesce(lower({_CITY}), '') AS city, id, min(created) AS made
+WITH a AS (SELECT {EMPLOYER_KEY_SQL} AS employer_key, {_TRIM.format("lower(title)")} AS title_key, coalesce(lower({CITY_SQL}), '') AS city, id, min(created) AS made
            FROM postings WHERE created IS NOT NULL AND {_NOT_TEST} GROUP BY 1, 2, 3, 4),
 g AS (SELECT *, CASE WHEN epoch_us(made) - epoch_us(lag(made) OVER w) <= 2592000000000 THEN 0 ELSE 1 END AS starts
       FROM a WHERE employer_key <> '' AND title_key <> '' WINDOW w AS (PARTITION BY employer_key, title_key, city ORDER BY made, id)),
