@@ -7,7 +7,6 @@ and the file's text travels with the job, so executors need no copy of it.
 from __future__ import annotations
 
 import json
-import sys
 from collections.abc import Iterator
 from itertools import chain
 
@@ -15,14 +14,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postaudit.llm.frames import without
-
-# Executors get this module's code with the job and need no install of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from postaudit.llm.frames import ship_package, without
 
 #: Splits a text into words as the byte-level pre-tokenizer does; \s there means all Unicode white space.
 WORD = (
@@ -64,7 +59,9 @@ class WordEncoder:
     def __init__(self, vocabulary: str):
         model = json.loads(vocabulary)
         special = {t["id"]: t["content"] for t in model["added_tokens"]}
-        ranks = {p: i for i, p in enumerate(pieces(vocabulary)) if i not in special}
+        known = pieces(vocabulary)
+        self.pieces = pa.array(known, pa.binary())
+        ranks = {p: i for i, p in enumerate(known) if i not in special}
         merges = [m if isinstance(m, str) else " ".join(m) for m in model["model"]["merges"]]
         merged = [model["model"]["vocab"][m.replace(" ", "")] for m in merges]
         if merged != sorted(merged):
@@ -141,6 +138,24 @@ def pieces(vocabulary: str) -> list[bytes]:
     return out
 
 
+def _encoded(lists: pa.ListArray, encoder: WordEncoder) -> pa.BinaryArray:
+    out = []
+    for part in slices(lists):
+        ids, starts = encoder.encode(part)
+        out += [ids[a:b].astype("<u4").tobytes() for a, b in zip(starts, starts[1:], strict=False)]
+    return pa.array(out, pa.binary())
+
+
+def _decoded(rows: pa.BinaryArray, table: pa.BinaryArray) -> pa.StringArray:
+    out = []
+    for row in rows:
+        joined = table.take(pa.array(np.frombuffer(row.as_py() or b"", "<u4")))
+        # The pieces taken lie in one buffer, in order: that is the text.
+        body = joined.buffers()[2]
+        out.append(body.to_pybytes()[: joined.nbytes and pc.sum(pc.binary_length(joined)).as_py() or 0].decode("utf-8", "replace") if body else "")
+    return pa.array(out, pa.string())
+
+
 def encode_texts(df: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
     """``df`` with ``ids``, the text's token ids as little-endian unsigned 32-bit integers, and ``n_tokens``.
 
@@ -148,16 +163,13 @@ def encode_texts(df: DataFrame, vocabulary: str, text: str = "text") -> DataFram
     words' positions. Whole texts are read; null counts as empty and has no ids.
     Columns of the same names are replaced. Nothing is shuffled.
     """
+    ship_package(df.sparkSession)
 
     @F.arrow_udf("binary")
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = encoder_for(vocabulary)
         for lists in batches:
-            out = []
-            for part in slices(lists):
-                ids, starts = encoder.encode(part)
-                out += [ids[a:b].astype("<u4").tobytes() for a, b in zip(starts, starts[1:], strict=False)]
-            yield pa.array(out, pa.binary())
+            yield _encoded(lists, encoder)
 
     out = without(df, "ids", "n_tokens").withColumn("ids", ids_of(words(F.col(text))))
     return out.withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
@@ -165,17 +177,31 @@ def encode_texts(df: DataFrame, vocabulary: str, text: str = "text") -> DataFram
 
 def decode_ids(df: DataFrame, vocabulary: str, ids: str = "ids") -> DataFrame:
     """``df`` with ``decoded``: the text of each row's ids, special tokens included; null ids give an empty text."""
+    ship_package(df.sparkSession)
 
     @F.arrow_udf("string")
     def text_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = pa.array(pieces(vocabulary), pa.binary())
+        table = encoder_for(vocabulary).pieces
         for rows in batches:
-            out = []
-            for row in rows:
-                joined = table.take(pa.array(np.frombuffer(row.as_py() or b"", "<u4")))
-                # The pieces taken lie in one buffer, in order: that is the text.
-                body = joined.buffers()[2]
-                out.append(body.to_pybytes()[: joined.nbytes and pc.sum(pc.binary_length(joined)).as_py() or 0].decode("utf-8", "replace") if body else "")
-            yield pa.array(out, pa.string())
+            yield _decoded(rows, table)
 
     return without(df, "decoded").withColumn("decoded", text_of(F.col(ids)))
+
+
+def round_trip(df: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
+    """``df`` with ``ids``, ``n_tokens`` and ``decoded``, as encoding and then decoding give them.
+
+    Both happen in one step, so a task needs one worker process and one vocabulary in memory.
+    """
+    ship_package(df.sparkSession)
+
+    @F.arrow_udf("ids binary, decoded string")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = encoder_for(vocabulary)
+        for lists in batches:
+            ids = _encoded(lists, encoder)
+            yield pa.StructArray.from_arrays([ids, _decoded(ids, encoder.pieces)], ["ids", "decoded"])
+
+    rest = without(df, "ids", "n_tokens", "decoded")
+    out = rest.withColumn("ids", both(words(F.col(text))))
+    return out.select(*[F.col(f"`{c}`") for c in rest.columns], "ids.ids", (F.octet_length("ids.ids") / 4).cast("long").alias("n_tokens"), "ids.decoded")

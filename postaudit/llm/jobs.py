@@ -71,8 +71,7 @@ def encode_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     """Digests of every document's token ids and of the text decoded from them."""
     vocabulary = bpe.read_vocabulary(vocabulary_file(tokenizer_dir))
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    decoded = bpe.decode_ids(bpe.encode_texts(docs, vocabulary), vocabulary)
-    return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    return bpe.round_trip(docs, vocabulary).select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,28 +10,24 @@ compared by their real shingle counts.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postaudit.llm.bpe import slices
 from postaudit.llm.components import connected_components
-from postaudit.llm.frames import saved
-
-# Executors get this module's code with the job and need no install of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from postaudit.llm.frames import saved, ship_package
 
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 20, 6
-#: Every pair is compared in shared bands of up to this many texts; larger ones start with leaders.
-SMALL = 6
+#: Texts that every other text of a shared band is compared with. One more than these still means all pairs.
 LEADERS = 5
+#: Counters for how common shingles are; more shingles share a counter in a larger corpus.
+COUNTERS = 1 << 18
 
 
 def word_hashes(text: Column) -> Column:
@@ -146,52 +142,80 @@ def compared(pairs: DataFrame, bodies: DataFrame) -> DataFrame:
     return both.select("a", "b", "ha", "hb").mapInArrow(_compared, "a binary, b binary, alike double")
 
 
-def _with_leaders(crowds: DataFrame, ranks: list[Column]) -> DataFrame:
-    """Pairs of each text with the leaders of its bands, the first text by each of ``ranks``, unless they share a root."""
-    leads = F.array(*[F.min_by(F.struct("node", "root"), F.struct(r, F.col("node"))) for r in ranks])
-    split = crowds.groupBy("band").agg(leads.alias("leads"), F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    # A text mostly meets the same leaders in all its bands, so they are told apart before they become rows.
-    met = crowds.join(split, "band").groupBy("node", "root").agg(F.flatten(F.collect_list("leads")).alias("leads"))
-    others = F.filter(F.array_distinct("leads"), lambda lead: lead["root"] != F.col("root"))
-    met = met.select("node", F.explode(others).alias("lead"))
-    return met.select(F.least("node", "lead.node").alias("a"), F.greatest("node", "lead.node").alias("b")).distinct()
+def _with_leaders(nodes: DataFrame) -> DataFrame:
+    """``(node, leads, crowded)``: which texts each of ``nodes(node, bands)`` is compared with.
+
+    A band's leaders are its smallest nodes. A text meets those before it, and is
+    ``crowded`` if a band of its own has texts that are compared with leaders only.
+    Bands with a single text stay in the joins, so that their size does not depend on
+    how many texts are alike.
+    """
+    spread = nodes.select("node", F.explode(F.array_distinct("bands")).alias("band"))
+    place = F.row_number().over(Window.partitionBy("band").orderBy("node"))
+    first = spread.withColumn("place", place).where(F.col("place") <= LEADERS + 2).groupBy("band").agg(
+        F.array_sort(F.collect_list("node")).alias("leads"), (F.count("*") == LEADERS + 2).alias("crowded")
+    )
+    met = spread.join(first.select("band", F.slice("leads", 1, LEADERS).alias("leads"), "crowded"), "band")
+    met = met.groupBy("node").agg(F.flatten(F.collect_list("leads")).alias("leads"), F.max("crowded").alias("crowded"))
+    return met.select("node", F.filter(F.array_distinct("leads"), lambda lead: lead < F.col("node")).alias("leads"), "crowded")
 
 
-def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _items(texts: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """``(text number, item)`` in order; the second occurrence of a shingle is another item than the first."""
+    owner, shingle, count = shingle_counts(texts)
+    turn = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    return np.repeat(owner, count), _mix(np.repeat(shingle, count) + turn.astype(np.uint64) * np.uint64(0xD1342543DE82EF95))
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(COUNTERS, np.int64)
     for batch in batches:
-        at = 0
         for part in slices(batch.column("h")):
-            owner, shingle, count = shingle_counts(part)
-            # The second occurrence of a shingle is another item than the first.
-            turn = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-            items = _mix(np.repeat(shingle, count) + turn.astype(np.uint64) * np.uint64(0xD1342543DE82EF95)).view(np.int64)
-            ends = np.cumsum(np.bincount(owner, count, len(part))).astype(np.int32)
-            listed = pa.ListArray.from_arrays(pa.array(np.append(np.int32(0), ends)), pa.array(items))
-            own = batch.slice(at, len(part))
-            yield pa.RecordBatch.from_arrays([own.column("node"), own.column("root"), listed], ["node", "root", "items"])
-            at += len(part)
+            counts += np.bincount((_items(part)[1] % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["counter", "n"])
 
 
 def _sharing_rare_items(texts: DataFrame) -> DataFrame:
     """``(a, b)``: all pairs of ``texts(node, root, h)`` with different roots that can reach ``SIMILARITY``.
 
-    With the items of every text in one order, rarest first, texts this similar share
-    one of their first items, and enough items are left behind the first shared one.
+    With the items of every text in one order, texts this similar share one of their
+    first items, and enough items are left behind the first shared one. That holds for
+    any order; with common items last, few texts meet. How common an item is comes from
+    a fixed number of counters.
     """
-    items = saved(texts.select("node", "root", "h").mapInArrow(_listed, "node binary, root binary, items array<long>"), "duplicate-items")
-    rows = items.select("node", "root", F.explode("items").alias("item"))
-    spread = rows.groupBy("item").agg(F.count("*").alias("n")).where("n > 1")
-    ranked = rows.join(spread, "item", "left").groupBy("node", "root").agg(
-        F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(1)).alias("n"), "item"))).alias("items")
-    )
-    size = F.size("items")
-    # So many first items are enough for the longer text of a pair, and for the shorter one.
-    first = lambda share: (size - F.ceil(size * share - 1e-6) + 1).cast("int")
-    heads = ranked.select("node", "root", size.alias("size"), first(2 * SIMILARITY / (1 + SIMILARITY)).alias("few"), F.posexplode(F.slice("items", F.lit(1), first(SIMILARITY))).alias("at", "x"))
-    heads = saved(heads.where("x.n > 1").select("node", "root", "size", "at", (F.col("at") < F.col("few")).alias("short"), F.col("x.item").alias("item")), "duplicate-heads")
+    table = texts.select("h").mapInArrow(_counted, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    common = np.zeros(COUNTERS, np.int64)
+    common[table["counter"].to_numpy()] = table["n"].to_numpy()
+
+    def first_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = 0
+            for part in slices(batch.column("h")):
+                owner, item = _items(part)
+                often = common[(item % np.uint64(COUNTERS)).astype(np.int64)]
+                order = np.lexsort((item, often, owner))
+                owner, item, often = owner[order], item[order], often[order]
+                sizes = np.bincount(owner, minlength=len(part))
+                place = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                # So many first items are enough for the shorter text of a pair, and for the longer one.
+                enough = lambda share: (sizes - np.ceil(sizes * share - 1e-6) + 1)[owner]
+                kept = np.flatnonzero((place < enough(SIMILARITY)) & (often > 1))
+                row = pa.array(at + owner[kept])
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column("node").take(row), batch.column("root").take(row), pa.array(sizes[owner[kept]]), pa.array(place[kept]),
+                        pa.array((place < enough(2 * SIMILARITY / (1 + SIMILARITY)))[kept]), pa.array(item[kept].view(np.int64)),
+                    ],
+                    ["node", "root", "size", "at", "short", "item"],
+                )
+                at += len(part)
+
+    kinds = "node binary, root binary, size long, at long, short boolean, item long"
+    heads = saved(texts.select("node", "root", "h").mapInArrow(first_items, kinds), "duplicate-heads")
     # One of two roots is not the item's commonest, so a large class never meets itself.
-    common = heads.groupBy("item", "root").agg(F.count("*").alias("n")).groupBy("item").agg(F.max_by("root", F.struct("n", "root")).alias("common"), F.count("*").alias("roots"))
-    heads = heads.join(common.where("roots > 1"), "item").withColumn("rare", F.col("root") != F.col("common")).drop("common", "roots")
+    most = heads.groupBy("item", "root").agg(F.count("*").alias("n")).groupBy("item").agg(F.max_by("root", F.struct("n", "root")).alias("most"), F.count("*").alias("roots"))
+    heads = heads.join(most.where("roots > 1"), "item").withColumn("rare", F.col("root") != F.col("most")).drop("most", "roots")
     x, y = heads.where("short").alias("x"), heads.alias("y")
     left = F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at"))
     fits = (
@@ -203,36 +227,6 @@ def _sharing_rare_items(texts: DataFrame) -> DataFrame:
     return met.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
 
 
-def _joined_crowds(tried: DataFrame, crowds: DataFrame, bodies: DataFrame) -> DataFrame:
-    """Classes ``(node, root)`` of the links in ``tried``, after further turns of leaders in the ``crowds``.
-
-    A turn's leaders are the texts closest to those they were compared with. It
-    compares only texts of different classes, and turns end when one finds no link.
-    Bands that still hold several classes then have all their possible links compared.
-    """
-    merged = lambda links: saved(connected_components(classes.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(links)), "duplicate-classes")
-    classes = saved(connected_components(tried.where(F.col("alike") >= SIMILARITY)), "duplicate-classes")
-    turn = 0
-    while True:
-        turn += 1
-        ends = tried.select(F.col("a").alias("node"), "alike").unionAll(tried.select("b", "alike"))
-        placed = crowds.join(ends.groupBy("node").agg(F.avg("alike").alias("close")), "node", "left").join(classes, "node", "left")
-        placed = placed.select("band", "node", "close", F.coalesce("root", "node").alias("root"))
-        slot = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(LEADERS))
-        fresh = _with_leaders(placed, [F.struct(slot != i, -F.col("close")) for i in range(LEADERS)]).join(tried.select("a", "b"), ["a", "b"], "left_anti")
-        found = saved(compared(fresh, bodies), "duplicate-turn")
-        links = found.where(F.col("alike") >= SIMILARITY).select("a", "b")
-        tried = tried.unionByName(found)
-        if links.isEmpty():
-            break
-        classes = merged(links)
-    split = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
-    texts = placed.join(split, "band").select("node", "root").distinct().join(bodies, "node")
-    rest = _sharing_rare_items(texts).join(tried.select("a", "b"), ["a", "b"], "left_anti")
-    links = saved(compared(rest, bodies), "duplicate-rest").where(F.col("alike") >= SIMILARITY).select("a", "b")
-    return classes if links.isEmpty() else merged(links)
-
-
 def _node(text: str) -> Column:
     return F.unhex(F.md5(F.coalesce(F.col(text), F.lit(""))))
 
@@ -253,26 +247,28 @@ def duplicate_classes(docs: DataFrame, row_id: str = "doc_id", text: str = "text
 
 def _classes(docs: DataFrame, row_id: str, text: str) -> tuple[DataFrame, DataFrame]:
     """``(id, node)`` of every row, and ``(node, class_id, keeper, copies)`` of every text; the keeper is the text that has the class's id."""
+    ship_package(docs.sparkSession)
     body = F.coalesce(F.col(text), F.lit(""))
     rows = docs.select(F.col(row_id).alias("id"), body.alias("text"), _node(text).alias("node"))
     keyed = saved(rows.select("id", "node"), "duplicate-keys")
     nodes = saved(keyed.groupBy("node").agg(F.min("id").alias("first"), F.count("*").alias("copies")), "duplicate-nodes")
 
-    bands = rows.select("node", word_hashes(F.col("text")).alias("h")).mapInArrow(_bands, "node binary, bands array<long>")
-    spread = saved(bands.select("node", F.explode("bands").alias("band")).distinct(), "duplicate-bands")
-    sizes = spread.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    shared = saved(spread.join(sizes, "band").join(nodes.select("node", "copies"), "node"), "duplicate-shared")
+    signed = rows.select("node", word_hashes(F.col("text")).alias("h")).mapInArrow(_bands, "node binary, bands array<long>")
+    met = saved(_with_leaders(signed.dropDuplicates(["node"])), "duplicate-leaders")
+    pairs = met.select(F.col("node").alias("b"), F.explode("leads").alias("a"))
 
-    wanted = shared.select("node").distinct().join(nodes, "node").select(F.col("first").alias("id"), "node")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select(F.col("first").alias("id"), "node")
     one = rows.alias("r").join(wanted.alias("w"), (F.col("r.node") == F.col("w.node")) & F.col("r.id").eqNullSafe(F.col("w.id"))).select("r.*")
     bodies = saved(one.select("node", word_hashes(F.col("text")).alias("h")).dropDuplicates(["node"]), "duplicate-texts")
 
-    few = shared.where(F.col("n") <= SMALL).select("band", "node")
-    pairs = few.select("band", F.col("node").alias("a")).join(few.select("band", F.col("node").alias("b")), "band").where("a < b")
-    crowds = shared.where(F.col("n") > SMALL).select("band", "node", "copies", F.col("node").alias("root"))
-    first = _with_leaders(crowds, [-F.col("copies"), *(F.xxhash64("node", F.lit(i)) for i in range(1, LEADERS))])
-    tried = saved(compared(pairs.select("a", "b").unionByName(first).distinct(), bodies), "duplicate-pairs")
-    classes = _joined_crowds(tried, crowds.select("band", "node"), bodies)
+    alike = lambda pairs: saved(compared(pairs, bodies).where(F.col("alike") >= SIMILARITY).select("a", "b"), "duplicate-links")
+    links = alike(pairs)
+    classes = connected_components(links)
+    # In crowded bands, texts of different classes have met only leaders; their other possible links follow.
+    crowd = met.where("crowded").select("node").join(classes, "node", "left").select("node", F.coalesce("root", "node").alias("root"))
+    rest = alike(_sharing_rare_items(saved(crowd.join(bodies, "node"), "duplicate-crowds")))
+    if not rest.isEmpty():
+        classes = connected_components(classes.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(rest))
 
     rooted = nodes.join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = F.min(F.struct(F.col("first").isNull().alias("nameless"), "first", "node")).alias("least")

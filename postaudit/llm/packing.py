@@ -9,23 +9,17 @@ sum of squared fills until sequences run empty.
 
 from __future__ import annotations
 
-import sys
 import zlib
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postaudit.llm.bpe import encoder_for, slices, words
-from postaudit.llm.frames import saved
-
-# Executors get this module's code with the job and need no install of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from postaudit.llm.frames import saved, ship_package
 
 GROUP = 4000
 
@@ -36,6 +30,7 @@ def cut_documents(docs: DataFrame, vocabulary: str, row_id: str = "doc_id", text
     Only documents longer than ``length`` are cut; their first piece takes the
     remainder. Null and empty texts are one piece that holds ``end`` alone.
     """
+    ship_package(docs.sparkSession)
     names = [row_id, "piece", "start", "length", "ids_crc32"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,6 +78,20 @@ def best_fit(sizes: list[int], length: int) -> list[list[int]]:
     return bins
 
 
+def offers(size: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Every total length, ascending, that one or two of the documents ``own`` have, and documents that have it."""
+    lengths, one = np.unique(size[own], return_index=True)
+    # The last document of each length, which is another one if there are several.
+    other = len(own) - 1 - np.unique(size[own][::-1], return_index=True)[1]
+    i, j = np.triu_indices(len(lengths))
+    first, second = one[i], np.where(i == j, other[i], one[j])
+    two = first != second
+    totals = np.concatenate([lengths, (lengths[i] + lengths[j])[two]])
+    gifts = [own[[k]] for k in one] + [own[[a, b]] for a, b in zip(first[two], second[two], strict=True)]
+    given, at = np.unique(totals, return_index=True)
+    return given, [gifts[k] for k in at]
+
+
 def improve(bins: list[list[int]], sizes: list[int], length: int) -> list[list[int]]:
     """Empty underfull bins by local search.
 
@@ -105,16 +114,14 @@ def improve(bins: list[list[int]], sizes: list[int], length: int) -> list[list[i
         # A taker gives nothing back, or one of its documents.
         back = np.concatenate([np.zeros(len(movers), np.int64), size[swaps]])
         most = back + length - fill[np.concatenate([movers, home[swaps]])]
-        best, chosen = 0, None
-        for gift in [*((i,) for i in own), *combinations(own[:32], 2)]:
-            given = size[list(gift)].sum()
-            gain = np.where((back < given) & (given <= most), given - back, 0)
-            at = int(gain.argmax()) if len(gain) else 0
-            if len(gain) and gain[at] > best:
-                best, chosen = int(gain[at]), (list(gift), at)
-        if chosen is None:
+        given, gifts = offers(size, own)
+        # The largest gift that fits gains most, if it is more than what comes back.
+        choice = np.searchsorted(given, most, "right") - 1
+        gain = np.where(choice >= 0, given[choice] - back, 0)
+        at = int(gain.argmax()) if len(gain) else 0
+        if not len(gain) or gain[at] <= 0:
             return False
-        gift, at = chosen
+        best, gift = int(gain[at]), gifts[choice[at]]
         taker = movers[at] if at < len(movers) else home[swaps[at - len(movers)]]
         if at >= len(movers):
             home[swaps[at - len(movers)]] = giver
@@ -138,6 +145,7 @@ def pack(pieces: DataFrame, length: int = 1024) -> DataFrame:
 
     Every row is kept, repeated ones too. Rows need a ``length`` from 1 to ``length``.
     """
+    ship_package(pieces.sparkSession)
     pieces = saved(pieces, "pieces")
     groups = max(1, -(-pieces.count() // GROUP))
     spot = F.pmod(F.xxhash64(*pieces.columns), F.lit(groups)).cast("long")

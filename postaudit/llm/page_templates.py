@@ -14,22 +14,17 @@ from __future__ import annotations
 import hashlib
 import html
 import re
-import sys
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postaudit.llm.frames import saved, without
+from postaudit.llm.frames import saved, ship_package, without
 from postaudit.llm.url_rules import host_of
 
-# Executors get this module's code with the job and need no install of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
@@ -233,6 +228,7 @@ def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "ur
     host share one template. Whole pages are read; repeated rows are kept; a column
     called main_text is replaced.
     """
+    ship_package(pages.sparkSession)
     rows = without(pages, "main_text").select(
         F.struct("*").alias("row"), host_of(F.coalesce(F.col(url), F.lit(""))).alias("host"),
         F.xxhash64(page_id, page).alias("page_hash"), F.coalesce(F.col(page), F.lit("")).alias("html"),

@@ -9,20 +9,15 @@ every whole text once, without a shuffle.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postaudit.llm.frames import without
-
-# Executors get this module's code with the job and need no install of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from postaudit.llm.frames import ship_package, without
 
 MAX_ROWS = 20_000
 MAX_FEATURES = 4096
@@ -107,6 +102,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, row_id: str = "doc_id", t
     Null labels are left out; null texts count as empty. Without labels of both
     kinds, every text scores the share of toxic labels (one half if there are none).
     """
+    ship_package(docs.sparkSession)
     marks = labels.where("toxic is not null").groupBy(row_id).agg(F.max("toxic").cast("int").alias("toxic"))
     chosen = marks.orderBy(F.xxhash64(row_id, F.lit(seed)), row_id).limit(MAX_ROWS)
     # At most MAX_ROWS short rows, so it may go to every task.
@@ -160,6 +156,7 @@ def _grouped(key: np.ndarray, value: np.ndarray) -> tuple[list[int], list[np.nda
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """``docs`` with ``score``, the probability of being toxic; empty and null texts get one too. An old score column is replaced."""
+    ship_package(docs.sparkSession)
 
     @F.pandas_udf("double")
     def score(body: pd.Series) -> pd.Series:

@@ -9,16 +9,13 @@ on an estimate.
 
 from __future__ import annotations
 
-import sys
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Executors get this module's code with the job and need no install of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from postaudit.llm.frames import ship_package
 
 QUERY_BLOCK = 2048
 ROW_BLOCK = 4096
@@ -78,6 +75,7 @@ def search(vectors: DataFrame, is_query: Column, k: int = 5, row_id: str = "vec_
     vectors with null, NaN or infinite components take no part. Shorter vectors
     count as padded with zeros. Scores must fit a long.
     """
+    ship_package(vectors.sparkSession)
     v = F.col(vector)
     bad = F.exists(v, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     usable = vectors.where(v.isNotNull() & F.col(row_id).isNotNull()).where(~bad).select(

@@ -1,15 +1,19 @@
 """Document operators against brute force, exact round trips and held-out labels, on rows made up here."""
 
 import collections
+import itertools
 import os
 import random
 import re
+import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from postaudit.llm import bpe, decision_lists, near_duplicates, packing, private_data, sharding, toxicity
+from postaudit.llm.frames import ship_package
 from postaudit.llm.jobs import vocabulary_file
 
 ODD = [
@@ -124,6 +128,22 @@ def test_tokens_and_decoded_text_are_the_tokenizers(odd):
     for i, text in enumerate(ODD):
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids
         assert rows[i] == (b"".join(x.to_bytes(4, "little") for x in ids), len(ids), text or "")
+    both = bpe.round_trip(odd.withColumn("ids", F.lit("old")), vocabulary)
+    assert both.columns == [*odd.columns, "ids", "n_tokens", "decoded"] and by_id(both, "ids", "n_tokens", "decoded") == rows
+    assert bpe.round_trip(odd.limit(0), vocabulary).isEmpty()
+
+
+def test_tasks_of_one_process_share_an_encoder(spark):
+    vocabulary = bpe.read_vocabulary(vocabulary_file())
+    ship_package(spark)
+
+    @F.udf("string")
+    def encoder(_):
+        return f"{os.getpid()} {id(bpe.encoder_for(vocabulary))}"
+
+    rows = spark.range(0, 40, 1, 40).select(encoder("id").alias("e")).collect() + spark.range(0, 40, 1, 40).select(encoder("id").alias("e")).collect()
+    found = {r.e for r in rows}
+    assert len(found) == len({e.split()[0] for e in found})
 
 
 def test_packing_places_every_token_once(odd):
@@ -137,6 +157,15 @@ def test_packing_places_every_token_once(odd):
         ends = [0, *(o + n for o, n in place)]
         assert [o for o, _ in place] == ends[:-1] and ends[-1] <= 64
     assert {r.doc_id for r in rows} == set(range(len(ODD)))
+    tokenizer = Tokenizer.from_str(vocabulary)
+    pieces = {(r.doc_id, r.piece): (r.start, r.length, r.ids_crc32) for r in rows}
+    for i, text in enumerate(ODD):
+        ids, start = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], 0
+        for piece in range(-(-len(ids) // 64)):
+            own = ids[start : start + (64 if piece else len(ids) % 64 or 64)]
+            assert pieces.pop((i, piece)) == (start, len(own), zlib.crc32(b"".join(x.to_bytes(4, "little") for x in own)))
+            start += len(own)
+    assert not pieces
     assert packing.pack(packing.cut_documents(odd.limit(0), vocabulary)).isEmpty()
 
 
@@ -145,6 +174,15 @@ def test_local_search_empties_a_bin():
     assert len(packing.improve([[0, 2], [1, 3], [4]], sizes, 10)) == 2
 
 
+def test_every_pair_of_a_bin_is_offered():
+    rng = random.Random(9)
+    size = np.array([rng.randint(1, 30) for _ in range(100)])
+    own = np.array(rng.sample(range(100), 60))
+    given, gifts = packing.offers(size, own)
+    assert given.tolist() == sorted({size[i] for i in own} | {size[i] + size[j] for i, j in itertools.combinations(own, 2)})
+    assert all(size[g].sum() == n and len(set(g)) == len(g) and set(g) <= set(own) for n, g in zip(given, gifts))
+
+
 def shingles(text):
     words = (text or "").lower().split()
     return collections.Counter(tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))) if words else collections.Counter()
