@@ -45,10 +45,10 @@ def find_private_data(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     scanned = saved(private_data.scan(docs).drop("text"), "private-data")
     found = private_data.add_spans(scanned, private_data.train(scanned))
-    count = lambda k: F.size(F.filter("base", lambda s: s["kind"] == private_data.KINDS.index(k))).cast("long").alias(f"n_{k}")
+    count = lambda k: F.size(F.filter("spans", lambda s: s["kind"] == private_data.KINDS.index(k))).cast("long").alias(f"n_{k}")
     return found.select(
         "doc_id", *map(count, private_data.PATTERNS), F.sha2(private_data.spans_text(F.col("base")), 256).alias("base_sha256"),
-        private_data.spans_text(F.col("spans")).alias("spans"),
+        private_data.spans_text(F.col("spans")).alias("spans"), count("secret"), F.size("spans").cast("long").alias("n_private"),
     )
 
 

@@ -25,7 +25,7 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 20, 6
 #: Texts that every other text of a shared band is compared with. One more than these still means all pairs.
-LEADERS = 5
+LEADERS = 12
 #: Counters for how common shingles are; more shingles share a counter in a larger corpus.
 COUNTERS = 1 << 18
 

@@ -19,7 +19,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postaudit.llm.frames import saved, ship_package, without
@@ -27,7 +27,8 @@ from postaudit.llm.url_rules import host_of
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
+    # Only after an equals sign does a quote open a value; elsewhere it is part of the tag like any other character.
+    r"|<(/?)([a-zA-Z][\w:-]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)>|<[!?][^>]*>",
     re.S | re.I,
 )
 ROLE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
@@ -36,20 +37,20 @@ BLOCKS = set(
     "address article aside blockquote body dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "header hr html li main nav ol option p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-#: Elements and whole class, id or role names of page parts that are not article text.
+#: Elements of page parts that are not article text, and words in the class, id or role names of such parts.
 ASIDE_TAGS = set("nav header footer aside form head menu dialog select button iframe object".split())
 ASIDE_WORDS = set(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
     "form header login masthead menu nav navbar navigation newsletter notice notices pagination popup promo related replies "
-    "search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget "
-    "comment-list comments-area cookie-banner cookie-notice disqus_thread main-navigation related-posts share-buttons site-footer "
-    "site-header widget-area".split()
+    "search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Names that begin so tell what a page has or lacks, as in has-sidebar.
+LAYOUT_WORDS = set("has is no with without".split())
 
 
 #: Number of what is around a page's outermost elements.
 ROOT = 0
-#: A template shows on this many pages or more.
+#: A template shows on pages with this many different stories or more.
 FEWEST = 5
 
 
@@ -67,7 +68,11 @@ def is_aside(label: str, in_article: bool) -> bool:
     if name in ("html", "body", "main", "article"):
         return False
     # An article's own header holds its title.
-    return (name in ASIDE_TAGS and not (in_article and name == "header")) or not ASIDE_WORDS.isdisjoint(roles)
+    own = {"header"} if in_article else set()
+    if name in ASIDE_TAGS - own:
+        return True
+    parts = (re.split("[-_]+", r) for r in roles)
+    return any(p[0] not in LAYOUT_WORDS and not (ASIDE_WORDS - own).isdisjoint(p) for p in parts)
 
 
 @lru_cache(65536)
@@ -92,6 +97,9 @@ def read_page(page: str, spared: frozenset[int] = frozenset()) -> tuple[list[tup
     elements = [(ROOT, ROOT)]
     # Name, number, position of the innermost aside around it, part of the page, position of an article inside that aside.
     stack: list[tuple[str, int, int, str, int]] = [("", ROOT, 0, "rest", 0)]
+    # How many elements of each name are open, and where in the stack the blocks are.
+    opened: Counter[str] = Counter()
+    blocks: list[int] = []
     asides: dict[int, tuple[int, bool]] = {0: (0, True)}
     unseen: Counter[tuple[int, int]] = Counter()
     plain = True
@@ -105,6 +113,13 @@ def read_page(page: str, spared: frozenset[int] = frozenset()) -> tuple[list[tup
             lines.append((*first, text))
         words.clear()
 
+    def close() -> str:
+        name = stack.pop()[0]
+        opened[name] -= 1
+        if blocks and blocks[-1] == len(stack):
+            blocks.pop()
+        return name
+
     def add(text: str) -> None:
         nonlocal first
         _, element, aside, part, article = stack[-1]
@@ -127,10 +142,9 @@ def read_page(page: str, spared: frozenset[int] = frozenset()) -> tuple[list[tup
         elif name == "br" and words:
             words.append(" ")
         if not m[2]:
-            if name in BLOCKS:
-                above = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] in BLOCKS), 0)
-                if stack[above][0] == "p":
-                    del stack[above:]
+            if name in BLOCKS and blocks and stack[blocks[-1]][0] == "p":
+                while close() != "p":
+                    pass
             _, outer, aside, part, article = stack[-1]
             label = label_of(name, m[4]) if m[4] else name
             here = len(elements)
@@ -147,9 +161,12 @@ def read_page(page: str, spared: frozenset[int] = frozenset()) -> tuple[list[tup
             if here not in spared and is_aside(label, part in ("article", "main")):
                 asides[here] = aside, asides[aside][1] and (name == "form" or name not in ASIDE_TAGS)
                 aside, article = here, 0
+            opened[name] += 1
+            if name in BLOCKS:
+                blocks.append(len(stack))
             stack.append((name, elements[-1][0], aside, part, article))
-        elif any(x[0] == name for x in stack):
-            while stack.pop()[0] != name:
+        elif opened[name]:
+            while close() != name:
                 pass
     add(page[at:])
     end_line()
@@ -178,21 +195,26 @@ def main_text(page: str, template: set[int]) -> str:
 def deduce_templates(pages: DataFrame) -> DataFrame:
     """``(host, template)`` from ``pages(host, page_hash, html)``: the numbers of each host's template lines.
 
-    Hosts with fewer than ``FEWEST`` pages have none: what their pages share may as well be their articles.
+    A template line stands on half of the host's pages and beside half of its stories, of which there are
+    ``FEWEST`` or more; so many copies of one page have none of their text taken away. A page's story is told
+    by its longest line. Stories are counted by a bit each of a 63-bit map, so the counts of both sides stop there.
     """
 
     def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
+            # Fingerprint of the pages' hashes and counts, number of pages, map of stories.
             table: dict[tuple[str, int, int, bool], list[int]] = {}
             for host, key, page in zip(rows["host"], rows["page_hash"], rows["html"], strict=True):
                 lines, elements = read_page(page)
+                story = 1 << inner_id(0, max((text for _, text in lines), key=lambda t: (len(t), t), default="")) % 63
                 found = Counter((*e, False) for e in elements)
                 found.update((inner_id(element, "=" + text), element, True) for element, text in lines)
                 for token, n in found.items():
-                    t = table.setdefault((host, *token), [0, 0])
+                    t = table.setdefault((host, *token), [0, 0, 0])
                     t[0] ^= (key * (2 * n + 1)) & 0x7FFFFFFFFFFFFFFF
                     t[1] += 1
-            yield pd.DataFrame([(*k, *v) for k, v in table.items()], columns=["host", "token", "outer", "line", "vector", "pages"])
+                    t[2] |= story
+            yield pd.DataFrame([(*k, *v) for k, v in table.items()], columns=["host", "token", "outer", "line", "vector", "pages", "stories"])
 
     def nest(tokens: pd.DataFrame) -> pd.DataFrame:
         classes = list(zip(tokens["vector"], tokens["pages"], strict=True))
@@ -211,14 +233,15 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
 
     tokens = (
         pages.select("host", "page_hash", "html")
-        .mapInPandas(tally, "host string, token long, outer long, line boolean, vector long, pages long")
+        .mapInPandas(tally, "host string, token long, outer long, line boolean, vector long, pages long, stories long")
         .groupBy("host", "token", "outer", "line")
-        .agg(F.bit_xor("vector").alias("vector"), F.sum("pages").alias("pages"))
-        .where(F.col("pages") >= FEWEST)
+        .agg(F.bit_xor("vector").alias("vector"), F.sum("pages").alias("pages"), F.bit_count(F.bit_or("stories")).alias("stories"))
+        .where(F.col("stories") >= FEWEST)
     )
-    # Every page has the root, so the most pages are all pages. What half of them share is few tokens a host.
-    common = tokens.withColumn("most", F.max("pages").over(Window.partitionBy("host"))).where("pages * 2 >= most")
-    return common.drop("most").groupBy("host").applyInPandas(nest, "host string, template array<long>")
+    # Every page has the root, so its counts are those of the host. What half of the pages share is few tokens a host.
+    root = tokens.where(F.col("token") == ROOT).select("host", F.col("pages").alias("all_pages"), F.col("stories").alias("all_stories"))
+    common = tokens.join(root, "host").where("pages * 2 >= all_pages and stories * 2 >= all_stories")
+    return common.select("host", "token", "outer", "line", "vector", "pages").groupBy("host").applyInPandas(nest, "host string, template array<long>")
 
 
 def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:

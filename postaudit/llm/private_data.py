@@ -33,11 +33,20 @@ KEY_NAMES = (
 ).split()
 #: A key name as the last words of a name in any common spelling, up to the sign that assigns a value.
 KEY = rf"(?:(?<![A-Za-z])|(?<=[a-z])(?=[A-Z]))(?i:{'|'.join(KEY_NAMES).replace('_', '[_-]?')})[\"']? ?[=:]"
+#: Names that prose uses as well, as in "the secret: practice".
+PROSE_NAMES = "secret token auth credential bearer session".split()
 _STRING = r"(?=[A-Za-z_/+-]*+[0-9])[A-Za-z0-9_/+-]{8,}+"
-#: Any value after a key name, and any string of eight characters or more with a digit, with the name it is assigned to if there is one.
+_VALUE = r"[^\s\"'<>]*[^\s\"'<>.,;:!?)\]}]"
+#: After a colon without quotes, only a value that is no plain word counts; after a name that prose uses, only a long one with a digit.
+_UNUSUAL = (
+    rf"(?:(?<!(?i:{'|'.join(PROSE_NAMES)}) ?: ?)(?=[^\s\"'<>]*(?:[0-9#$%&*+=@^_~|\\/]|[a-z][A-Z]))|(?=[^\s\"'<>0-9]*[0-9])(?=[^\s\"'<>]{{8}}))"
+)
+#: A value after a key name, and any string of eight characters or more with a digit, with the name it is assigned to if there is one.
 CANDIDATE = (
-    rf"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{{2,}}+[\"']? ?[=:](?<={KEY}) ?"
-    r"(?:\"[^\"\n]++(?=\")|'[^'\n]++(?=')|[\"']?[^\s\"'<>]*[^\s\"'<>.,;:!?)\]}])"
+    rf"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{{2,}}+(?:"
+    # name=value, "name": "value" and the like hold any value.
+    rf"[\"']? ?=(?<={KEY}) ?(?:\"[^\"\n]++(?=\")|'[^'\n]++(?=')|[\"']?{_VALUE})|[\"'] ?:(?<={KEY}) ?(?:\"[^\"\n]++(?=\")|'[^'\n]++(?=')|{_VALUE})"
+    rf"| ?:(?<={KEY}) ?(?:\"[^\"\s]++(?=\")|'[^'\s]++(?=')|{_UNUSUAL}{_VALUE}))"
     rf"|(?<![A-Za-z0-9_])[A-Za-z_]{{2,24}}+ ?[=:] ?[\"']?{_STRING}|(?<![A-Za-z0-9_/+-]){_STRING}"
 )
 

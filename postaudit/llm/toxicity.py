@@ -100,7 +100,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, row_id: str = "doc_id", t
 
     Of more than ``MAX_ROWS`` labels, the ones with the smallest hashes are taken.
     Null labels are left out; null texts count as empty. Without labels of both
-    kinds, every text scores the share of toxic labels (one half if there are none).
+    kinds or texts to go with them, every text scores the share of toxic labels (one half if there are none).
     """
     ship_package(docs.sparkSession)
     marks = labels.where("toxic is not null").groupBy(row_id).agg(F.max("toxic").cast("int").alias("toxic"))
@@ -144,6 +144,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, row_id: str = "doc_id", t
             yield pd.DataFrame({"toxic": batch["toxic"], "held": held})
 
     sample = rows.mapInPandas(present, "toxic int, held binary").toPandas()
+    if sample.empty:
+        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), float(np.log(kinds[1] / kinds[0])))
     order = sample.sort_values(["toxic", "held"], kind="stable")
     weights, bias = _fit([np.frombuffer(x, np.int16) for x in order["held"]], order["toxic"].to_numpy(float), ratios)
     return ToxicityModel(features, weights * ratios, bias)

@@ -35,10 +35,13 @@ def path_of(url: Column) -> Column:
 
 
 def canonical(url: Column) -> Column:
-    """The address that the usual redirects lead to: no scheme, www. or m. label, query, fragment, index page or end slash."""
+    """The address that the usual redirects lead to: no scheme, www. or m. label, fragment, index page or end slash.
+
+    The query stays, as it may name the page.
+    """
     host = F.regexp_replace(host_of(url), r"^(?:www|m)\.(?=[^.]+\.)", "")
     path = F.regexp_replace(path_of(url), r"(?:/index)?(?:\.html?)?/*$", "")
-    return F.concat(host, path)
+    return F.concat(host, path, F.regexp_extract(_after_scheme(url), r"^[^?#]*(\?[^#]+)", 1))
 
 
 def resolved(link: Column, url: Column) -> Column:

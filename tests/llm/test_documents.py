@@ -121,6 +121,20 @@ def test_short_secrets_and_those_without_digits_are_masked(spark):
     assert all(masked[i][0] == texts[i] for i in range(len(secrets), len(texts)))
 
 
+def test_prose_about_secrets_is_left_alone(spark):
+    prose = [
+        "Session: Welcome everyone to the talk.", "The secret: practice daily and rest.", "Password: required", "He got a token: gratitude.", "Session 3: Questions",
+        "Bearer: none. Session: 10:30 to noon", "A pin: small and round",
+    ]
+    # Credentials made up for this test.
+    secrets = ["password: Summer2024", "secret=practice", "token: abcdefghijklmnop42", '"secret": "open sesame"']
+    texts = [f"before {s} after" for s in secrets] + prose
+    scanned = private_data.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    masked = by_id(private_data.mask(private_data.add_spans(scanned, private_data.train(scanned))), "text")
+    assert [masked[i][0] for i in range(len(secrets), len(texts))] == prose
+    assert all("[SECRET]" in masked[i][0] for i in range(len(secrets)))
+
+
 def test_tokens_and_decoded_text_are_the_tokenizers(odd):
     vocabulary = bpe.read_vocabulary(vocabulary_file())
     tokenizer = Tokenizer.from_str(vocabulary)

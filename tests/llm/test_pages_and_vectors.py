@@ -1,5 +1,7 @@
 """Page text, url rules, components and vector search against expected results, on rows made up here."""
 
+import time
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -95,3 +97,41 @@ def test_nearest_vectors_equal_brute_force(spark):
         want += [(q, rank, i, scores[i]) for rank, i in enumerate(best, 1)]
     assert sorted(got) == sorted(want)
     assert search(spark.createDataFrame([], "vec_id long, embedding array<double>"), F.lit(True)).isEmpty()
+
+
+def test_stray_quotes_belong_to_their_tag():
+    tags = ['<p title="5" wide">', "<a title=it's href=/x>", "<p class='a>b'>", '<p data-x = "a > b">', "<p '>"]
+    for tag in tags:
+        assert main_text(f"<article>{tag}The story.</article>", set()) == "The story.", tag
+    assert main_text("<article><p>2 < 3, and <3 too</article>", set()) == "2 < 3, and <3 too"
+
+
+def test_words_of_compound_names_tell_asides():
+    names = ["comments-section", "comment-body", "sidebar-inner", "ad-slot", "site_footer", "user-comments", "cookie-banner-2"]
+    for name in names:
+        assert main_text(f"<main><p>The story.</p><div class='x {name}'>Aside</div></main>", set()) == "The story.", name
+    for name in ["entry-header", "has-comments", "leader", "without-ads", "adapted"]:
+        assert main_text(f"<main><div class='{name}'>Title</div><p>The story.</p></main>", set()) == "Title\nThe story.", name
+
+
+def test_broken_markup_takes_linear_time():
+    start = time.process_time()
+    text = main_text("<article>" + "<b>a</i>" * 130_000 + "</article>", set())
+    assert text == "a" * 130_000 and time.process_time() - start < 20
+
+
+def test_copies_of_one_story_keep_their_text(spark):
+    story = "<h1>One story</h1><p>First paragraph of it.</p><p>Second paragraph, which is longer.</p>"
+    rows = [(i, "http://copies.org/x", page(story if i < 6 else f"<h1>Story {i}</h1><p>Another text, number {i}, that is long enough.</p>")) for i in range(10)]
+    got = {r.page_id: r.main_text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert {got[i] for i in range(6)} == {"One story\nFirst paragraph of it.\nSecond paragraph, which is longer."}
+
+
+def test_queries_name_different_pages(spark):
+    rows = [(i, f"http://forum.org/topic.php?id={i}", '<link rel="canonical" href="http://shop.net/es/1">' if i == 1 else "") for i in range(1, 4)]
+    rows += [(4, "https://www.forum.org/topic.php?id=1#last", "")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.verdict for r in judge_urls(pages, page_links(pages), RULES).collect()} == {1: "block", 2: "allow", 3: "allow", 4: "block"}
+    clash = judge_urls(pages.withColumn("Verdict", F.lit("old")).withColumn("row", F.lit(1)), page_links(pages), RULES)
+    assert clash.columns == ["page_id", "url", "html", "row", "host", "path", "rule", "verdict"]
+    assert judge_urls(pages.limit(0), page_links(pages.limit(0)), RULES).isEmpty()
