@@ -143,10 +143,11 @@ def compared(pairs: DataFrame, bodies: DataFrame) -> DataFrame:
 
 
 def _with_leaders(nodes: DataFrame) -> DataFrame:
-    """``(node, leads, crowded)``: which texts each of ``nodes(node, bands)`` is compared with.
+    """``(node, leads, shared, crowded)``: which texts each of ``nodes(node, bands)`` is compared with.
 
-    A band's leaders are its smallest nodes. A text meets those before it, and is
-    ``crowded`` if a band of its own has texts that are compared with leaders only.
+    A band's leaders are its smallest nodes. A text meets those before it. It is
+    ``shared`` if a band of its own has another text, and ``crowded`` if one has texts
+    that are compared with leaders only.
     Bands with a single text stay in the joins, so that their size does not depend on
     how many texts are alike.
     """
@@ -156,8 +157,10 @@ def _with_leaders(nodes: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list("node")).alias("leads"), (F.count("*") == LEADERS + 2).alias("crowded")
     )
     met = spread.join(first.select("band", F.slice("leads", 1, LEADERS).alias("leads"), "crowded"), "band")
-    met = met.groupBy("node").agg(F.flatten(F.collect_list("leads")).alias("leads"), F.max("crowded").alias("crowded"))
-    return met.select("node", F.filter(F.array_distinct("leads"), lambda lead: lead < F.col("node")).alias("leads"), "crowded")
+    met = met.groupBy("node").agg(
+        F.flatten(F.collect_list("leads")).alias("leads"), F.max(F.size("leads") > 1).alias("shared"), F.max("crowded").alias("crowded")
+    )
+    return met.select("node", F.filter(F.array_distinct("leads"), lambda lead: lead < F.col("node")).alias("leads"), "shared", "crowded")
 
 
 def _items(texts: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
@@ -257,7 +260,7 @@ def _classes(docs: DataFrame, row_id: str, text: str) -> tuple[DataFrame, DataFr
     met = saved(_with_leaders(signed.dropDuplicates(["node"])), "duplicate-leaders")
     pairs = met.select(F.col("node").alias("b"), F.explode("leads").alias("a"))
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select(F.col("first").alias("id"), "node")
+    wanted = met.where("shared").select("node").join(nodes, "node").select(F.col("first").alias("id"), "node")
     one = rows.alias("r").join(wanted.alias("w"), (F.col("r.node") == F.col("w.node")) & F.col("r.id").eqNullSafe(F.col("w.id"))).select("r.*")
     bodies = saved(one.select("node", word_hashes(F.col("text")).alias("h")).dropDuplicates(["node"]), "duplicate-texts")
 
