@@ -117,14 +117,22 @@ def with_name_parts(files: DataFrame, path: str = "file_path") -> DataFrame:
     )
 
 
+#: Stands behind a body while it is parsed.
+_BODY_END = "end of landed body"
+
+
 def parse_documents(files: DataFrame, body: str = "body") -> DataFrame:
     """Add ``doc`` (the parsed VARIANT document, null when the body is not valid JSON) and ``readable``.
 
-    The parser ignores text after a document, so the body is read as the only element of an array.
+    The parser ignores text after a document, so the body is read as the first element of an
+    array, and the second one must be what was put behind it. Repeated keys are valid JSON;
+    the session setting that allows them is switched on.
     """
-    boxed = files.withColumn("_boxed", F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit("]"))))
-    first, second = (F.try_variant_get("_boxed", f"$[{i}]", "variant") for i in (0, 1))
-    return boxed.withColumn("doc", F.when(second.isNull(), first)).withColumn("readable", F.col("doc").isNotNull()).drop("_boxed")
+    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    boxed = files.withColumn("_boxed", F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit(f', "{_BODY_END}"]'))))
+    whole = F.try_variant_get("_boxed", "$[1]", "string") == _BODY_END
+    doc = F.when(whole, F.try_variant_get("_boxed", "$[0]", "variant"))
+    return boxed.withColumn("doc", doc).withColumn("readable", F.col("doc").isNotNull()).drop("_boxed")
 
 
 def results_array(doc: str | Column = "doc") -> Column:
@@ -187,7 +195,8 @@ def flatten(recs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     parsed = iso_instant(text)
     cols["search_category"] = F.col("search_category")
     cols["created"] = parsed
-    cols["source_page"] = F.concat(F.lit("p"), F.col("page_number").cast("string"))
+    # The digits as they stand in the name, leading zeros included.
+    cols["source_page"] = F.concat(F.lit("p"), F.regexp_extract("file_path", PAGE_FILE_PATTERN, 2))
     cols["extracted_at"] = F.col("run_at")
     out = recs.select(
         *keep,

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from postaudit.plans import ingest as I
 from postaudit.plans import structure as S
+from postaudit.sources import landing
 from postaudit.sources.landing import PROFILED_PATHS
 from postaudit.sources.page_table import PageTable
 from postaudit.sources.raw_table import LoadError, read_multi_run_table
@@ -258,3 +259,21 @@ def test_landing_folder_reads_like_the_table(spark, sf001, pf, scratch):
     assert got == sorted(zip(pf.file_path, pf.body))
     by_table = landing.inventory(I.page_files(spark, sf001))
     assert _sorted([tuple(r) for r in landing.inventory(folder).collect()]) == _sorted([tuple(r) for r in by_table.collect()])
+
+
+def test_only_whole_bodies_are_readable(spark):
+    bodies = {
+        '{"results":[]}': True, ' {"results": []}\n': True, '{"results":[]}]': False, '{"results":[]}] junk [': False, '{"results":[]} junk': False,
+        '{"results":[]}, {}': False, '{"count":1,"count":2,"results":[]}': True, "": False, '{"results":[': False,
+    }
+    files = spark.createDataFrame(list(bodies.items()), "body string, expected boolean")
+    got = {r.body: r.readable for r in landing.parse_documents(files).collect()}
+    assert got == bodies
+
+
+def test_page_labels_keep_their_digits(spark):
+    # A made-up page file whose name writes its page with a leading zero.
+    body = '{"results": [{"id": "1"}]}'
+    files = spark.createDataFrame([("landing/jobs_it-jobs_p03_20260706_061422.json", body)], "file_path string, body string")
+    row = landing.flatten(landing.records(landing.accepted_documents(files))).first()
+    assert row.source_page == "p03"
