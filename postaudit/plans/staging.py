@@ -17,7 +17,8 @@ from postaudit.functions.columns import ANNUAL_FLOOR, count_if, round_half_up
 from postaudit.operators import staging as C
 from postaudit.operators.quantiles import order_statistics
 from postaudit.session import new_output_dir
-from postaudit.sources.staging_store import StagingStore
+from postaudit.sources.committed import CommittedParts
+from postaudit.sources.schema import RAW_COLUMNS
 from postaudit.sources.tables import postings
 
 
@@ -65,25 +66,53 @@ def build_staging_table(spark: SparkSession, data_dir: str, target: str | None =
     return spark.read.parquet(target)
 
 
+class MergedRuns:
+    """The staging table over a folder of extraction runs, each merged whole or not at all.
+
+    A merge writes the first row of every id of its run and touches no other run, so
+    runs may come in any order and at the same time. A run that is already there
+    changes nothing. Test records are dropped on reading: an earlier run that comes
+    late can replace a test record or be replaced by one.
+    """
+
+    def __init__(self, spark: SparkSession, base: str):
+        self.spark = spark
+        self.runs = CommittedParts(base, "run")
+
+    def merge(self, batch: DataFrame, run: str) -> bool:
+        """Add one run's raw rows; returns False if the run was merged before."""
+        return self.runs.write(C.dedupe_first(batch.select(*RAW_COLUMNS)), run)
+
+    def staging(self) -> DataFrame | None:
+        """The staging table over all merged runs, or None before the first."""
+        rows = self.runs.read(self.spark)
+        return None if rows is None else C.build_staging(rows)
+
+
 def upsert_staging(spark: SparkSession, data_dir: str, base: str | None = None, at_once: int = 8, seed: int = 11) -> DataFrame:
-    """Merge the raw table into a staging store, one batch per extraction run, in mixed order and with a repeat.
+    """Merge the raw table into staging, one batch per extraction run, in mixed order and with a repeat.
 
     The table is first split by run in one pass, so that a merge reads its own
     batch only. Up to ``at_once`` batches are merged at the same time. The result
     equals a full rebuild over all runs.
     """
     split = new_output_dir(spark, "runs")
-    run = F.coalesce(F.unix_micros("extracted_at").cast("string"), F.lit("none"))
-    raw = postings(spark, data_dir).withColumn("run", run)
-    raw.repartition("run", F.pmod(F.xxhash64("id"), F.lit(4))).write.partitionBy("run").parquet(split)
+    raw = postings(spark, data_dir).withColumn("run", F.coalesce(F.unix_micros("extracted_at").cast("string"), F.lit("none")))
+    raw.hint("rebalance", "run").write.partitionBy("run").parquet(split)
     runs = sorted(r.run for r in spark.read.schema("run string").parquet(split).distinct().collect())
     random.Random(seed).shuffle(runs)
 
-    store = StagingStore(spark, base or new_output_dir(spark, "staging_store"))
+    merged = MergedRuns(spark, base or new_output_dir(spark, "merged_runs"))
     schema = raw.drop("run").schema
+
+    def merge(run: str) -> bool:
+        return merged.merge(spark.read.schema(schema).parquet(f"{split}/run={run}"), run)
+
     with ThreadPoolExecutor(at_once) as pool:
-        list(pool.map(lambda r: store.merge(spark.read.schema(schema).parquet(f"{split}/run={r}")), runs + runs[:1]))
-    result = store.staging()
+        list(pool.map(merge, runs))
+    for run in runs[:1]:
+        merge(run)
+    result = merged.staging()
     return result if result is not None else C.build_staging(raw)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 from postaudit.functions.columns import count_if, week_start
 from postaudit.session import new_output_dir
 from postaudit.sources.landing import accepted_name, run_time_of
-from postaudit.sources.page_table import PageTable
+from postaudit.sources.raw_table import RawTable
 from postaudit.sources.schema import RAW_COLUMNS, RAW_SCHEMA
 from postaudit.sources.tables import page_files
 from postaudit.streaming.sinks import BatchFolderSink
@@ -56,7 +56,7 @@ class LandedPagesStream:
     def __init__(self, spark: SparkSession, base: str, table: str | None = None):
         self.spark = spark
         self.base = base.rstrip("/")
-        self.table = PageTable(spark, table or f"{self.base}/landed")
+        self.table = RawTable(spark, table or f"{self.base}/landed")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         # A replayed batch brings files that the table holds already.
@@ -68,7 +68,7 @@ class LandedPagesStream:
 
     def raw(self) -> DataFrame:
         rows = self.table.postings()
-        return rows.select(*RAW_COLUMNS) if rows is not None else self.spark.createDataFrame([], POSTINGS_STREAM_SCHEMA)
+        return rows if rows is not None else self.spark.createDataFrame([], POSTINGS_STREAM_SCHEMA)
 
 
 def stream_landed_pages(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
@@ -88,7 +88,7 @@ def fill_shared_raw_table(spark: SparkSession, data_dir: str, base: str | None =
     files, run = page_files(spark, data_dir), F.unix_micros(run_time_of("file_path"))
     runs = files.where(accepted_name("file_path")).select(run.alias("run")).distinct().orderBy(F.desc("run")).limit(2).collect()
     latest, before = [*(r.run for r in runs), None, None][:2]
-    table = PageTable(spark, f"{base}/raw")
+    table = RawTable(spark, f"{base}/raw")
     source = f"{data_dir}/page_files.parque[t]"
     table.add(files.where(run < F.lit(before).cast("long")), "batch")
     table.add(files.where(run == F.lit(before).cast("long")), "append")

@@ -9,7 +9,8 @@ from postaudit.operators import analysis as A
 from postaudit.operators import profile as P
 from postaudit.operators import quality as Q
 from postaudit.operators import staging as C
-from postaudit.sources.raw_table import LoadError, write_raw_table
+from postaudit.plans.ingest import load_landed_pages_into
+from postaudit.sources.raw_table import LoadError, RawTable
 from postaudit.sources.schema import RAW_COLUMNS, RAW_SCHEMA, ContractError, enforce_contract
 
 RUN = datetime(2026, 7, 6, 15, 20, 32, tzinfo=timezone.utc)
@@ -122,17 +123,29 @@ def test_test_records_dropped_but_null_titles_kept(spark):
     assert sorted((r.title or "") for r in C.drop_test_records(df).collect()) == ["", "Analyst"]
 
 
-def test_contract_rejects_drift_and_refills(spark, scratch):
+def test_contract_rejects_drift(spark):
     df = rows(spark, {"title": "a"})
     with pytest.raises(ContractError, match="unexpected=\\['extra'\\]"):
         enforce_contract(df.withColumn("extra", F.lit(1)))
     with pytest.raises(ContractError, match="missing=\\['title'\\]"):
         enforce_contract(df.drop("title"))
+
+
+def page(spark, *ids):
+    """A made-up page file holding one posting per id."""
+    body = '{"results": [' + ", ".join(f'{{"id": "{i}"}}' for i in ids) + "]}"
+    return spark.createDataFrame(
+        [("landing/jobs_it-jobs_p1_20260706_061422.json", body, None)], "file_path string, body string, landed_at timestamp"
+    )
+
+
+def test_a_filled_table_is_only_replaced_by_a_reload(spark, scratch):
     target = f"{scratch}/raw"
-    assert write_raw_table(df, target) == 1
+    assert load_landed_pages_into(page(spark, 1), target) == 1
     with pytest.raises(LoadError):
-        write_raw_table(df, target)
-    assert write_raw_table(df.union(df), target, mode="reload") == 2
+        load_landed_pages_into(page(spark, 2, 3), target)
+    assert load_landed_pages_into(page(spark, 2, 3), target, mode="reload") == 2
+    assert sorted(r.id for r in RawTable(spark, target).postings().collect()) == ["2", "3"]
 
 
 def test_degenerate_inputs_give_nulls(spark):
@@ -147,4 +160,4 @@ def test_load_refuses_a_folder_holding_another_table(spark, scratch):
     df = rows(spark, {"title": "a"})
     df.write.parquet(f"{scratch}/plain")
     with pytest.raises(LoadError):
-        write_raw_table(df, f"{scratch}/plain")
+        load_landed_pages_into(page(spark, 1), f"{scratch}/plain")

@@ -11,8 +11,7 @@ from postaudit.plans import ingest as I
 from postaudit.plans import structure as S
 from postaudit.sources import landing
 from postaudit.sources.landing import PROFILED_PATHS
-from postaudit.sources.page_table import PageTable
-from postaudit.sources.raw_table import LoadError, read_multi_run_table
+from postaudit.sources.raw_table import LoadError, RawTable
 from postaudit.sources.schema import RAW_COLUMNS
 from tests import landing_model as M
 from tests.oracle import assert_same, duck
@@ -183,9 +182,7 @@ def test_load_landed_pages_round_trip(spark, sf0001, scratch):
     assert df.columns == RAW_COLUMNS
     want = _model_rows(pd.read_parquet(f"{sf0001}/page_files.parquet"))
     assert _sorted([tuple(r) for r in df.collect()]) == _sorted(want)
-    from postaudit.sources.raw_table import read_raw_table
-
-    comments = {f.name: f.metadata.get("comment") for f in read_raw_table(spark, target).schema.fields}
+    comments = {f.name: f.metadata.get("comment") for f in RawTable(spark, target).postings().schema.fields}
     assert all(comments[c] for c in RAW_COLUMNS)
     with pytest.raises(LoadError):
         I.load_landed_pages(spark, sf0001, target=target)
@@ -197,9 +194,7 @@ def test_load_landed_pages_fails_on_bad_created(spark, sf001, scratch):
         I.load_landed_pages(spark, sf001, target=f"{scratch}/raw")
     from postaudit.sources.tables import read_parquet_or_none
 
-    from postaudit.sources.raw_table import read_raw_table
-
-    assert read_parquet_or_none(spark, f"{scratch}/raw") is None and read_raw_table(spark, f"{scratch}/raw") is None
+    assert read_parquet_or_none(spark, f"{scratch}/raw") is None and RawTable(spark, f"{scratch}/raw").postings() is None
 
 
 def test_quarantine_laws(spark, data_root, scratch, pf_big):
@@ -213,7 +208,7 @@ def test_quarantine_laws(spark, data_root, scratch, pf_big):
     accepted = [f for f in M.files(pf_big) if f[1] is not None]
     unreadable = [f for f in accepted if f[2] is M.MISSING]
     assert report.quarantined_files == len(unreadable)
-    assert {r.file_path for r in PageTable(spark, f"{scratch}/raw").bad_files().collect()} == {f[0] for f in unreadable}
+    assert {r.file_path for r in RawTable(spark, f"{scratch}/raw").bad_files().collect()} == {f[0] for f in unreadable}
     assert rows.count() == report.loaded
     again, same = I.ingest_with_quarantine(I.page_files(spark, folder), f"{scratch}/raw")
     assert same == report and again.count() == report.loaded
@@ -229,7 +224,22 @@ def test_incremental_runs_in_any_order_equal_full_load(spark, sf0001, scratch):
     with pytest.raises(LoadError):
         I.load_run_into(files, table, runs[0])
     full = [tuple(r) for r in I.landed_postings(files).collect()]
-    assert _sorted([tuple(r) for r in read_multi_run_table(spark, table).collect()]) == _sorted(full)
+    assert _sorted([tuple(r) for r in RawTable(spark, table).postings().collect()]) == _sorted(full)
+
+
+def test_all_loaders_share_one_table(spark, sf0001, scratch):
+    files, table = I.page_files(spark, sf0001), f"{scratch}/raw"
+    runs = sorted(r[0] for r in I.landing_inventory(spark, sf0001).where("accepted").select("run_at").distinct().collect())
+    I.load_run_into(files, table, runs[-1])
+    with pytest.raises(LoadError):
+        I.load_landed_pages_into(files, table)
+    _, report = I.ingest_with_quarantine(files, table)
+    full = I.landed_postings(files)
+    assert report.loaded == full.count() == RawTable(spark, table).postings().count()
+    assert I.load_landed_pages_into(files, table, mode="reload") == full.count()
+    with pytest.raises(LoadError):
+        I.load_run_into(files, table, runs[-1])
+    assert RawTable(spark, table).postings().exceptAll(full).isEmpty()
 
 
 def test_reconcile_source_with_itself(spark, sf0001):

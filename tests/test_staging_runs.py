@@ -9,7 +9,6 @@ from postaudit.operators import staging as C
 from postaudit.plans import runs as R
 from postaudit.plans import staging as S
 from postaudit.sources.schema import RAW_COLUMNS, STAGING_COLUMNS
-from postaudit.sources.staging_store import StagingStore
 from postaudit.sources.tables import postings
 from tests.oracle import assert_same, duck
 
@@ -102,43 +101,28 @@ def same_rows(a, b):
     return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
 
 
-def test_store_takes_batches_in_any_order_and_repeatedly(spark, odd_dir, scratch):
+def test_runs_merge_in_any_order_and_repeatedly(spark, odd_dir, scratch):
     raw = postings(spark, odd_dir)
-    runs = sorted(r[0] for r in raw.select("extracted_at").distinct().collect())
-    store = StagingStore(spark, f"{scratch}/store")
-    late, early = (raw.where(F.col("extracted_at").isin(x)) for x in (runs[len(runs) // 2:], runs[: len(runs) // 2]))
-    assert store.staging() is None and store.compact() is None
-    store.merge(late)
-    assert same_rows(store.staging(), C.build_staging(late))
-    store.merge(late)
-    assert same_rows(store.staging(), C.build_staging(late))
-    store.merge(early.where("search_category < 'j'"))
-    store.merge(early)
-    assert same_rows(store.staging(), C.build_staging(raw))
-    store.compact()
-    assert same_rows(store.staging(), C.build_staging(raw))
-    store.merge(early)
-    assert same_rows(store.staging(), C.build_staging(raw))
+    runs = sorted(r[0] for r in raw.select("extracted_at").where("extracted_at IS NOT NULL").distinct().collect())
+    merged = S.MergedRuns(spark, f"{scratch}/runs")
+    assert merged.staging() is None
+    taken = [runs[-1], runs[0], runs[len(runs) // 2]]
+    for n, run in enumerate(taken, 1):
+        batch = raw.where(F.col("extracted_at") == F.lit(run))
+        assert merged.merge(batch, f"r{run:%Y%m%d%H%M%S}") and not merged.merge(batch, f"r{run:%Y%m%d%H%M%S}")
+        assert same_rows(merged.staging(), C.build_staging(raw.where(F.col("extracted_at").isin(taken[:n]))))
 
 
 def test_stopped_merge_changes_nothing(spark, odd_dir, scratch):
     raw = postings(spark, odd_dir)
     half = raw.where("search_category < 'j'")
-    store = StagingStore(spark, f"{scratch}/store")
-    store.merge(half)
+    merged = S.MergedRuns(spark, f"{scratch}/runs")
+    merged.merge(half, "first")
     # A merge that stopped before its commit entry leaves data of this kind.
-    raw.write.parquet(f"{scratch}/store/data/delta=dstopped")
-    assert same_rows(store.staging(), C.build_staging(half))
-    store.merge(raw)
-    assert same_rows(store.staging(), C.build_staging(raw))
-
-
-def test_a_merge_writes_its_own_batch_only(spark, odd_dir, scratch):
-    raw = postings(spark, odd_dir)
-    store = StagingStore(spark, f"{scratch}/store")
-    store.merge(raw)
-    label = store.merge(raw.limit(3))
-    assert spark.read.parquet(f"{scratch}/store/data/delta={label}").count() <= 3
+    raw.write.parquet(f"{scratch}/runs/data/run=second/attempt=astopped")
+    assert same_rows(merged.staging(), C.build_staging(half))
+    merged.merge(raw, "second")
+    assert same_rows(merged.staging(), C.build_staging(raw))
 
 
 def test_salary_by_city_category_matches_pandas(spark, sf001):

@@ -3,7 +3,7 @@ import os
 from postaudit.operators.analysis import weekly_volume
 from postaudit.plans import ingest as I
 from postaudit.sources.landing import accepted_name
-from postaudit.sources.page_table import PageTable
+from postaudit.sources.raw_table import RawTable
 from postaudit.sources.schema import RAW_COLUMNS
 from postaudit.sources.tables import page_files, postings
 from postaudit.streaming import jobs as J
@@ -54,7 +54,7 @@ def test_landed_pages_stream_equals_batch_ingest_across_restarts(spark, data_roo
     J.LandedPagesStream(spark, f"{scratch}/job").start(watched, max_files=1)
     batch = I.ingest_pages_with_quarantine(spark, folder, target_dir=f"{scratch}/batch")
     assert _same(job.raw(), batch.select(*RAW_COLUMNS))
-    loaded = PageTable(spark, f"{scratch}/batch")
+    loaded = RawTable(spark, f"{scratch}/batch")
     assert _same(job.table.bad_files(), loaded.bad_files()) and _same(job.table.bad_records(), loaded.bad_records())
 
 
@@ -72,7 +72,7 @@ def test_all_routes_fill_one_table_once(spark, data_root, scratch):
     assert len(files) == page_files(spark, folder).where(accepted_name("file_path")).count()
     assert {f.route for f in files} == {"batch", "append", "stream"} and any(not f.readable for f in files)
     assert all(f.loaded_rows + f.quarantined_records == (f.records or 0) for f in files)
-    rows = PageTable(spark, f"{scratch}/shared/raw").postings().select(*RAW_COLUMNS)
+    rows = RawTable(spark, f"{scratch}/shared/raw").postings()
     assert _same(rows, I.ingest_pages_with_quarantine(spark, folder))
 
 
