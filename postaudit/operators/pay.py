@@ -9,11 +9,13 @@ from __future__ import annotations
 import math
 
 import numpy as np
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postaudit.functions.columns import ANNUAL_FLOOR, count_if, granularity
-from postaudit.operators.market import plain_letters
+from postaudit.functions.columns import ANNUAL_FLOOR, count_if, granularity, is_test_record, staging_city
+from postaudit.operators.market import plain_letters, title_key
 from postaudit.operators.quantiles import order_statistics
 
 #: Salaries of each pay period in a year of full-time work.
@@ -118,3 +120,39 @@ def salary_omission_drivers(df: DataFrame) -> DataFrame:
         own = (levels == i).any(1)
         rows.append((trait, level, int((missing + present)[own].sum()), int(missing[own].sum()), float(np.exp(weights[i]))))
     return df.sparkSession.createDataFrame(rows, "trait string, level string, postings long, without_salary long, odds_ratio double")
+
+
+# ---------------------------------------------------------------- pay for an equal mix
+
+
+def mix_adjusted_pay(df: DataFrame, floor: float = ANNUAL_FLOOR) -> DataFrame:
+    """Typical pay per search category, plain and as if every category offered the same titles in the same places.
+
+    An offer is a distinct category, id, title and city with a usable salary, its greatest.
+    The logarithm of pay is fitted as the sum of a category, a title and a city effect by
+    least squares, over offers pooled per combination of the three. The driver holds one
+    figure per title and city, as Spark's linear models do.
+    """
+    usable = df.where((F.col("salary_min") >= floor) & ~is_test_record())
+    named = usable.select("search_category", "id", title_key().alias("title"), F.coalesce(F.lower(staging_city()), F.lit("")).alias("city"), "salary_min")
+    factors = ["search_category", "title", "city"]
+    offers = named.where("title <> ''").groupBy(*factors, "id").agg(F.log(F.max("salary_min")).alias("pay"))
+    cells = offers.groupBy(*factors).agg(F.count("*").cast("double").alias("offers"), F.avg("pay").alias("pay"))
+    plain = cells.groupBy("search_category").agg(F.sum("offers").alias("offers"), F.sum(F.col("offers") * F.col("pay")).alias("pay")).collect()
+    schema = "search_category string, offers long, plain_pay double, adjusted_pay double"
+    if not plain:
+        return df.sparkSession.createDataFrame([], schema)
+    # The encoder takes no empty names.
+    labelled = cells.select(*[F.concat(F.lit("="), f).alias(f) for f in factors], "offers", "pay")
+    index, flags = [f"{f}_index" for f in factors], [f"{f}_flags" for f in factors]
+    indexer = StringIndexer(inputCols=factors, outputCols=index).fit(labelled)
+    indexed = indexer.transform(labelled)
+    encoded = OneHotEncoder(inputCols=index, outputCols=flags, dropLast=False).fit(indexed).transform(indexed)
+    rows = VectorAssembler(inputCols=flags, outputCol="features").transform(encoded)
+    fit = LinearRegression(labelCol="pay", weightCol="offers", solver="l-bfgs", maxIter=1000, tol=1e-14).fit(rows)
+    effect = {label[1:]: float(fit.coefficients[i]) for i, label in enumerate(indexer.labelsArray[0])}
+    total = sum(r.offers for r in plain)
+    # Residuals add up to zero, so the mean of the other effects is the mean pay less the mean category effect.
+    others = sum(r.pay - r.offers * effect[r.search_category] for r in plain) / total
+    out = [(r.search_category, int(r.offers), math.exp(r.pay / r.offers), math.exp(effect[r.search_category] + others)) for r in plain]
+    return df.sparkSession.createDataFrame(out, schema)

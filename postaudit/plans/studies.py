@@ -24,6 +24,11 @@ def salary_omission_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return pay.salary_omission_drivers(postings(spark, data_dir))
 
 
+def mix_adjusted_pay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pay per search category as if all of them offered the same mix of job titles and places."""
+    return pay.mix_adjusted_pay(postings(spark, data_dir))
+
+
 def place_from_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearest known city of postings that have coordinates but no place of their own."""
     return places.place_from_coordinates(postings(spark, data_dir))

@@ -186,3 +186,29 @@ def test_hotspots_by_definition(spark, sf001):
     got = places.area_hotspots(df).collect()
     assert {(r.search_category, r.area): (r.level, r.ads, r.own_ads) for r in got} == hotspots(ads) and len(got) > 20
     assert places.area_hotspots(df.where(F.lit(False))).isEmpty()
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_mix_adjusted_pay_is_the_least_squares_fit(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    offers = duck(data_dir, r"""
+        WITH r AS (SELECT search_category AS category, id, regexp_replace(lower(title), '^\s+|\s+$', '', 'g') AS title, salary_min,
+                          CASE WHEN location_name <> 'España' THEN lower(regexp_replace(split_part(location_name, ',', 1), '^\s+|\s+$', '', 'g')) ELSE '' END AS city
+                   FROM postings WHERE salary_min >= 17094)
+        SELECT category, title, city, max(salary_min) AS salary FROM r
+        WHERE title <> '' AND NOT contains(title, 'contract dummy job') AND NOT contains(title, 'job for testing') GROUP BY category, id, title, city""")
+    log_pay = np.log(offers.salary.to_numpy())
+    flags = [(offers[f].to_numpy()[:, None] == offers[f].unique()).astype(float) for f in ("category", "title", "city")]
+    effects = np.linalg.lstsq(np.hstack(flags), log_pay, rcond=None)[0]
+    own = dict(zip(offers.category.unique(), effects))
+    others = (log_pay - offers.category.map(own)).mean()
+    got = {r.search_category: r for r in P.mix_adjusted_pay(spark, data_dir).collect()}
+    assert set(got) == set(own) and sum(r.offers for r in got.values()) == len(offers)
+    for category, part in offers.groupby("category"):
+        assert got[category].plain_pay == pytest.approx(np.exp(np.log(part.salary).mean()))
+        if folder == "sf001":
+            assert got[category].adjusted_pay == pytest.approx(np.exp(own[category] + others), rel=1e-6)
+
+
+def test_mix_adjusted_pay_without_offers(spark):
+    assert pay.mix_adjusted_pay(rows(spark, {"salary_min": 10.0})).isEmpty()
