@@ -44,7 +44,12 @@ def ranked_counts(
     probs = [i / buckets for i in range(1, buckets)]
     # The total keeps the count column here, so all steps below share one shuffle of the counts.
     bounds = counts.groupBy(*g).agg(F.percentile_approx(F.col(value), probs, 1000).alias("_bounds"), F.sum(count).alias("_n"))
-    cut = counts.join(bounds, on=g).withColumn("_b", F.size(F.filter("_bounds", lambda x: x < F.col(value)))).drop("_bounds")
+    # Binary search for the number of bounds below the value.
+    cut = counts.join(bounds, on=g).withColumn("_b", F.lit(0))
+    for step in [1 << i for i in reversed(range((buckets - 1).bit_length()))]:
+        below = F.get("_bounds", F.col("_b") + (step - 1)) < F.col(value)
+        cut = cut.withColumn("_b", F.col("_b") + F.when(below, step).otherwise(0))
+    cut = cut.drop("_bounds")
     totals = cut.groupBy(*g, "_b").agg(F.sum(count).alias("_bc"))
     # At most `buckets` rows per group reach these windows.
     by_bucket = Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)

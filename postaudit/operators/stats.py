@@ -179,26 +179,26 @@ def pair_cells(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return pair_rows(df, cols).groupBy("col_a", "col_b", "x", "y").agg(_rows().alias("c"))
 
 
-def _average_ranks(cells: DataFrame, side: str) -> DataFrame:
-    """Average rank (ties share the mean of their positions) of each value of one side within its pair."""
-    per_value = cells.groupBy("col_a", "col_b", side).agg(F.sum("c").alias("_k"))
-    ranked = ranked_counts(per_value, ["col_a", "col_b"], side, "_k")
-    # Centred on the mean rank (n + 1) / 2, which average ranks always have.
-    rank = F.col("_cum") - F.col("_k") + (F.col("_k") + F.lit(1)) / F.lit(2.0)
-    return ranked.select("col_a", "col_b", side, (rank - (F.col("_n") + F.lit(1)) / F.lit(2.0)).alias(f"d{side}"))
+def _with_ranks(cells: DataFrame) -> DataFrame:
+    """Cells with the ranks ``rx`` and ``ry`` of their values within the pair, both sides ranked in one call.
+
+    Ties share the mean of their positions; ranks are centred on their mean, (n + 1) / 2.
+    """
+    pair = ["col_a", "col_b"]
+    side = lambda s: F.struct(F.lit(s).alias("side"), F.col(s).alias("v"))
+    long = cells.select(*pair, "x", "y", "c", F.explode(F.array(side("x"), side("y"))).alias("s")).select(*pair, "x", "y", "c", "s.*")
+    ranked = ranked_counts(long.groupBy(*pair, "side", "v").agg(F.sum("c").alias("_k")), [*pair, "side"], "v", "_k")
+    rank = F.col("_cum") - F.col("_k") + (F.col("_k") - F.col("_n")) / F.lit(2.0)
+    both = long.join(ranked.select(*pair, "side", "v", rank.alias("rank")), [*pair, "side", "v"])
+    of = lambda s: F.max(F.when(F.col("side") == s, F.col("rank"))).alias(f"r{s}")
+    return both.groupBy(*pair, "x", "y").agg(F.max("c").alias("c"), of("x"), of("y"))
 
 
 def spearman_pairs(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """``col_a, col_b, r, n`` for each unordered pair with complete rows."""
-    cells = pair_cells(df, cols)
-    ranked = cells.join(_average_ranks(cells, "x"), on=["col_a", "col_b", "x"]).join(
-        _average_ranks(cells, "y"), on=["col_a", "col_b", "y"]
-    )
-    sums = ranked.groupBy("col_a", "col_b").agg(
-        F.sum("c").alias("n"),
-        F.sum(F.col("c") * F.col("dx") * F.col("dy")).alias("sxy"),
-        F.sum(F.col("c") * F.col("dx") * F.col("dx")).alias("sxx"),
-        F.sum(F.col("c") * F.col("dy") * F.col("dy")).alias("syy"),
+    c, rx, ry = F.col("c"), F.col("rx"), F.col("ry")
+    sums = _with_ranks(pair_cells(df, cols)).groupBy("col_a", "col_b").agg(
+        F.sum(c).alias("n"), F.sum(c * rx * ry).alias("sxy"), F.sum(c * rx * rx).alias("sxx"), F.sum(c * ry * ry).alias("syy")
     )
     r = F.when(F.col("n") >= 2, F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy"))))
     r = F.when(r > 1.0, F.lit(1.0)).when(r < -1.0, F.lit(-1.0)).otherwise(r)
