@@ -18,7 +18,7 @@ from postaudit.functions.columns import count_if, week_start
 from postaudit.session import new_output_dir
 from postaudit.sources.landing import accepted_name, run_time_of
 from postaudit.sources.raw_table import RawTable
-from postaudit.sources.schema import RAW_COLUMNS, RAW_SCHEMA
+from postaudit.sources.schema import RAW_SCHEMA
 from postaudit.sources.tables import page_files
 from postaudit.streaming.sinks import BatchFolderSink
 
