@@ -23,6 +23,9 @@ ROW_BITS = 25
 GROUP_MASK = (1 << (63 - ROW_BITS)) - 1
 ROW_MASK = (1 << ROW_BITS) - 1
 TOP = 1 << 63
+#: Bytes that one task should put in order, and the least and most such runs a shard is cut into.
+RUN_BYTES = 256 << 20
+LEAST_RUNS, MOST_RUNS = 64, 4096
 
 
 def sort_key(group: Column, row_id: Column) -> Column:
@@ -83,14 +86,14 @@ def find_splitters(keys: DataFrame, shards: int, tolerance: float = 0.005, probe
     return [settled[i] for i in range(1, shards)]
 
 
-def shard_by_size(df: DataFrame, row_id: str, text: str, shards: int = 24, parts: int = 64) -> DataFrame:
+def shard_by_size(df: DataFrame, row_id: str, text: str, shards: int = 24, run_bytes: int = RUN_BYTES) -> DataFrame:
     """``df`` with ``size``, ``shard`` and ``slot``: shards of near equal bytes, slots gapless from 0.
 
     A row's size is its text's UTF-8 bytes plus 8; a null text has none and counts
     like an empty one. Equal texts stay in one shard unless the balance needs a cut.
     Every row is kept, repeated rows and ids included; an empty table stays empty.
     Columns already called size, shard or slot are replaced. Within a shard, slots
-    are numbered in ``parts`` independent runs, so no task orders a whole shard.
+    are numbered in independent runs of about ``run_bytes``, so no task orders a whole shard.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     whole = without(df, "size", "shard", "slot").withColumn("size", F.octet_length(body).cast("long") + 8)
@@ -98,13 +101,15 @@ def shard_by_size(df: DataFrame, row_id: str, text: str, shards: int = 24, parts
     keys = saved(whole.select(key.alias("key"), "size"), "shard-keys")
     splitters = find_splitters(keys, shards)
     shard = bucket_of(F.col("key"), splitters).alias("shard")
+    total = int(keys.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0])
+    parts = min(MOST_RUNS, max(LEAST_RUNS, -(-total // (shards * run_bytes))))
     part = (F.col("key") % parts).cast("int").alias("part")
     before = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
         keys.groupBy(shard, part).count()
         .select("shard", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
     )
-    # At most shards * parts rows, whatever the size of the corpus.
+    # At most shards * MOST_RUNS rows, whatever the size of the corpus.
     keyed = whole.select(F.struct("*").alias("row"), key.alias("key")).select("row", "key", shard, part)
     run = Window.partitionBy("shard", "part").orderBy("key")
     placed = keyed.join(F.broadcast(starts), ["shard", "part"]).withColumn("at", F.row_number().over(run))

@@ -1,15 +1,15 @@
 """Exact nearest vectors by inner product, found by columnar branch and bound.
 
 Queries and candidates are cut into blocks, and every pair of blocks is one group.
-Inside a group, scores build up dimension block by dimension block. What the
-dimensions still to come can add is bounded by the product of the remaining norms,
-so pairs that can no longer reach a query's best k leave early; no pair is dropped
-on an estimate.
+Blocks are large, so few copies of a vector are shuffled. Inside a group, the
+candidates stream past the queries in batches, and scores build up dimension block
+by dimension block. What the dimensions still to come can add is bounded by the
+product of the remaining norms, so pairs that can no longer reach a query's best k,
+earlier batches included, leave early; no pair is dropped on an estimate.
 """
 
 from __future__ import annotations
 
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from postaudit.llm.frames import ship_package
 
-QUERY_BLOCK = 2048
-ROW_BLOCK = 4096
+QUERY_BLOCK = 32768
+ROW_BLOCK = 32768
+#: Queries and rows whose scores are held in one matrix.
+BATCH = (512, 4096)
 DIMENSIONS = 16
 
 
@@ -29,8 +31,13 @@ def _padded(vectors: pd.Series, width: int) -> np.ndarray:
     return out
 
 
-def best_of_block(queries: np.ndarray, rows: np.ndarray, own: np.ndarray, row_ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(query number, row number, score) of all pairs that may be among a query's best ``k`` rows, ties included; a row never meets its own id."""
+def best_of_batch(
+    queries: np.ndarray, rows: np.ndarray, own: np.ndarray, row_ids: np.ndarray, k: int, known: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(query number, row number, score) of all pairs that may be among a query's best ``k`` rows, ties included.
+
+    A row never meets its own id. ``known`` is the score each query's best ``k`` rows of other batches reach.
+    """
     width = queries.shape[1]
     # Whole numbers add up exactly in doubles below 2**53, else in 64-bit integers.
     exact = float(np.abs(queries).max(initial=0)) * float(np.abs(rows).max(initial=0)) * width < 2**53
@@ -46,6 +53,7 @@ def best_of_block(queries: np.ndarray, rows: np.ndarray, own: np.ndarray, row_id
     reach = left_q[:, at][:, None] * left_r[:, at][None, :] + slack
     floor = np.where(same, -np.inf, score - reach)
     least = np.partition(floor, -k, 1)[:, -k] if rows.shape[0] > k else np.full(len(q), -np.inf)
+    least = np.maximum(least, known)
     i, j = np.nonzero(~same & (score + reach >= least[:, None]))
     total = score[i, j]
     while at < width and len(i):
@@ -61,12 +69,31 @@ def best_of_block(queries: np.ndarray, rows: np.ndarray, own: np.ndarray, row_id
         first = np.searchsorted(i[by], np.arange(len(q)))
         kth = np.minimum(first + k - 1, len(by) - 1)
         full = (first + k - 1 < len(by)) & (i[by][kth] == np.arange(len(q)))
-        least = np.where(full, low[by][kth], -np.inf)
+        least = np.maximum(known, np.where(full, low[by][kth], -np.inf))
         keep = total + reach >= least[i]
         i, j, total = i[keep], j[keep], total[keep]
     return i, j, total.astype(np.int64)
 
 
+def best_of_block(queries: np.ndarray, rows: np.ndarray, own: np.ndarray, row_ids: np.ndarray, k: int) -> pd.DataFrame:
+    """``query_id, vec_id, score`` of every query's best ``k`` rows, ties to the smaller id."""
+    out = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")]
+    for a in range(0, len(queries), BATCH[0]):
+        q, ids = queries[a : a + BATCH[0]], own[a : a + BATCH[0]]
+        known = np.full(len(q), -np.inf)
+        i, found, score = (np.empty(0, np.int64) for _ in range(3))
+        for b in range(0, len(rows), BATCH[1]):
+            near, j, more = best_of_batch(q, rows[b : b + BATCH[1]], ids, row_ids[b : b + BATCH[1]], k, known)
+            i, found, score = np.concatenate([i, near]), np.concatenate([found, row_ids[b + j]]), np.concatenate([score, more])
+            by = np.lexsort((found, -score, i))
+            i, found, score = i[by], found[by], score[by]
+            place = np.arange(len(i)) - np.searchsorted(i, i)
+            known[i[place == k - 1]] = score[place == k - 1]
+            i, found, score = i[place < k], found[place < k], score[place < k]
+        out.append(pd.DataFrame({"query_id": ids[i], "vec_id": found, "score": score}))
+    return pd.concat(out)
+
+
 def search(vectors: DataFrame, is_query: Column, k: int = 5, row_id: str = "vec_id", vector: str = "embedding", scale: int = 256) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` highest inner products of ``floor(scale * x)`` components.
 
@@ -82,21 +109,17 @@ def search(vectors: DataFrame, is_query: Column, k: int = 5, row_id: str = "vec_
         F.col(row_id).cast("long").alias("id"), F.transform(v, lambda x: F.floor(x.cast("double") * scale).cast("double")).alias("v"), is_query.alias("asks")
     )
     n, asked, width = usable.agg(F.count("*"), F.count_if("asks"), F.coalesce(F.max(F.size("v")), F.lit(0))).first()
-    q_blocks, r_blocks = max(1, -(-asked // QUERY_BLOCK)), max(1, -(-n // ROW_BLOCK))
+    # Small tables are cut finer, so that several tasks share them.
+    row_block = min(ROW_BLOCK, max(1024, n // 16))
+    q_blocks, r_blocks = max(1, -(-asked // QUERY_BLOCK)), max(1, -(-n // row_block))
     spot = lambda blocks: F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
     every = lambda blocks: F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     asking = usable.where("asks").select("id", "v", spot(q_blocks).alias("qb"), every(r_blocks).alias("rb"))
     rows = usable.select("id", "v", spot(r_blocks).alias("rb"), every(q_blocks).alias("qb"))
 
     def best(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
-        qi, ri = a["id"].to_numpy(np.int64), b["id"].to_numpy(np.int64)
-        out = []
-        # A few hundred queries at a time bound the score matrix.
-        for s in range(0, len(a) if len(b) else 0, 512):
-            i, j, score = best_of_block(_padded(a["v"].iloc[s : s + 512], width), _padded(b["v"], width), qi[s : s + 512], ri, k)
-            out.append(pd.DataFrame({"query_id": qi[s + i], "vec_id": ri[j], "score": score}))
-        found = pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
-        return found.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True]).groupby("query_id").head(k)
+        ids = [x["id"].to_numpy(np.int64) for x in (a, b)]
+        return best_of_block(_padded(a["v"], width), _padded(b["v"], width), *ids, k)
 
     found = asking.groupBy("qb", "rb").cogroup(rows.groupBy("qb", "rb")).applyInPandas(best, "query_id long, vec_id long, score long")
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

@@ -46,6 +46,8 @@ def test_shards_are_even_and_slots_have_no_gaps(spark, odd):
         slots[r.shard].append(r.slot)
     assert len(rows) == len(texts) and max(size.values()) - min(size.values()) < 200
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+    finer = sharding.shard_by_size(docs, "doc_id", "text", shards=2, run_bytes=50).groupBy("shard").agg(F.sort_array(F.collect_list("slot")).alias("s"))
+    assert all(r.s == list(range(len(r.s))) for r in finer.collect())
     placed = sharding.shard_by_size(odd, "doc_id", "text")
     assert placed.count() == len(ODD) + 1 and "Row" in placed.columns
     assert sharding.shard_by_size(odd.limit(0), "doc_id", "text").isEmpty()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from postaudit.llm.components import connected_components
 from postaudit.llm.page_templates import extract_main_text, main_text
 from postaudit.llm.url_rules import judge_urls, page_links, resolved
-from postaudit.llm.vector_search import search
+from postaudit.llm.vector_search import best_of_block, search
 
 RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"), ("block", "net", "/es/")]
 
@@ -99,6 +99,20 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert search(spark.createDataFrame([], "vec_id long, embedding array<double>"), F.lit(True)).isEmpty()
 
 
+def test_best_rows_carry_over_from_batch_to_batch():
+    rng = np.random.default_rng(5)
+    rows = rng.integers(-9, 9, (9000, 40)).astype(float)
+    rows[5000:5600] = rows[0]
+    ids = rng.permutation(9000)
+    got = best_of_block(rows[:600], rows, ids[:600], ids, 3)
+    for q in range(0, 600, 7):
+        scores = (rows @ rows[q]).astype(int)
+        best = [i for i in np.lexsort((ids, -scores)) if i != q][:3]
+        mine = got[got.query_id == ids[q]]
+        assert list(zip(mine.vec_id, mine.score, strict=True)) == [(ids[i], scores[i]) for i in best]
+    assert len(got) == 1800 and best_of_block(rows[:2], rows[:0], ids[:2], ids[:0], 3).empty
+
+
 def test_stray_quotes_belong_to_their_tag():
     tags = ['<p title="5" wide">', "<a title=it's href=/x>", "<p class='a>b'>", '<p data-x = "a > b">', "<p '>"]
     for tag in tags:
