@@ -66,11 +66,17 @@ def _holding(recs: DataFrame, key: str) -> DataFrame:
 
 
 def value_type_census(recs: DataFrame, path: str = "salary_is_predicted", given_key: str = "salary_min") -> DataFrame:
-    """Counts per (compact JSON text, JSON type) of a field among records holding given_key."""
+    """Counts per (compact JSON text, JSON type) of a field among records holding given_key.
+
+    ``1.0`` and ``1`` differ, as texts of numbers do; further zeros at the end of a fraction are dropped.
+    """
     v = F.try_variant_get(F.col("rec"), "$." + path, "variant")
+    # Whole numbers of up to 18 digits are integers unless they were written with a fraction.
+    fraction = F.schema_of_variant(v).rlike(r"^DECIMAL\((?:[0-9]|1[0-8]),0\)$")
+    value = F.concat(F.to_json(v), F.when(fraction, ".0").otherwise(""))
     return (
         _holding(recs, given_key)
-        .select(F.to_json(v).alias("value_json"), json_type(v).alias("json_type"))
+        .select(value.alias("value_json"), json_type(v).alias("json_type"))
         .groupBy("value_json", "json_type")
         .agg(_rows().alias("records"))
     )

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from postaudit.operators.structure import value_type_census
 from postaudit.plans import ingest as I
 from postaudit.plans import structure as S
 from postaudit.sources import landing
@@ -108,6 +109,15 @@ def test_value_census_and_flag_split(spark, data_root, pf_big):
     assert (split.records_with_salary_key, split.flagged, split.not_flagged) == (held, flagged, held - flagged)
 
 
+def test_value_census_tells_written_forms_apart(spark):
+    values = ["1", "1.0", '"1"', "1", "2.50", "null", "12345678901234567890"]
+    df = spark.createDataFrame([(f'{{"salary_min": 1, "flag": {v}}}',) for v in values], "text string")
+    got = value_type_census(df.select(F.parse_json("text").alias("rec")), "flag").collect()
+    assert {(r.value_json, r.json_type, r.records) for r in got} == {
+        ("1", "number", 2), ("1.0", "number", 1), ('"1"', "string", 1), ("2.5", "number", 1), ("null", "null", 1), ("12345678901234567890", "number", 1),
+    }
+
+
 def test_timestamp_audit_matches_model(spark, data_root, pf_big):
     parsed = [M.iso(rec.get("created")) if isinstance(rec, dict) else None for *_, rec in M.records(pf_big)]
     ok = [p for p in parsed if p is not None]

@@ -92,9 +92,20 @@ def test_sample_records_are_matching_rows(spark, odd_dir):
     assert all(r.salary_min < 12000 and (r.title is None or len(r.title) <= 60) for r in rows)
 
 
-def test_eda_report_sections(spark, odd_dir):
-    sections = {r.section for r in P.eda_report(spark, odd_dir).select("section").distinct().collect()}
-    assert sections == {"shape", "types", "nulls", "duplicates", "numeric", "cardinality", "value_counts"}
+def test_eda_report_values(spark, odd_dir):
+    report = {(r.section, r.column_name, r.metric): r.value for r in P.eda_report(spark, odd_dir).collect()}
+    assert {k[0] for k in report} == {"shape", "types", "nulls", "duplicates", "numeric", "cardinality", "value_counts"}
+    n = duck(odd_dir, "SELECT count(*) AS n FROM postings")["n"][0]
+    assert report["shape", None, "rows"] == str(n) and report["shape", None, "columns"] == "19"
+    nulls = {("nulls", r.column_name, m): getattr(r, m) for r in duck(odd_dir, P.NULL_PROFILE_SQL).itertuples() for m in ("null_count", "null_pct")}
+    assert {k: float(v) for k, v in report.items() if k[0] == "nulls"} == pytest.approx(nulls)
+    metrics = ("count", "mean", "std", "min", "q25", "q50", "q75", "max")
+    numeric = {("numeric", r.column_name, m): getattr(r, m) if m != "count" else r[2] for r in duck(odd_dir, P.DESCRIBE_NUMERIC_SQL).itertuples() for m in metrics}
+    assert {k: float("nan") if v is None else float(v) for k, v in report.items() if k[0] == "numeric"} == pytest.approx(numeric, nan_ok=True)
+    distinct = {r.column_name: r.distinct_values for r in duck(odd_dir, P.CARDINALITY_PROFILE_SQL).itertuples()}
+    assert all(int(v) == distinct[k[1]] for k, v in report.items() if k[0] == "cardinality")
+    top = {("value_counts", r.column_name, f"rank {r.rank}: {r.value if isinstance(r.value, str) else 'NULL'}"): str(r.postings) for r in duck(odd_dir, P.VALUE_COUNTS_SQL).itertuples()}
+    assert {k: v for k, v in report.items() if k[0] == "value_counts"} == top
 
 
 def test_constant_columns_and_duplicates_on_small_rows(spark):
