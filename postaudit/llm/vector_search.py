@@ -20,7 +20,7 @@ from postaudit.llm.frames import ship_package
 QUERY_BLOCK = 32768
 ROW_BLOCK = 32768
 #: Queries and rows whose scores are held in one matrix.
-BATCH = (512, 4096)
+BATCH = (512, 1024)
 DIMENSIONS = 16
 
 
@@ -46,18 +46,28 @@ def best_of_batch(
     q, r = queries[:, order].astype(kind), rows[:, order].astype(kind)
     rest = lambda m: np.sqrt(np.cumsum((m.astype(float) ** 2)[:, ::-1], 1)[:, ::-1])
     left_q, left_r = np.pad(rest(q), ((0, 0), (0, 1))), np.pad(rest(r), ((0, 0), (0, 1)))
-    at, step = min(width, 2 * DIMENSIONS), DIMENSIONS
+    at = min(width, 2 * DIMENSIONS)
     score = q[:, :at] @ r[:, :at].T
-    same = own[:, None] == row_ids[None, :]
     slack = 1e-6 * (1 + left_q[:, :1] * left_r[:, 0].max(initial=0))
-    reach = left_q[:, at][:, None] * left_r[:, at][None, :] + slack
-    floor = np.where(same, -np.inf, score - reach)
-    least = np.partition(floor, -k, 1)[:, -k] if rows.shape[0] > k else np.full(len(q), -np.inf)
-    least = np.maximum(least, known)
-    i, j = np.nonzero(~same & (score + reach >= least[:, None]))
+    least = known
+    if rows.shape[0] > k and np.isneginf(known).any():
+        floor = score - (left_q[:, at][:, None] * left_r[:, at][None, :] + slack)
+        floor[own[:, None] == row_ids[None, :]] = -np.inf
+        least = np.maximum(known, np.partition(floor, -k, 1)[:, -k])
+    while True:
+        may = score + left_q[:, at][:, None] * left_r[:, at][None, :] >= least[:, None] - slack
+        # Whole blocks multiply faster than single pairs as long as many are left.
+        if at == width or np.count_nonzero(may) * 50 < may.size:
+            break
+        end = min(width, at + DIMENSIONS)
+        score += q[:, at:end] @ r[:, at:end].T
+        at = end
+    i, j = np.nonzero(may)
+    other = own[i] != row_ids[j]
+    i, j = i[other], j[other]
     total = score[i, j]
     while at < width and len(i):
-        end = min(width, at + step)
+        end = min(width, at + DIMENSIONS)
         # In slices, so the gathered columns stay small.
         for a in range(0, len(i), 1 << 16):
             part = slice(a, a + (1 << 16))
