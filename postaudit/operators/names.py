@@ -21,21 +21,23 @@ CHARACTERS_PER_EDIT = 5
 LONG = 40
 
 
-def _without_one(name: Column) -> Column:
-    """Array of all strings that lack one character of ``name``."""
-    places = F.sequence(F.lit(1), F.length(name))
-    return F.array_distinct(F.transform(places, lambda i: F.concat(F.substr(name, F.lit(1), i - 1), F.substr(name, i + 1))))
+def _without_one(name: Column, first: Column) -> Column:
+    """Array of what is left of ``name`` without the character at each place from ``first`` on."""
+    places = F.sequence(first, F.length(name))
+    return F.transform(places, lambda i: F.concat(F.substr(name, F.lit(1), i - 1), F.substr(name, i + 1)))
 
 
 def _remainders(name: Column) -> Column:
-    """``name`` and what is left of it after as many deletions as its length allows edits."""
-    one = _without_one(name)
-    more = F.when(F.length(name) >= 2 * CHARACTERS_PER_EDIT, F.array_distinct(F.flatten(F.transform(one, _without_one))))
-    return F.concat(F.array(name), one, F.coalesce(more, F.array().cast("array<string>")))
+    """Hashes of ``name`` and of what is left of it after as many deletions as its length allows edits."""
+    one = _without_one(name, F.lit(1))
+    # The second deletion lies behind the first, so that each pair of places comes up once.
+    two = F.flatten(F.transform(F.slice(one, 1, F.length(name) - 1), lambda rest, i: F.transform(_without_one(rest, i + 1), lambda part: F.xxhash64(part))))
+    more = F.when(F.length(name) >= 2 * CHARACTERS_PER_EDIT, two).otherwise(F.array().cast("array<bigint>"))
+    return F.concat(F.array(F.xxhash64(name)), F.transform(one, lambda rest: F.xxhash64(rest)), more)
 
 
 def _thirds(name: Column) -> Column:
-    """First, middle and last third of ``name``, tagged, for its own length and those that two edits can give.
+    """Hashes of the first, middle and last third of ``name``, tagged, for its own length and those that two edits can give.
 
     One edit before the middle moves it by one place, so its neighbours count as well.
     """
@@ -43,21 +45,27 @@ def _thirds(name: Column) -> Column:
     lengths = F.array_distinct(F.transform(F.sequence(F.lit(-MOST_EDITS), F.lit(MOST_EDITS)), lambda d: F.floor((size + d) / 3).cast("int")))
 
     def of_length(t: Column) -> Column:
-        part = lambda tag, start: F.concat(F.lit(tag), t.cast("string"), F.lit(":"), F.substr(name, start, t))
+        part = lambda tag, start: F.xxhash64(F.concat(F.lit(tag), t.cast("string"), F.lit(":"), F.substr(name, start, t)))
         return F.array(part("first ", F.lit(1)), part("last ", size - t + 1), *[part("middle ", t + i) for i in (0, 1, 2)])
 
     return F.flatten(F.transform(lengths, of_length))
 
 
 def close_names(names: DataFrame, name: str = "name") -> DataFrame:
-    """``(a, b, distance)``: all pairs, both ways round, of distinct ``names`` that few enough edits separate."""
+    """``(a, b, distance)``: all pairs, both ways round, of distinct ``names`` that few enough edits separate.
+
+    Spark takes the list of remainders to be as small as the names it comes from. It would
+    list them in a few tasks and broadcast the list, so the names are spread first and the
+    join is told to shuffle.
+    """
     key = F.col(name)
-    none = F.array().cast("array<string>")
+    none = F.array().cast("array<bigint>")
     short = F.when(F.length(key) < LONG + MOST_EDITS, _remainders(key)).otherwise(none)
     long = F.when(F.length(key) >= LONG, _thirds(key)).otherwise(none)
-    listed = names.where(F.length(key) >= CHARACTERS_PER_EDIT).select(key, F.explode(F.concat(short, long)).alias("part"))
-    listed = listed.select(key, F.xxhash64("part").alias("part"))
-    pairs = listed.select(key.alias("a"), "part").join(listed.select(key.alias("b"), "part"), "part").where("a <> b").select("a", "b").distinct()
+    parts = F.explode(F.array_distinct(F.concat(short, long))).alias("part")
+    tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    listed = names.where(F.length(key) >= CHARACTERS_PER_EDIT).repartition(tasks).select(key, parts)
+    pairs = listed.select(key.alias("a"), "part").hint("merge").join(listed.select(key.alias("b"), "part"), "part").where("a <> b").select("a", "b").distinct()
     distance = F.levenshtein("a", "b", MOST_EDITS)
     allowed = F.least(F.lit(MOST_EDITS), F.floor(F.least(F.length("a"), F.length("b")) / CHARACTERS_PER_EDIT))
     return pairs.withColumn("distance", distance).where((F.col("distance") >= 0) & (F.col("distance") <= allowed))

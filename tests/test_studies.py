@@ -115,6 +115,12 @@ def test_close_names_equal_brute_force(spark):
     assert got == want and len(want) > 500
 
 
+def test_the_list_of_remainders_is_never_broadcast(spark):
+    table = spark.range(50).selectExpr("concat('made-up company ', id) AS name")
+    plan = names.close_names(table)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_terms_at_the_cut(spark):
     long = lambda end: "x" * (499 - len(end)) + " " + end
     df = rows(spark, {"description": long("gdpr")}, {"description": long("gdpr ")}, {"description": "El  GDPR"}, {"title": "AI\n Act", "description": ""}, {"description": "gdprs"})
