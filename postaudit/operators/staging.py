@@ -30,19 +30,20 @@ from postaudit.sources.schema import RAW_COLUMNS, STAGING_COLUMNS
 ORDER_KEYS = ["extracted_at", "search_category"]
 
 
-def dedupe_first(df: DataFrame, key: str = "id") -> DataFrame:
-    """One row per key: its first row by run, category and page number, columns unchanged."""
-    rest = [c for c in df.columns if c != key]
+def dedupe_first(df: DataFrame, key: str | Sequence[str] = "id") -> DataFrame:
+    """One row per key (one column or several): its first row by run, category and page number, columns unchanged."""
+    keys = [key] if isinstance(key, str) else list(key)
+    rest = [c for c in df.columns if c not in keys]
     tie_break = [c for c in rest if c not in ORDER_KEYS]
     ordered = F.struct(
         *[F.col(c).alias(f"_o{i}") for i, c in enumerate(ORDER_KEYS)],
         page_number("source_page").alias("_page"),
         *[F.col(c) for c in tie_break],
     )
-    first = df.groupBy(key).agg(F.min(ordered).alias("_first"))
+    first = df.groupBy(*keys).agg(F.min(ordered).alias("_first"))
     picked = {c: F.col(f"_first.{c}") for c in tie_break}
     picked.update({c: F.col(f"_first._o{i}") for i, c in enumerate(ORDER_KEYS)})
-    picked[key] = F.col(key)
+    picked.update({c: F.col(c) for c in keys})
     return first.select(*[picked[c].alias(c) for c in df.columns])
 
 

@@ -113,6 +113,30 @@ def test_runs_merge_in_any_order_and_repeatedly(spark, odd_dir, scratch):
         assert same_rows(merged.staging(), C.build_staging(raw.where(F.col("extracted_at").isin(taken[:n]))))
 
 
+def test_runs_prepared_together_merge_one_by_one(spark, odd_dir, scratch):
+    raw = postings(spark, odd_dir)
+    batches = raw.withColumn("run", F.coalesce(F.date_format("extracted_at", "yyyyMMddHHmmss"), F.lit("none")))
+    runs = sorted(r.run for r in batches.select("run").distinct().collect())
+    merged = S.MergedRuns(spark, f"{scratch}/runs")
+    prepared = merged.prepare(batches)
+    assert merged.staging() is None
+    taken = [runs[-1], runs[0]]
+    for n, run in enumerate(taken, 1):
+        assert merged.merge_prepared(prepared, run) and not merged.merge_prepared(prepared, run)
+        assert not merged.merge(raw, run)
+        assert same_rows(merged.staging(), C.build_staging(batches.where(F.col("run").isin(taken[:n]))))
+
+
+def test_rows_are_written_in_one_pass_for_all_runs(spark, sf0001, scratch):
+    runs = postings(spark, sf0001).select("extracted_at").distinct().count()
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    before = set(jobs(None))
+    S.upsert_staging(spark, sf0001, base=f"{scratch}/store")
+    # A commit entry takes one Spark job per run; reading and writing each run's rows apart would take more.
+    assert runs <= len(set(jobs(None)) - before) < 2 * runs
+    assert spark.read.parquet(f"{scratch}/store/commits").select("run").distinct().count() == runs
+
+
 def test_stopped_merge_changes_nothing(spark, odd_dir, scratch):
     raw = postings(spark, odd_dir)
     half = raw.where("search_category < 'j'")
